@@ -50,15 +50,16 @@ def extract_headers(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     )
 
 
-def audit_records(records: DataFrame) -> DataFrame:
+def audit_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every record with the facts needed to judge whether ingestion can read it.
 
     Columns: ``path``, ``n_bytes``, ``valid_utf8``, ``has_headers``, then the
     ingested header fields (all NULL for records without headers) and the
-    parsed ``date``.
+    parsed ``date``.  ``keep`` names extra input columns to carry along.
     """
     blocks = records.select(
         "path",
+        *keep,
         F.length("content").cast("long").alias("n_bytes"),
         is_valid_utf8("content").alias("valid_utf8"),
         header_block(decode_utf8("content")).alias("_block"),
@@ -68,7 +69,7 @@ def audit_records(records: DataFrame) -> DataFrame:
         F.when(F.col("has_headers"), header_field("_block", name)).alias(col)
         for col, name in INGESTED_FIELDS.items()
     ]
-    return with_flag.select("path", "n_bytes", "valid_utf8", "has_headers", *fields).withColumn(
+    return with_flag.select("path", *keep, "n_bytes", "valid_utf8", "has_headers", *fields).withColumn(
         "date", mail_date("date_text")
     )
 
