@@ -47,22 +47,32 @@ ZONE_HOURS = {
 }
 
 
-def _group(text: Column, idx: int) -> Column:
-    return F.nullif(F.regexp_extract(text, MAIL_DATE_PATTERN, idx), F.lit(""))
+_GROUPS = 13
+# One regex pass rewrites a readable date into its 13 groups joined by '|',
+# behind a \u0001 marker; an unreadable one is left as it was (no marker).
+_PARTS_REPLACEMENT = "\u0001" + "|".join(f"${i}" for i in range(1, _GROUPS + 1))
 
 
-def mail_date_seconds(text: Column | str) -> Column:
-    """Seconds since the epoch for a mail ``Date`` value, or NULL when unreadable."""
+def mail_date_parts(text: Column | str) -> Column:
+    """The pattern groups of a mail date as an array of 13 strings ('' when unused), or NULL."""
     text = F.col(text) if isinstance(text, str) else text
-    matched = F.coalesce(F.regexp_like(text, F.lit(MAIL_DATE_PATTERN)), F.lit(False))
+    rewritten = F.regexp_replace(text, "(?s)" + MAIL_DATE_PATTERN + ".*", _PARTS_REPLACEMENT)
+    return F.when(rewritten.startswith("\u0001"), F.split(F.substring(rewritten, 2, 1 << 20), "\\|"))
+
+
+def seconds_from_parts(parts: Column) -> Column:
+    """Epoch seconds from :func:`mail_date_parts`, or NULL when the month name is unknown."""
+
+    def group(idx: int) -> Column:
+        return F.nullif(F.get(parts, idx - 1), F.lit(""))
 
-    day = F.coalesce(_group(text, 1), _group(text, 8)).try_cast("int")
-    month_name = F.lower(F.coalesce(_group(text, 2), _group(text, 7)))
-    year_raw = F.coalesce(_group(text, 3), _group(text, 12)).try_cast("int")
-    hour = F.coalesce(_group(text, 4), _group(text, 9)).try_cast("long")
-    minute = F.coalesce(_group(text, 5), _group(text, 10)).try_cast("long")
-    second = F.coalesce(F.coalesce(_group(text, 6), _group(text, 11)).try_cast("long"), F.lit(0))
-    zone = F.upper(_group(text, 13))
+    day = F.coalesce(group(1), group(8)).try_cast("int")
+    month_name = F.lower(F.coalesce(group(2), group(7)))
+    year_raw = F.coalesce(group(3), group(12)).try_cast("int")
+    hour = F.coalesce(group(4), group(9)).try_cast("long")
+    minute = F.coalesce(group(5), group(10)).try_cast("long")
+    second = F.coalesce(F.coalesce(group(6), group(11)).try_cast("long"), F.lit(0).cast("long"))
+    zone = F.upper(group(13))
 
     position = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), month_name)
     month = F.when(position > 0, ((position - 1) % 12) + 1).cast("int")
@@ -76,14 +86,24 @@ def mail_date_seconds(text: Column | str) -> Column:
     numeric = F.regexp_extract(zone, "\\A[+-](\\d+)\\z", 1).try_cast("long")
     sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
     offset = F.coalesce(
-        F.when(numeric.isNotNull(), sign * ((numeric / 100).cast("long") * 3600 + (numeric % 100) * 60)),
+        F.when(numeric.isNotNull(), sign * (F.floor(numeric / 100) * 3600 + (numeric % 100) * 60)),
         F.try_element_at(zone_map, zone).cast("long"),
         F.lit(0).cast("long"),
     )
 
     first_of_month = F.unix_date(F.make_date(year, month, F.lit(1))).cast("long")
     seconds = (first_of_month + day - 1) * 86400 + hour * 3600 + minute * 60 + second - offset
-    return F.when(matched & month.isNotNull(), seconds)
+    return F.when(parts.isNotNull() & month.isNotNull(), seconds.cast("long"))
+
+
+def mail_date_seconds(text: Column | str) -> Column:
+    """Seconds since the epoch for a mail ``Date`` value, or NULL when unreadable.
+
+    The date pattern is matched once per row; the groups are bound to a lambda
+    variable so the arithmetic reads them without matching again.
+    """
+    bound = F.transform(F.array(mail_date_parts(text)), seconds_from_parts)
+    return F.get(bound, 0)
 
 
 def mail_date(text: Column | str) -> Column:

@@ -22,9 +22,10 @@ HEADER_BLOCK_PATTERN = (
     "((?:(?:[!-9;-~]++:|[ \\t])[^\\r\\n]*+" + _EOL + ")*+)"
 )
 
-# A block holds at least one field when one of its lines starts with a name
-# character (continuation lines start with a space or tab).
-_HAS_FIELD_PATTERN = "(?:\\A|[\\r\\n])[!-9;-~]"
+# Logical fields: the block split at line breaks that do not start a
+# continuation line, so a folded field keeps its inner line breaks.  A CR
+# directly followed by LF is never a break on its own.
+_FIELD_BREAK = "(?:\\r\\n|\\r(?!\\n)|\\n)(?![ \\t])"
 
 #: Header fields the ingestion reads, keyed by output column.
 INGESTED_FIELDS = {
@@ -46,26 +47,32 @@ def header_block(text: Column | str) -> Column:
     return F.regexp_extract(text, HEADER_BLOCK_PATTERN, 1)
 
 
-def has_header_fields(block: Column | str) -> Column:
-    """True when a header block holds at least one field."""
+def header_fields(block: Column | str) -> Column:
+    """The logical fields of a header block, continuation lines joined to their field."""
     block = F.col(block) if isinstance(block, str) else block
-    return F.regexp_like(block, F.lit(_HAS_FIELD_PATTERN))
+    return F.filter(F.split(block, _FIELD_BREAK), lambda f: f != F.lit(""))
 
 
-def field_pattern(name: str) -> str:
-    """Regex capturing the value of the first field called ``name`` (ASCII case ignored).
+def field_names(fields: Column | str) -> Column:
+    """Lower-cased names of logical fields (the text before the first colon)."""
+    fields = F.col(fields) if isinstance(fields, str) else fields
+    return F.transform(fields, lambda f: F.lower(F.substring_index(f, ":", 1)))
+
+
+def has_header_fields(fields: Column | str) -> Column:
+    """True when the logical fields hold at least one field (not only continuation lines)."""
+    fields = F.col(fields) if isinstance(fields, str) else fields
+    return F.exists(fields, lambda f: ~(f.startswith(" ") | f.startswith("\t")))
+
+
+def header_value(fields: Column | str, names: Column | str, name: str) -> Column:
+    """Value of the first field called ``name`` (ASCII case ignored); NULL when absent.
 
     Leading spaces and tabs are dropped; trailing blanks and folded
     continuation lines, with their line breaks, are kept.
     """
-    return (
-        "(?i)(?:\\A|[\\r\\n])" + re.escape(name) + ":[ \\t]*+"
-        "([^\\r\\n]*+(?:(?:\\r\\n|\\r|\\n)[ \\t][^\\r\\n]*+)*+)"
-    )
-
-
-def header_field(block: Column | str, name: str) -> Column:
-    """Value of the first ``name`` field of a header block; NULL when absent, '' when empty."""
-    block = F.col(block) if isinstance(block, str) else block
-    pattern = field_pattern(name)
-    return F.when(F.regexp_like(block, F.lit(pattern)), F.regexp_extract(block, pattern, 1))
+    fields = F.col(fields) if isinstance(fields, str) else fields
+    names = F.col(names) if isinstance(names, str) else names
+    position = F.array_position(names, F.lit(name.lower()))
+    field = F.when(position > 0, F.element_at(fields, position.cast("int")))
+    return F.ltrim(F.substring(field, len(name) + 2, 1 << 30), F.lit(" \t"))

@@ -51,7 +51,15 @@ def decode_utf8(content: Column | str) -> Column:
     ).otherwise(repaired)
 
 
+# The same characters as one string, for trimming without a regex.
+PY_WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_whitespace(col: Column | str) -> Column:
     """Remove leading and trailing white space the way Python's ``str.strip`` does."""
     col = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(col, f"\\A{PY_WHITESPACE_CLASS}+|{PY_WHITESPACE_CLASS}+\\z", "")
+    return F.btrim(col, F.lit(PY_WHITESPACE_CHARS))

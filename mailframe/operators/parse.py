@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.functions.dates import mail_date
-from mailframe.functions.headers import INGESTED_FIELDS, has_header_fields, header_block, header_field
+from mailframe.functions.headers import INGESTED_FIELDS, field_names, has_header_fields, header_block, header_fields, header_value
 from mailframe.functions.recipients import recipient_set
 from mailframe.functions.text import decode_utf8, is_valid_utf8, strip_whitespace
 
@@ -29,9 +29,18 @@ def decode_text(records: DataFrame) -> DataFrame:
     return records.select("path", decode_utf8("content").alias("text"))
 
 
-def _with_block(records: DataFrame, keep: list[str | Column]) -> DataFrame:
-    text = decode_utf8("content")
-    return records.select(*keep, header_block(text).alias("_block"))
+def _with_fields(records: DataFrame, keep: list[str | Column]) -> DataFrame:
+    """Decode, cut the header block and split it into logical fields, once per record."""
+    fields = records.select(*keep, header_fields(header_block(decode_utf8("content"))).alias("_fields"))
+    return fields.select("*", field_names("_fields").alias("_names"))
+
+
+def _field_columns(guard: Column | None = None) -> list[Column]:
+    cols = []
+    for col, name in INGESTED_FIELDS.items():
+        value = header_value("_fields", "_names", name)
+        cols.append((F.when(guard, value) if guard is not None else value).alias(col))
+    return cols
 
 
 def extract_headers(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -42,12 +51,8 @@ def extract_headers(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     Records without a header block give no row.  ``keep`` names extra input
     columns to carry along.
     """
-    blocks = _with_block(records, ["path", *keep])
-    return blocks.where(has_header_fields("_block")).select(
-        "path",
-        *keep,
-        *[header_field("_block", name).alias(col) for col, name in INGESTED_FIELDS.items()],
-    )
+    fields = _with_fields(records, ["path", *keep])
+    return fields.where(has_header_fields("_fields")).select("path", *keep, *_field_columns())
 
 
 def audit_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -57,19 +62,14 @@ def audit_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ingested header fields (all NULL for records without headers) and the
     parsed ``date``.  ``keep`` names extra input columns to carry along.
     """
-    blocks = records.select(
-        "path",
-        *keep,
-        F.length("content").cast("long").alias("n_bytes"),
-        is_valid_utf8("content").alias("valid_utf8"),
-        header_block(decode_utf8("content")).alias("_block"),
+    fields = _with_fields(
+        records,
+        ["path", *keep, F.length("content").cast("long").alias("n_bytes"), is_valid_utf8("content").alias("valid_utf8")],
     )
-    with_flag = blocks.select("*", has_header_fields("_block").alias("has_headers"))
-    fields = [
-        F.when(F.col("has_headers"), header_field("_block", name)).alias(col)
-        for col, name in INGESTED_FIELDS.items()
-    ]
-    return with_flag.select("path", *keep, "n_bytes", "valid_utf8", "has_headers", *fields).withColumn(
+    with_flag = fields.select("*", has_header_fields("_fields").alias("has_headers"))
+    return with_flag.select(
+        "path", *keep, "n_bytes", "valid_utf8", "has_headers", *_field_columns(F.col("has_headers"))
+    ).withColumn(
         "date", mail_date("date_text")
     )
 

@@ -8,7 +8,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from mailframe.functions import decode_utf8, header_block, header_field, has_header_fields, mail_date_seconds
+from mailframe.functions import (
+    decode_utf8,
+    field_names,
+    has_header_fields,
+    header_block,
+    header_fields,
+    header_value,
+    mail_date_seconds,
+)
 from mailframe.functions.text import strip_whitespace
 
 
@@ -29,7 +37,7 @@ def test_decode_matches_python_ignore(spark, blobs):
 
 def test_strip_matches_python(spark):
     ws = "".join(chr(i) for i in range(0x3001) if chr(i).isspace())
-    samples = [ws + "a b" + ws, "  x\t", "​z​", "", ws]
+    samples = [ws + "a b" + ws, "  x\t", "\u200bz\u200b", "", ws, "a\u3000b"]
     df = spark.createDataFrame([(s,) for s in samples], "s string")
     got = [r[0] for r in df.select(strip_whitespace("s")).collect()]
     assert got == [s.strip() for s in samples]
@@ -51,12 +59,15 @@ HEADER_CASES = [
 NO_HEADER_CASES = ["", "1,1,1\n2,6,1\n", "\nTo: a\n", "﻿To: a\n\n", "To : a\nSubject: s\n\n", ":x\n"]
 
 
+def _fields(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    return df.select(header_fields(header_block("t")).alias("f")).select("f", field_names("f").alias("n"))
+
+
 def test_header_fields(spark):
-    df = spark.createDataFrame([(t,) for t, _ in HEADER_CASES], "t string").select(
-        header_block("t").alias("b")
-    )
+    df = _fields(spark, [t for t, _ in HEADER_CASES])
     names = ["Subject", "To", "From", "Date"]
-    rows = df.select(has_header_fields("b"), *[header_field("b", n).alias(n) for n in names]).collect()
+    rows = df.select(has_header_fields("f"), *[header_value("f", "n", n).alias(n) for n in names]).collect()
     for (text, expected), row in zip(HEADER_CASES, rows):
         assert row[0], text
         for name, value in expected.items():
@@ -64,8 +75,8 @@ def test_header_fields(spark):
 
 
 def test_texts_without_headers(spark):
-    df = spark.createDataFrame([(t,) for t in NO_HEADER_CASES], "t string")
-    assert [r[0] for r in df.select(has_header_fields(header_block("t"))).collect()] == [False] * len(NO_HEADER_CASES)
+    df = _fields(spark, NO_HEADER_CASES)
+    assert [r[0] for r in df.select(has_header_fields("f")).collect()] == [False] * len(NO_HEADER_CASES)
 
 
 DATE_CASES = [
@@ -110,8 +121,8 @@ def test_mail_dates_agree_with_python(spark):
 
 def test_header_fields_agree_with_email_package(spark):
     texts = [t for t, _ in HEADER_CASES if not t.startswith("From foo")]
-    df = spark.createDataFrame([(t,) for t in texts], "t string").select(header_block("t").alias("b"))
-    rows = df.select(*[header_field("b", n).alias(n) for n in ["Subject", "To"]]).collect()
+    df = _fields(spark, texts)
+    rows = df.select(*[header_value("f", "n", n).alias(n) for n in ["Subject", "To"]]).collect()
     for text, row in zip(texts, rows):
         msg = email.message_from_string(text)
         assert row["Subject"] == msg.get("Subject"), text
