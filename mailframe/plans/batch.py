@@ -302,3 +302,33 @@ def mail_report_from_archives(spark, tables_dir):
 def report_json_export(spark, tables_dir):
     """The report rows as JSON objects, written per route."""
     return report.export_report_json(_deliveries(spark, tables_dir), scratch_path(spark, "report-json"))
+
+
+# --- graphs --------------------------------------------------------------------------
+
+def mail_threads(spark, tables_dir):
+    """Conversation threads linked by reply pairs."""
+    from mailframe.operators import graph
+
+    return graph.mail_threads(_deliveries(spark, tables_dir))
+
+
+def reply_chain_depth(spark, tables_dir):
+    """Longest reply chain ending at every message."""
+    from mailframe.operators import graph
+
+    return graph.reply_chain_depth(_deliveries(spark, tables_dir))
+
+
+def correspondent_rank(spark, tables_dir):
+    """PageRank of people in the who-mails-whom graph."""
+    from mailframe.operators import graph
+
+    return graph.correspondent_rank(_deliveries(spark, tables_dir))
+
+
+def communication_communities(spark, tables_dir):
+    """Communities of people who mostly write to each other."""
+    from mailframe.operators import graph
+
+    return graph.communication_communities(_deliveries(spark, tables_dir))
