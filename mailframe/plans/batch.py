@@ -332,3 +332,21 @@ def communication_communities(spark, tables_dir):
     from mailframe.operators import graph
 
     return graph.communication_communities(_deliveries(spark, tables_dir))
+
+
+# --- learned models -------------------------------------------------------------------
+
+def folder_classifier(spark, tables_dir):
+    """Held-out folder predictions of a classifier trained on filed mail."""
+    from mailframe.operators import learn
+
+    _, predictions = learn.folder_classifier(_records(spark, tables_dir))
+    return predictions
+
+
+def reply_likelihood_model(spark, tables_dir):
+    """Held-out reply probabilities of a model trained on answerable messages."""
+    from mailframe.operators import learn
+
+    _, predictions = learn.reply_likelihood_model(_deliveries(spark, tables_dir))
+    return predictions
