@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailframe.operators.rows import keep_where
+
 from mailframe.functions.text import decode_utf8
 from mailframe.operators.parse import (
     DEFAULT_RECIPIENT_FIELDS,
@@ -26,10 +28,9 @@ def normalize_dates(records: DataFrame) -> DataFrame:
     """Records with a ``Date`` field: ``path``, the raw ``date_text`` and the parsed instant."""
     from mailframe.functions.dates import mail_date
 
-    return (
-        extract_headers(records)
-        .where(F.col("date_text").isNotNull())
-        .select("path", "date_text", mail_date("date_text").alias("date"))
+    headers = extract_headers(records)
+    return keep_where(headers, F.col("date_text").isNotNull()).select(
+        "path", "date_text", mail_date("date_text").alias("date")
     )
 
 
@@ -66,7 +67,7 @@ def validate_mail_files(records: DataFrame) -> DataFrame:
 
 def non_message_files(records: DataFrame) -> DataFrame:
     """Records that are not mail at all (no header block): ``path`` and byte length."""
-    return audit_records(records).where(~F.col("has_headers")).select("path", "n_bytes")
+    return keep_where(audit_records(records), ~F.col("has_headers")).select("path", "n_bytes")
 
 
 def mailbox_summary(records: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def duplicate_message_ids(records: DataFrame) -> DataFrame:
     are shuffled.
     """
     digested = records.select("path", "content", F.sha2(F.col("content"), 256).alias("digest"))
-    headers = extract_headers(digested, keep=("digest",)).where(F.col("message_id").isNotNull())
+    headers = keep_where(extract_headers(digested, keep=("digest",)), F.col("message_id").isNotNull())
     return (
         headers.groupBy(F.col("message_id").alias("id"))
         .agg(

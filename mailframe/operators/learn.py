@@ -14,6 +14,7 @@ from mailframe.functions.headers import HEADER_BLOCK_PATTERN
 from mailframe.functions.text import decode_utf8
 from mailframe.operators.parse import extract_headers, to_messages
 from mailframe.operators.replies import weighted_reply_pairs
+from mailframe.operators.rows import keep_where
 
 
 def _held_out(key) -> F.Column:
@@ -85,8 +86,8 @@ def folder_classifier(records: DataFrame, num_features: int = 1 << 16, smoothing
     from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 
     examples = folder_examples(records, body_chars)
-    train = examples.where(~F.col("held_out"))
-    test = examples.where(F.col("held_out"))
+    train = keep_where(examples, ~F.col("held_out"))
+    test = keep_where(examples, F.col("held_out"))
     labels = StringIndexer(inputCol="folder", outputCol="label", handleInvalid="keep").fit(train)
     pipeline = Pipeline(stages=[
         labels,
@@ -166,8 +167,8 @@ def reply_likelihood_model(deliveries: DataFrame, max_iter: int = 100):
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(labelCol="answered", maxIter=max_iter, regParam=0.001),
     ])
-    model = pipeline.fit(examples.where(~F.col("held_out")))
-    scored = model.transform(examples.where(F.col("held_out")))
+    model = pipeline.fit(keep_where(examples, ~F.col("held_out")))
+    scored = model.transform(keep_where(examples, F.col("held_out")))
     predictions = scored.select(
         "id", "answered", F.get(vector_to_array("probability"), 1).alias("probability"), "held_out"
     )

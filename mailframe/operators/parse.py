@@ -14,6 +14,7 @@ from mailframe.functions.dates import mail_date
 from mailframe.functions.headers import INGESTED_FIELDS, field_names, has_header_fields, header_block, header_fields, header_value
 from mailframe.functions.recipients import recipient_set
 from mailframe.functions.text import decode_utf8, is_valid_utf8, strip_whitespace
+from mailframe.operators.rows import keep_where
 
 #: Headers that hold a message's recipients by default: To plus the copy
 #: fields X-cc and X-bcc.  The standard Cc and Bcc are not read by default.
@@ -52,7 +53,7 @@ def extract_headers(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     columns to carry along.
     """
     fields = _with_fields(records, ["path", *keep])
-    return fields.where(has_header_fields("_fields")).select("path", *keep, *_field_columns())
+    return keep_where(fields, has_header_fields("_fields")).select("path", *keep, *_field_columns())
 
 
 def audit_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -6,12 +6,13 @@ case-sensitive substring, ``r`` goes to ``o``'s sender, comes from ``o``'s
 recipient, and is at least one second later.  Every qualifying pair of rows
 counts, so repeated rows multiply pairs.
 
-Plan: both sides are hash-partitioned on the correspondent pair (the two
-equi-keys), identical rows are collapsed into one row with a multiplicity on
-that same partitioning, and the sort-merge join then reuses it, so the join
-costs one shuffle per side.  Collapsing copies first divides the comparisons
-for a message filed in c folders by c squared.  The substring and time tests
-are residual conditions evaluated in generated code.  Results that list pairs
+Plan: candidate rows are hash-partitioned once on the unordered
+correspondent pair, which an original and its reply share; both join sides
+read that one exchange.  Identical rows are collapsed into one row with a
+multiplicity on the same partitioning, and the sort-merge join on the pair
+needs no further shuffle.  Collapsing copies first divides the comparisons
+for a message filed in c folders by c squared.  Direction, substring and
+time tests are residual conditions evaluated in generated code.  Results that list pairs
 expand multiplicities back at the end; aggregates use them as weights.
 """
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailframe.operators.rows import keep_where
 from mailframe.session import ensure_checkpoint_dir
 
 #: Delivery columns carried through the pair join by default.
@@ -30,40 +32,70 @@ def _secs(prefix: str) -> Column:
     return F.unix_seconds(F.col(prefix + "date"))
 
 
-def _side(deliveries: DataFrame, payload: tuple[str, ...], prefix: str, keys: tuple[str, str],
-          originals: bool) -> DataFrame:
-    cond = (
+def _candidates(deliveries: DataFrame, payload: tuple[str, ...]) -> DataFrame:
+    """Rows that can take part in a pair, hash-partitioned on the unordered correspondent pair.
+
+    An original and its reply have the same unordered pair {sender,
+    recipient}, so one exchange on it serves both sides of the join (Spark
+    reuses it) and the direction of each row becomes a cheap residual test.
+    """
+    usable = (
         F.col("sender").isNotNull()
         & F.col("recipient").isNotNull()
         & F.col("subject").isNotNull()
         & F.col("date").isNotNull()
     )
-    if originals:
-        cond = cond & (F.col("subject") != F.lit(""))
-    cols = [F.col(c).alias(prefix + c) for c in payload]
     return (
-        deliveries.where(cond)
-        .select(*cols)
-        .repartition(*[prefix + k for k in keys])
-        .groupBy(*[prefix + c for c in payload])
-        .agg(F.count(F.lit(1)).alias(prefix + "n"))
+        deliveries.where(usable)
+        .select(
+            *payload,
+            F.least("sender", "recipient").alias("pair_lo"),
+            F.greatest("sender", "recipient").alias("pair_hi"),
+        )
+        .repartition("pair_lo", "pair_hi")
+    )
+
+
+def _collapse(rows: DataFrame, payload: tuple[str, ...], prefix: str) -> DataFrame:
+    """Identical rows to one row with a count, on the existing partitioning (no shuffle)."""
+    keys = [*payload, "pair_lo", "pair_hi"]
+    counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    return counted.select(
+        *[F.col(c).alias(prefix + c) for c in keys],
+        F.col("n").alias(prefix + "n"),
+        (F.col("sender") == F.col("pair_lo")).alias(prefix + "lo_sends"),
     )
 
 
+def pair_sides(deliveries: DataFrame, payload: tuple[str, ...] = PAIR_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """The collapsed originals (``o_*``) and responses (``r_*``) of the reply join.
+
+    Originals also need a non-empty subject; that test is applied as a row
+    selection above the shared exchange so both sides keep reading it.
+    """
+    candidates = _candidates(deliveries, payload)
+    originals = keep_where(candidates, F.col("subject") != F.lit(""))
+    return _collapse(originals, payload, "o_"), _collapse(candidates, payload, "r_")
+
+
 def originals_side(deliveries: DataFrame, payload: tuple[str, ...] = PAIR_COLUMNS) -> DataFrame:
     """Rows that can be answered, collapsed to distinct rows with a count ``o_n``."""
-    return _side(deliveries, payload, "o_", ("sender", "recipient"), originals=True)
+    return pair_sides(deliveries, payload)[0]
 
 
 def responses_side(deliveries: DataFrame, payload: tuple[str, ...] = PAIR_COLUMNS) -> DataFrame:
     """Rows that can be replies, collapsed to distinct rows with a count ``r_n``."""
-    return _side(deliveries, payload, "r_", ("recipient", "sender"), originals=False)
+    return pair_sides(deliveries, payload)[1]
 
 
-def _match_condition(o: DataFrame, r: DataFrame) -> Column:
+def _match_condition() -> Column:
+    # Same unordered pair (the equi-keys), opposite directions (or mail to
+    # oneself), subject containment and at least one second later.
+    opposite = (F.col("o_lo_sends") != F.col("r_lo_sends")) | (F.col("o_pair_lo") == F.col("o_pair_hi"))
     return (
-        (F.col("o_sender") == F.col("r_recipient"))
-        & (F.col("o_recipient") == F.col("r_sender"))
+        (F.col("o_pair_lo") == F.col("r_pair_lo"))
+        & (F.col("o_pair_hi") == F.col("r_pair_hi"))
+        & opposite
         & F.col("r_subject").contains(F.col("o_subject"))
         & ((_secs("r_") - _secs("o_")) >= 1)
     )
@@ -71,7 +103,7 @@ def _match_condition(o: DataFrame, r: DataFrame) -> Column:
 
 def join_pairs(o: DataFrame, r: DataFrame, extra: Column | None = None) -> DataFrame:
     """Join collapsed sides into weighted pairs with ``response_time`` and weight ``w``."""
-    cond = _match_condition(o, r)
+    cond = _match_condition()
     if extra is not None:
         cond = cond & extra
     return o.join(r, cond, "inner").select(
@@ -83,7 +115,7 @@ def join_pairs(o: DataFrame, r: DataFrame, extra: Column | None = None) -> DataF
 
 def weighted_reply_pairs(deliveries: DataFrame, payload: tuple[str, ...] = PAIR_COLUMNS) -> DataFrame:
     """Reply pairs of distinct rows with weight ``w`` = number of row pairs they stand for."""
-    return join_pairs(originals_side(deliveries, payload), responses_side(deliveries, payload))
+    return join_pairs(*pair_sides(deliveries, payload))
 
 
 def expand_weights(pairs: DataFrame) -> DataFrame:
@@ -183,8 +215,9 @@ def banded_fastest_responses(deliveries: DataFrame, k: int = 5, first_band_secon
     """
     spark = deliveries.sparkSession
     ensure_checkpoint_dir(spark)
-    o = originals_side(deliveries).persist()
-    r = responses_side(deliveries).persist()
+    o, r = pair_sides(deliveries)
+    o = o.persist()
+    r = r.persist()
     try:
         chosen = None
         width = first_band_seconds

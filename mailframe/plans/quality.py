@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailframe.operators.audit import BLOCKING_PROBLEMS, with_problems
+from mailframe.operators.rows import keep_where
 
 
 def quarantine_records(records: DataFrame, quarantine: str, strict: bool = False) -> DataFrame:
@@ -18,7 +19,7 @@ def quarantine_records(records: DataFrame, quarantine: str, strict: bool = False
     """
     spark = records.sparkSession
     audited = with_problems(records.select("path", "content", F.col("content").alias("_raw")), keep=("_raw",))
-    failing = audited.where(F.size("problems") > 0)
+    failing = keep_where(audited, F.size("problems") > 0)
     if strict:
         blocking = F.array(*[F.lit(p) for p in BLOCKING_PROBLEMS if p != "no_headers"])
         failing = failing.withColumn(

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mailframe.operators.audit import BLOCKING_PROBLEMS, with_problems
 from mailframe.operators.parse import explode_deliveries, to_messages
 from mailframe.operators.replies import top_k_weighted
+from mailframe.operators.rows import keep_where
 from mailframe.operators.traffic import utc_day
 from mailframe.sources.archives import expand_archives
 from mailframe.streaming.snapshots import SnapshotWriter, keyed_snapshot_sink, read_latest, version_path
@@ -73,11 +74,11 @@ def quarantine_stream(records: DataFrame, table: str, quarantine: str, checkpoin
         checked = checked.withColumn("blocking", F.array_sort(F.array_intersect("problems", blocking)))
         checked = checked.persist()
         try:
-            bad = checked.where(F.size("blocking") > 0).select(
+            bad = keep_where(checked, F.size("blocking") > 0).select(
                 "path", F.col("_raw").alias("content"), F.col("blocking").alias("problems")
             )
             bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id:020d}")
-            good = checked.where(F.size("blocking") == 0).where(F.col("has_headers"))
+            good = keep_where(checked, (F.size("blocking") == 0) & F.col("has_headers"))
             deliveries = explode_deliveries(to_messages(good))
             deliveries.write.mode("overwrite").parquet(f"{table}/batch={batch_id:020d}")
         finally:
