@@ -6,12 +6,14 @@ case-sensitive substring, ``r`` goes to ``o``'s sender, comes from ``o``'s
 recipient, and is at least one second later.  Every qualifying pair of rows
 counts, so repeated rows multiply pairs.
 
-Plan: candidate rows are hash-partitioned once on the unordered
-correspondent pair, which an original and its reply share; both join sides
-read that one exchange.  Identical rows are collapsed into one row with a
-multiplicity on the same partitioning, and the sort-merge join on the pair
-needs no further shuffle.  Collapsing copies first divides the comparisons
-for a message filed in c folders by c squared.  Direction, substring and
+Plan: candidate rows are hash-partitioned on the correspondent pair; when
+the session accepts co-partitioning on a subset of join keys, one exchange
+on the unordered pair serves both sides, otherwise each side is shuffled on
+its own directed key.  Identical rows are collapsed into one row with a
+multiplicity on that partitioning, and the sort-merge join on the directed
+keys needs no further shuffle, comparing only messages between the same two
+people in opposite directions.  Collapsing copies first divides the
+comparisons for a message filed in c folders by c squared.  Substring and
 time tests are residual conditions evaluated in generated code.  Results that list pairs
 expand multiplicities back at the end; aggregates use them as weights.
 """
@@ -32,50 +34,57 @@ def _secs(prefix: str) -> Column:
     return F.unix_seconds(F.col(prefix + "date"))
 
 
-def _candidates(deliveries: DataFrame, payload: tuple[str, ...]) -> DataFrame:
-    """Rows that can take part in a pair, hash-partitioned on the unordered correspondent pair.
+SUBSET_COPARTITION_CONF = "spark.sql.requireAllClusterKeysForCoPartition"
 
-    An original and its reply have the same unordered pair {sender,
-    recipient}, so one exchange on it serves both sides of the join (Spark
-    reuses it) and the direction of each row becomes a cheap residual test.
+
+def shares_pair_exchange(spark) -> bool:
+    """Whether the session lets both join sides read one exchange on the unordered pair.
+
+    That needs Spark to accept join sides hash-partitioned on a subset of the
+    join keys (``spark.sql.requireAllClusterKeysForCoPartition=false``).
     """
-    usable = (
+    return str(spark.conf.get(SUBSET_COPARTITION_CONF, "true")).lower() == "false"
+
+
+def _usable() -> Column:
+    return (
         F.col("sender").isNotNull()
         & F.col("recipient").isNotNull()
         & F.col("subject").isNotNull()
         & F.col("date").isNotNull()
     )
-    return (
-        deliveries.where(usable)
-        .select(
-            *payload,
-            F.least("sender", "recipient").alias("pair_lo"),
-            F.greatest("sender", "recipient").alias("pair_hi"),
-        )
-        .repartition("pair_lo", "pair_hi")
-    )
 
 
-def _collapse(rows: DataFrame, payload: tuple[str, ...], prefix: str) -> DataFrame:
+def _collapse(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
     """Identical rows to one row with a count, on the existing partitioning (no shuffle)."""
-    keys = [*payload, "pair_lo", "pair_hi"]
     counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    return counted.select(
-        *[F.col(c).alias(prefix + c) for c in keys],
-        F.col("n").alias(prefix + "n"),
-        (F.col("sender") == F.col("pair_lo")).alias(prefix + "lo_sends"),
-    )
+    return counted.select(*[F.col(c).alias(prefix + c) for c in keys], F.col("n").alias(prefix + "n"))
 
 
 def pair_sides(deliveries: DataFrame, payload: tuple[str, ...] = PAIR_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """The collapsed originals (``o_*``) and responses (``r_*``) of the reply join.
 
-    Originals also need a non-empty subject; that test is applied as a row
-    selection above the shared exchange so both sides keep reading it.
+    When the session allows it, candidate rows are hash-partitioned once on
+    the unordered pair {sender, recipient}, which an original and its reply
+    share; both sides read that one exchange (originals select their
+    non-empty subjects above it) and the join keys add the directed
+    equalities, so only opposite-direction rows are compared.  Otherwise each
+    side is partitioned on its own directed key, one exchange per side.
     """
-    candidates = _candidates(deliveries, payload)
-    originals = keep_where(candidates, F.col("subject") != F.lit(""))
-    return _collapse(originals, payload, "o_"), _collapse(candidates, payload, "r_")
+    usable = deliveries.where(_usable())
+    if shares_pair_exchange(deliveries.sparkSession):
+        keys = [*payload, "pair_lo", "pair_hi"]
+        candidates = usable.select(
+            *payload,
+            F.least("sender", "recipient").alias("pair_lo"),
+            F.greatest("sender", "recipient").alias("pair_hi"),
+        ).repartition("pair_lo", "pair_hi")
+        originals = keep_where(candidates, F.col("subject") != F.lit(""))
+        return _collapse(originals, keys, "o_"), _collapse(candidates, keys, "r_")
+    keys = list(payload)
+    originals = usable.where(F.col("subject") != F.lit("")).select(*payload).repartition("sender", "recipient")
+    responses = usable.select(*payload).repartition("recipient", "sender")
+    return _collapse(originals, keys, "o_"), _collapse(responses, keys, "r_")
 
 
 def originals_side(deliveries: DataFrame, payload: tuple[str, ...] = PAIR_COLUMNS) -> DataFrame:
@@ -88,22 +97,16 @@ def responses_side(deliveries: DataFrame, payload: tuple[str, ...] = PAIR_COLUMN
     return pair_sides(deliveries, payload)[1]
 
 
-def _match_condition() -> Column:
-    # Same unordered pair (the equi-keys), opposite directions (or mail to
-    # oneself), subject containment and at least one second later.
-    opposite = (F.col("o_lo_sends") != F.col("r_lo_sends")) | (F.col("o_pair_lo") == F.col("o_pair_hi"))
-    return (
-        (F.col("o_pair_lo") == F.col("r_pair_lo"))
-        & (F.col("o_pair_hi") == F.col("r_pair_hi"))
-        & opposite
-        & F.col("r_subject").contains(F.col("o_subject"))
-        & ((_secs("r_") - _secs("o_")) >= 1)
-    )
+def _match_condition(o: DataFrame) -> Column:
+    directed = (F.col("o_sender") == F.col("r_recipient")) & (F.col("o_recipient") == F.col("r_sender"))
+    if "o_pair_lo" in o.columns:
+        directed = (F.col("o_pair_lo") == F.col("r_pair_lo")) & (F.col("o_pair_hi") == F.col("r_pair_hi")) & directed
+    return directed & F.col("r_subject").contains(F.col("o_subject")) & ((_secs("r_") - _secs("o_")) >= 1)
 
 
 def join_pairs(o: DataFrame, r: DataFrame, extra: Column | None = None) -> DataFrame:
     """Join collapsed sides into weighted pairs with ``response_time`` and weight ``w``."""
-    cond = _match_condition()
+    cond = _match_condition(o)
     if extra is not None:
         cond = cond & extra
     return o.join(r, cond, "inner").select(

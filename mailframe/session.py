@@ -9,12 +9,16 @@ from pyspark.sql import SparkSession
 #: Settings the jobs are designed for.  AQE sizes shuffles at run time and
 #: splits skewed join partitions; the session time zone is pinned to UTC so
 #: calendar days and timestamp rendering do not depend on the machine.
+#: Every job is also correct without them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets both sides of the reply join read one exchange on the unordered
+    # correspondent pair (join sides co-partitioned on a subset of the keys).
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 
