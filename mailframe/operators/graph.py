@@ -159,15 +159,15 @@ def correspondent_rank(deliveries: DataFrame, damping: float = 0.85, tolerance:
     )
     base = (1.0 - damping) / n
 
+    teleport = nodes.select("address", F.lit(base).alias("share"))
+
     def step(x: DataFrame) -> DataFrame:
-        flow = (
-            transitions.join(x, transitions.src == x.address)
-            .groupBy("dst")
-            .agg(F.sum(F.col("p") * F.col("x")).alias("inflow"))
-        )
-        return nodes.join(flow, nodes.address == flow.dst, "left").select(
-            "address", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("x")
+        # Every node receives its teleport share plus the damped flow along
+        # its in-links: one join and one aggregation per round.
+        flow = transitions.join(x, transitions.src == x.address).select(
+            F.col("dst").alias("address"), (F.lit(damping) * F.col("p") * F.col("x")).alias("share")
         )
+        return teleport.unionByName(flow).groupBy("address").agg(F.sum("share").alias("x"))
 
     x = _checkpoint(nodes.select("address", F.lit(1.0 / n).alias("x")))
     while True:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mailframe.operators.replies import fastest_responses
 from mailframe.operators.traffic import top_broadcast_senders, top_direct_recipients
+from mailframe.session import ensure_checkpoint_dir
 
 ROUTES = (
     ("direct-emails", "direct"),
@@ -35,11 +36,24 @@ def _ranked(df: DataFrame, order: list) -> DataFrame:
 def mail_report(deliveries: DataFrame, show: bool = False, cache: bool = True) -> DataFrame:
     """Top direct recipients, top broadcast senders and fastest replies as one ranked table.
 
-    The delivery table is persisted once and read by all three questions.
-    Each section holds at most a handful of rows, so ranking them with a
-    global window is cheap.  ``show=True`` also prints each section.
+    With ``cache=True`` the delivery table is read once into Spark's cache
+    and all three questions read the cached copy; the answer (at most
+    3 + 3 + 5 rows) is then checkpointed and the cache released.  Each
+    section holds a handful of rows, so ranking them with a global window is
+    cheap.  ``show=True`` also prints each section.
     """
-    source = deliveries.persist(StorageLevel.MEMORY_AND_DISK) if cache else deliveries
+    if cache:
+        source = deliveries.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            answer = _report(source, show)
+            ensure_checkpoint_dir(deliveries.sparkSession)
+            return answer.checkpoint(eager=True)
+        finally:
+            source.unpersist()
+    return _report(deliveries, show)
+
+
+def _report(source: DataFrame, show: bool) -> DataFrame:
     sections = report_sections(source)
     if show:
         for name, table in sections.items():
