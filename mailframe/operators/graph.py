@@ -17,11 +17,29 @@ from mailframe.operators.traffic import correspondent_pairs
 from mailframe.session import ensure_checkpoint_dir
 
 
+#: Largest per-node table, in bytes, that a round may broadcast instead of shuffling.
+BROADCAST_LIMIT_BYTES = 64 << 20
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def _broadcast_if_small(nodes: DataFrame, key: str, value_bytes: int,
+                        limit: int = BROADCAST_LIMIT_BYTES):
+    """A function that hints a per-node table for broadcast when its size is proven small.
+
+    The bound is measured once from the node table (rows times longest key
+    plus the value width); above ``limit`` the joins stay shuffle joins.
+    """
+    stats = nodes.agg(F.count(F.lit(1)).alias("n"), F.max(F.length(key)).alias("w")).first()
+    bound = (stats["n"] or 0) * ((stats["w"] or 0) * 4 + value_bytes + 32)
+    if bound <= limit:
+        return F.broadcast
+    return lambda df: df
+
+
 # --- connected components (reply threads) ------------------------------------
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -41,19 +59,27 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
     undirected = _checkpoint(undirected)
     labels = _checkpoint(nodes.select("id", F.col("id").alias("label")).distinct())
+    small = _broadcast_if_small(labels, "id", 0)
     while True:
-        offered = undirected.join(labels, undirected.src == labels.id).select(
-            F.col("dst").alias("id"), F.col("label")
+        offered = undirected.join(small(labels), undirected.src == labels.id).select(
+            F.col("dst").alias("id"), F.col("label"), F.lit(None).cast("string").alias("own")
+        )
+        lowered = (
+            labels.select("id", "label", F.col("label").alias("own"))
+            .unionByName(offered)
+            .groupBy("id")
+            .agg(F.min("label").alias("label"), F.max("own").alias("old"))
         )
-        lowered = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
         target = lowered.select(F.col("id").alias("t_id"), F.col("label").alias("t_label"))
-        jumped = lowered.join(target, lowered.label == target.t_id, "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("t_label"), F.col("label"))).alias("label")
+        jumped = _checkpoint(
+            lowered.join(small(target), lowered.label == target.t_id, "left").select(
+                "id",
+                F.least(F.col("label"), F.coalesce(F.col("t_label"), F.col("label"))).alias("label"),
+                "old",
+            )
         )
-        jumped = _checkpoint(jumped)
-        previous = labels.select("id", F.col("label").alias("old"))
-        changed = jumped.join(previous, "id").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("id", "label")
         if changed == 0:
             return labels.select("id", F.col("label").alias("component"))
 
@@ -160,11 +186,12 @@ def correspondent_rank(deliveries: DataFrame, damping: float = 0.85, tolerance:
     base = (1.0 - damping) / n
 
     teleport = nodes.select("address", F.lit(base).alias("share"))
+    small = _broadcast_if_small(nodes, "address", 8)
 
     def step(x: DataFrame) -> DataFrame:
         # Every node receives its teleport share plus the damped flow along
         # its in-links: one join and one aggregation per round.
-        flow = transitions.join(x, transitions.src == x.address).select(
+        flow = transitions.join(small(x), transitions.src == x.address).select(
             F.col("dst").alias("address"), (F.lit(damping) * F.col("p") * F.col("x")).alias("share")
         )
         return teleport.unionByName(flow).groupBy("address").agg(F.sum("share").alias("x"))

@@ -18,11 +18,12 @@ DEFAULT_PARTITIONS = 20
 
 def ingest_records(records: DataFrame, destination: str, partitions: int = DEFAULT_PARTITIONS,
                    strict: bool = False) -> str:
-    """Parse ``(path, content)`` records into delivery rows and store them as Parquet.
+    """Parse ``(path, content)`` records into delivery rows and store them as Parquet at ``destination``.
 
     Parsing is one projection chain of native expressions; the rows are then
-    spread over ``partitions`` output files.  Rerunning, or restarting after
-    a stop, replaces the output, so each record's rows are stored once.
+    spread over ``partitions`` output files.  The destination is the job's
+    output table and is replaced by each run, so rerunning, or restarting
+    after a stop, stores each record's rows exactly once.
     """
     deliveries = explode_deliveries(parse_messages(records, strict=strict))
     return write_table(deliveries, destination, partitions)
@@ -47,7 +48,16 @@ def pack_archives(archives: DataFrame, destination: str) -> str:
 
 def ingest_archive_corpus(archives: DataFrame, destination: str, staging: str,
                           partitions: int = DEFAULT_PARTITIONS, strict: bool = False) -> str:
-    """Landed archives to the stored delivery table, through packed SequenceFiles at ``staging``."""
+    """Landed archives to the stored delivery table, through packed SequenceFiles under ``staging``.
+
+    Each attempt packs into its own new folder below ``staging`` and parses
+    only what that attempt wrote, so a restart after a stop never reads the
+    partial output of an earlier attempt; the delivery table is replaced as a
+    whole, so each archive's rows are stored exactly once.
+    """
+    import uuid
+
     spark = archives.sparkSession
-    pack_archives(archives, staging)
-    return ingest_records(read_sequencefiles(spark, staging), destination, partitions, strict)
+    packed = f"{staging.rstrip('/')}/attempt-{uuid.uuid4().hex[:12]}"
+    pack_archives(archives, packed)
+    return ingest_records(read_sequencefiles(spark, packed), destination, partitions, strict)
