@@ -6,15 +6,16 @@ case-sensitive substring, ``r`` goes to ``o``'s sender, comes from ``o``'s
 recipient, and is at least one second later.  Every qualifying pair of rows
 counts, so repeated rows multiply pairs.
 
-Plan: candidate rows are hash-partitioned on the correspondent pair; when
-the session accepts co-partitioning on a subset of join keys, one exchange
-on the unordered pair serves both sides, otherwise each side is shuffled on
-its own directed key.  Identical rows are collapsed into one row with a
-multiplicity on that partitioning, and the sort-merge join on the directed
-keys needs no further shuffle, comparing only messages between the same two
-people in opposite directions.  Collapsing copies first divides the
-comparisons for a message filed in c folders by c squared.  Substring and
-time tests are residual conditions evaluated in generated code.  Results that list pairs
+Plan: identical candidate rows are first collapsed into one row with a
+multiplicity by an ordinary aggregation (map-side partial aggregation
+before its shuffle, so hot groups of copies never reach one reducer whole);
+both join sides read that collapsed result.  The sort-merge join on the
+directed correspondent pair then compares only messages between the same
+two people in opposite directions, and its shuffles are ones adaptive
+execution may split when a pair is very busy.  Collapsing copies first
+divides the comparisons for a message filed in c folders by c squared.
+Substring and time tests are residual conditions evaluated in generated
+code.  Results that list pairs
 expand multiplicities back at the end; aggregates use them as weights.
 """
 
@@ -34,18 +35,6 @@ def _secs(prefix: str) -> Column:
     return F.unix_seconds(F.col(prefix + "date"))
 
 
-SUBSET_COPARTITION_CONF = "spark.sql.requireAllClusterKeysForCoPartition"
-
-
-def shares_pair_exchange(spark) -> bool:
-    """Whether the session lets both join sides read one exchange on the unordered pair.
-
-    That needs Spark to accept join sides hash-partitioned on a subset of the
-    join keys (``spark.sql.requireAllClusterKeysForCoPartition=false``).
-    """
-    return str(spark.conf.get(SUBSET_COPARTITION_CONF, "true")).lower() == "false"
-
-
 def _usable() -> Column:
     return (
         F.col("sender").isNotNull()
@@ -55,36 +44,30 @@ def _usable() -> Column:
     )
 
 
-def _collapse(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    """Identical rows to one row with a count, on the existing partitioning (no shuffle)."""
-    counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    return counted.select(*[F.col(c).alias(prefix + c) for c in keys], F.col("n").alias(prefix + "n"))
+def collapsed_candidates(deliveries: DataFrame, payload: tuple[str, ...] = PAIR_COLUMNS) -> DataFrame:
+    """Distinct rows that can take part in a reply pair, with their multiplicity ``n``.
+
+    An ordinary aggregation: Spark collapses copies map-side before its
+    exchange, so even a group of copies holding a large share of the table
+    crosses the network as one row per map task.
+    """
+    return deliveries.where(_usable()).groupBy(*payload).agg(F.count(F.lit(1)).alias("n"))
 
 
 def pair_sides(deliveries: DataFrame, payload: tuple[str, ...] = PAIR_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """The collapsed originals (``o_*``) and responses (``r_*``) of the reply join.
 
-    When the session allows it, candidate rows are hash-partitioned once on
-    the unordered pair {sender, recipient}, which an original and its reply
-    share; both sides read that one exchange (originals select their
-    non-empty subjects above it) and the join keys add the directed
-    equalities, so only opposite-direction rows are compared.  Otherwise each
-    side is partitioned on its own directed key, one exchange per side.
+    Both sides read the same collapsed rows (Spark reuses that exchange);
+    originals also need a non-empty subject, selected above it so the reuse
+    holds.
     """
-    usable = deliveries.where(_usable())
-    if shares_pair_exchange(deliveries.sparkSession):
-        keys = [*payload, "pair_lo", "pair_hi"]
-        candidates = usable.select(
-            *payload,
-            F.least("sender", "recipient").alias("pair_lo"),
-            F.greatest("sender", "recipient").alias("pair_hi"),
-        ).repartition("pair_lo", "pair_hi")
-        originals = keep_where(candidates, F.col("subject") != F.lit(""))
-        return _collapse(originals, keys, "o_"), _collapse(candidates, keys, "r_")
-    keys = list(payload)
-    originals = usable.where(F.col("subject") != F.lit("")).select(*payload).repartition("sender", "recipient")
-    responses = usable.select(*payload).repartition("recipient", "sender")
-    return _collapse(originals, keys, "o_"), _collapse(responses, keys, "r_")
+    collapsed = collapsed_candidates(deliveries, payload)
+    cols = [*payload, "n"]
+    originals = keep_where(collapsed, F.col("subject") != F.lit(""))
+    return (
+        originals.select(*[F.col(c).alias("o_" + c) for c in cols]),
+        collapsed.select(*[F.col(c).alias("r_" + c) for c in cols]),
+    )
 
 
 def originals_side(deliveries: DataFrame, payload: tuple[str, ...] = PAIR_COLUMNS) -> DataFrame:
@@ -97,16 +80,23 @@ def responses_side(deliveries: DataFrame, payload: tuple[str, ...] = PAIR_COLUMN
     return pair_sides(deliveries, payload)[1]
 
 
-def _match_condition(o: DataFrame) -> Column:
-    directed = (F.col("o_sender") == F.col("r_recipient")) & (F.col("o_recipient") == F.col("r_sender"))
-    if "o_pair_lo" in o.columns:
-        directed = (F.col("o_pair_lo") == F.col("r_pair_lo")) & (F.col("o_pair_hi") == F.col("r_pair_hi")) & directed
-    return directed & F.col("r_subject").contains(F.col("o_subject")) & ((_secs("r_") - _secs("o_")) >= 1)
+def _match_condition() -> Column:
+    return (
+        (F.col("o_sender") == F.col("r_recipient"))
+        & (F.col("o_recipient") == F.col("r_sender"))
+        & F.col("r_subject").contains(F.col("o_subject"))
+        & ((_secs("r_") - _secs("o_")) >= 1)
+    )
 
 
 def join_pairs(o: DataFrame, r: DataFrame, extra: Column | None = None) -> DataFrame:
-    """Join collapsed sides into weighted pairs with ``response_time`` and weight ``w``."""
-    cond = _match_condition(o)
+    """Join collapsed sides into weighted pairs with ``response_time`` and weight ``w``.
+
+    The equi-keys are the directed correspondent pair; Spark shuffles each
+    side on them, and adaptive execution can split a partition holding a
+    very busy pair across several tasks.
+    """
+    cond = _match_condition()
     if extra is not None:
         cond = cond & extra
     return o.join(r, cond, "inner").select(

@@ -16,9 +16,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Lets both sides of the reply join read one exchange on the unordered
-    # correspondent pair (join sides co-partitioned on a subset of the keys).
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 

@@ -114,24 +114,8 @@ def test_approx_top_is_close_to_exact(spark):
         assert abs(row.estimate - exact[row.recipient]) <= max(1, 0.05 * exact[row.recipient])
 
 
-@pytest.mark.parametrize("shared", ["true", "false"])
-@pytest.mark.parametrize("fn,sql", [
-    (replies.reply_pairs, replies.REPLY_PAIRS_SQL),
-    (replies.fastest_responses, replies.FASTEST_RESPONSES_SQL),
-    (replies.first_responses, replies.FIRST_RESPONSES_SQL),
-], ids=["reply_pairs", "fastest_responses", "first_responses"])
-def test_both_join_plans_agree(spark, duck, shared, fn, sql):
-    path = f"{tables('odd')}/stored_deliveries.parquet"
-    key = replies.SUBSET_COPARTITION_CONF
-    before = spark.conf.get(key, "true")
-    spark.conf.set(key, "false" if shared == "true" else "true")
-    try:
-        d = read_deliveries(spark, path)
-        assert replies.shares_pair_exchange(spark) == (shared == "true")
-        got = normalize(fn(d).collect())
-        banded = normalize(replies.banded_fastest_responses(d, 7, first_band_seconds=30, growth=10).collect())
-        plain = normalize(replies.fastest_responses(d, 7).collect())
-    finally:
-        spark.conf.set(key, before)
-    assert got == normalize(duck(sql, {"stored_deliveries": path}))
-    assert banded == plain
+def test_copies_are_collapsed_before_the_join_shuffle(spark):
+    d = read_deliveries(spark, f"{tables('odd')}/stored_deliveries.parquet")
+    plan = replies.weighted_reply_pairs(d)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
