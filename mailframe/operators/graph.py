@@ -72,7 +72,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
         target = lowered.select(F.col("id").alias("t_id"), F.col("label").alias("t_label"))
         jumped = _checkpoint(
-            lowered.join(small(target), lowered.label == target.t_id, "left").select(
+            lowered.join(target, lowered.label == target.t_id, "left").select(
                 "id",
                 F.least(F.col("label"), F.coalesce(F.col("t_label"), F.col("label"))).alias("label"),
                 "old",
