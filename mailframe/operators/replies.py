@@ -35,6 +35,22 @@ def _secs(prefix: str) -> Column:
     return F.unix_seconds(F.col(prefix + "date"))
 
 
+def answerable_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Delivery rows that can be the original of a reply pair: a non-empty subject."""
+    return deliveries.where(F.col("subject").isNotNull() & (F.col("subject") != F.lit("")))
+
+
+def response_latency(pairs: DataFrame) -> DataFrame:
+    """Project pairs to the original's id, both subjects, the original's sender and the gap in seconds."""
+    return pairs.select(
+        F.col("o_id").alias("id"),
+        F.col("o_subject").alias("original_subject"),
+        F.col("r_subject").alias("response_subject"),
+        F.col("o_sender").alias("sender"),
+        "response_time",
+    )
+
+
 def _usable() -> Column:
     return (
         F.col("sender").isNotNull()

@@ -21,10 +21,20 @@ def _rc():
     return F.col("recipients_count")
 
 
+def direct_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Delivery rows of mail with exactly one recipient."""
+    return deliveries.where(_rc() == 1)
+
+
+def broadcast_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Delivery rows of mail with two or more recipients."""
+    return deliveries.where(_rc() > 1)
+
+
 def direct_counts(deliveries: DataFrame) -> DataFrame:
     """Distinct direct messages received per recipient (every recipient with a direct row)."""
     return (
-        deliveries.where(_rc() == 1)
+        direct_deliveries(deliveries)
         .groupBy("recipient")
         .agg(F.count_distinct("id").alias("count_direct_emails"))
     )
@@ -39,7 +49,7 @@ FROM stored_deliveries WHERE recipients_count = 1 GROUP BY recipient
 def broadcast_counts(deliveries: DataFrame) -> DataFrame:
     """Distinct broadcast messages sent per sender; NULL senders form one group."""
     return (
-        deliveries.where(_rc() > 1)
+        broadcast_deliveries(deliveries)
         .groupBy("sender")
         .agg(F.count_distinct("id").alias("count_broadcast_emails"))
     )
