@@ -255,3 +255,35 @@ def communication_communities(deliveries: DataFrame, max_rounds: int = 10) -> Da
             break
     sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "community").select("address", "community", "community_size")
+
+
+def thread_summary(deliveries: DataFrame) -> DataFrame:
+    """One row per conversation thread (see :func:`mail_threads`) with its shape.
+
+    Columns: ``thread_id``, ``messages`` (distinct ids), ``participants``
+    (distinct non-empty senders and recipients on its rows), ``first_date``
+    and ``last_date`` (over its dated rows), ``span_seconds`` between them,
+    and ``first_subject``, the subject of its earliest dated row (ties by id,
+    then subject).
+    """
+    threads = mail_threads(deliveries).select("id", "thread_id")
+    rows = deliveries.where(F.col("id").isNotNull()).join(threads, "id")
+    people = rows.select(
+        "thread_id", F.explode(F.array(F.col("sender"), F.col("recipient"))).alias("person")
+    ).where(F.col("person").isNotNull() & (F.col("person") != F.lit("")))
+    shape = rows.groupBy("thread_id").agg(
+        F.count_distinct("id").alias("messages"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.min(F.when(F.col("date").isNotNull(), F.struct("date", "id", "subject"))).alias("_first"),
+    )
+    participants = people.groupBy("thread_id").agg(F.count_distinct("person").alias("participants"))
+    return shape.join(participants, "thread_id", "left").select(
+        "thread_id",
+        "messages",
+        F.coalesce(F.col("participants"), F.lit(0)).cast("long").alias("participants"),
+        "first_date",
+        "last_date",
+        (F.unix_seconds("last_date") - F.unix_seconds("first_date")).alias("span_seconds"),
+        F.col("_first.subject").alias("first_subject"),
+    )

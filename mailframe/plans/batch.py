@@ -350,3 +350,10 @@ def reply_likelihood_model(spark, tables_dir):
 
     _, predictions = learn.reply_likelihood_model(_deliveries(spark, tables_dir))
     return predictions
+
+
+def thread_summary(spark, tables_dir):
+    """Size, participants, time span and opening subject of every conversation thread."""
+    from mailframe.operators import graph
+
+    return graph.thread_summary(_deliveries(spark, tables_dir))

@@ -98,3 +98,28 @@ def test_communities_cover_everyone(small):
         sizes[r.community] = sizes.get(r.community, 0) + 1
     assert all(sizes[r.community] == r.community_size for r in rows)
     assert all(r.community in people for r in rows)
+
+
+def test_thread_summary_matches_brute_force(spark, small):
+    d, _, _, _ = small
+    threads = {r.id: r.thread_id for r in graph.mail_threads(d).collect()}
+    acc = {}
+    for r in d.collect():
+        if r.id is None:
+            continue
+        a = acc.setdefault(threads[r.id], {"ids": set(), "people": set(), "dated": []})
+        a["ids"].add(r.id)
+        a["people"].update(p for p in (r.sender, r.recipient) if p)
+        if r.date is not None:
+            a["dated"].append((r.date, r.id, r.subject))
+    expected = {}
+    for t, a in acc.items():
+        dated = sorted(a["dated"], key=lambda x: (x[0], x[1], x[2] is not None, x[2] or ""))
+        first = dated[0] if dated else None
+        last = max(x[0] for x in dated) if dated else None
+        span = int((last - first[0]).total_seconds()) if dated else None
+        expected[t] = (len(a["ids"]), len(a["people"]), first[0] if first else None, last, span,
+                       first[2] if first else None)
+    got = {r.thread_id: (r.messages, r.participants, r.first_date, r.last_date, r.span_seconds, r.first_subject)
+           for r in graph.thread_summary(d).collect()}
+    assert got == expected
