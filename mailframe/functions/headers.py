@@ -41,10 +41,27 @@ INGESTED_FIELDS = {
 }
 
 
+# Every blank line starts at one of these two-character sequences (a line
+# end directly followed by another line end; CRLF counts as one line end).
+_BLANK_LINE_STARTS = ("\n\n", "\n\r", "\r\r")
+
+
+def header_region(text: Column | str) -> Column:
+    """The text up to and including the line end before its first blank line.
+
+    The header block always ends at or before the first blank line, so the
+    block of this prefix equals the block of the whole text.  Finding it is
+    a byte search, which spares the regex engine from converting long
+    bodies.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    first = F.least(*[F.nullif(F.locate(seq, text), F.lit(0)) for seq in _BLANK_LINE_STARTS])
+    return F.coalesce(F.substring(text, 1, first), text)
+
+
 def header_block(text: Column | str) -> Column:
     """The header block of a mail text (without a leading mbox line)."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract(text, HEADER_BLOCK_PATTERN, 1)
+    return F.regexp_extract(header_region(text), HEADER_BLOCK_PATTERN, 1)
 
 
 def header_fields(block: Column | str) -> Column:

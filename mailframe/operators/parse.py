@@ -32,7 +32,9 @@ def decode_text(records: DataFrame) -> DataFrame:
 
 def _with_fields(records: DataFrame, keep: list[str | Column]) -> DataFrame:
     """Decode, cut the header block and split it into logical fields, once per record."""
-    fields = records.select(*keep, header_fields(header_block(decode_utf8("content"))).alias("_fields"))
+    decoded = records.select(*keep, decode_utf8("content").alias("_text"))
+    fields = decoded.select(*[c for c in decoded.columns if c != "_text"],
+                            header_fields(header_block("_text")).alias("_fields"))
     return fields.select("*", field_names("_fields").alias("_names"))
 
 
