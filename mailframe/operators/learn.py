@@ -138,8 +138,9 @@ def reply_examples(deliveries: DataFrame) -> DataFrame:
             F.length(subject).cast("double").alias("subject_length"),
             F.size(F.split(F.trim(subject), "\\s+")).cast("double").alias("subject_words"),
             F.lower(subject).rlike("^\\s*(re|fw|fwd)\\s*:").cast("double").alias("prefixed"),
-            F.hour("date").cast("double").alias("hour"),
-            F.dayofweek("date").cast("double").alias("weekday"),
+            F.floor(F.pmod(F.unix_seconds("date"), F.lit(86400)) / 3600).cast("double").alias("hour"),
+            F.dayofweek(F.date_from_unix_date(F.floor(F.unix_seconds("date") / 86400).cast("int")))
+            .cast("double").alias("weekday"),
             F.log1p(F.coalesce(F.col("sender_messages"), F.lit(0))).cast("double").alias("sender_volume"),
             _held_out(F.col("id")).alias("held_out"),
         )
