@@ -163,8 +163,8 @@ def _people_graph(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def correspondent_rank(deliveries: DataFrame, damping: float = 0.85, tolerance: float = 1e-13,
-                       rounds_per_check: int = 10) -> DataFrame:
+def correspondent_rank(deliveries: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
+                       rounds_per_check: int = 10, extrapolate: bool = True) -> DataFrame:
     """PageRank of people in the who-mails-whom graph, links weighted by message count.
 
     The rank with uniform teleport and dangling mass spread uniformly is the
@@ -197,18 +197,26 @@ def correspondent_rank(deliveries: DataFrame, damping: float = 0.85, tolerance:
         return teleport.unionByName(flow).groupBy("address").agg(F.sum("share").alias("x"))
 
     x = _checkpoint(nodes.select("address", F.lit(1.0 / n).alias("x")))
+    last_change = None
     while True:
         for _ in range(rounds_per_check - 1):
             x = step(x)
         previous = _checkpoint(x)
         x = _checkpoint(step(previous))
-        change = (
-            x.join(previous.withColumnRenamed("x", "x_prev"), "address")
-            .agg(F.sum(F.abs(F.col("x") - F.col("x_prev"))))
-            .first()[0]
-        )
+        pair = x.join(previous.withColumnRenamed("x", "x_prev"), "address")
+        change = pair.agg(F.sum(F.abs(F.col("x") - F.col("x_prev")))).first()[0]
         if change is None or change < tolerance:
             break
+        if extrapolate and last_change:
+            # The error shrinks by about rate**rounds_per_check per batch;
+            # step along the last change to where that decay would end.
+            rate = (change / last_change) ** (1.0 / rounds_per_check)
+            if 0.0 < rate < damping:
+                factor = rate / (1.0 - rate)
+                x = _checkpoint(pair.select(
+                    "address", (F.col("x") + F.lit(factor) * (F.col("x") - F.col("x_prev"))).alias("x")
+                ))
+        last_change = change
     total = x.agg(F.sum("x")).first()[0]
     return x.select("address", (F.col("x") / F.lit(total)).alias("rank"))
 
