@@ -193,8 +193,16 @@ def top_k_weighted(rows: DataFrame, order: list[Column], k: int, columns: tuple[
     return expand_weights(head).orderBy(*order).limit(k).select(*columns)
 
 
-def fastest_responses(deliveries: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` reply pairs with the smallest response time (ties by id and subjects, NULL first)."""
+def fastest_responses(deliveries: DataFrame, k: int = 5, banded: bool = True) -> DataFrame:
+    """The ``k`` reply pairs with the smallest response time (ties by id and subjects, NULL first).
+
+    By default the answer is found with :func:`banded_fastest_responses`,
+    which compares only messages close in time and so stays cheap when two
+    people exchange thousands of messages on a recurring subject; with
+    ``banded=False`` every pair is enumerated and the top ``k`` kept.
+    """
+    if banded:
+        return banded_fastest_responses(deliveries, k)
     pairs = _fastest_projection(weighted_reply_pairs(deliveries))
     return top_k_weighted(pairs, _fastest_order(), k, _FASTEST_OUT)
 

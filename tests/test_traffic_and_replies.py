@@ -41,14 +41,14 @@ def test_matches_reference_sql(spark, duck, sf, fn, sql):
 def test_banded_equals_plain(spark):
     d = read_deliveries(spark, f"{tables('odd')}/stored_deliveries.parquet")
     for k in (1, 5, 40):
-        plain = normalize(replies.fastest_responses(d, k).collect())
+        plain = normalize(replies.fastest_responses(d, k, banded=False).collect())
         banded = normalize(replies.banded_fastest_responses(d, k, first_band_seconds=60, growth=8).collect())
         assert banded == plain
 
 
 def test_banded_falls_back_when_bands_are_too_narrow(spark):
     d = read_deliveries(spark, f"{tables('sf0.001')}/stored_deliveries.parquet")
-    plain = normalize(replies.fastest_responses(d, 50).collect())
+    plain = normalize(replies.fastest_responses(d, 50, banded=False).collect())
     assert normalize(replies.banded_fastest_responses(d, 50, first_band_seconds=1, growth=2, rounds=1).collect()) == plain
 
 
@@ -64,7 +64,8 @@ def test_duplicated_rows_multiply_pairs(spark):
     assert replies.reply_pairs(d).count() == 2 * 3 + 2
     first = {r.id: (r.first_response_time, r.pairs, r.responders) for r in replies.first_responses(d).collect()}
     assert first == {"<o>": (30, 8, 1)}
-    top = [(r.id, r.response_time) for r in replies.fastest_responses(d, 3).collect()]
+    top = [(r.id, r.response_time) for r in replies.fastest_responses(d, 3, banded=False).collect()]
+    assert [(r.id, r.response_time) for r in replies.fastest_responses(d, 3).collect()] == top
     assert top == [("<o>", 30), ("<o>", 30), ("<o>", 60)]
 
 
@@ -119,3 +120,21 @@ def test_copies_are_collapsed_before_the_join_shuffle(spark):
     plan = replies.weighted_reply_pairs(d)._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_busy_pair_with_recurring_subject(spark):
+    # Made-up traffic: two people trade 200 messages each way on one recurring subject,
+    # plus one slow reply elsewhere; every reply matches every earlier original.
+    rows = []
+    for i in range(200):
+        rows.append((f"<a{i}>", 7200 * i, "a", "b", 1, "Weekly report"))
+        rows.append((f"<b{i}>", 7200 * i + 3000 + (i % 7) * 11, "b", "a", 1, "Re: Weekly report"))
+    rows.append(("<x>", 0, "c", "d", 1, "Budget"))
+    rows.append(("<y>", 90000, "d", "c", 1, "Re: Budget"))
+    df = spark.createDataFrame(rows, "id string, t long, sender string, recipient string, recipients_count int, subject string")
+    d = df.select("id", F.timestamp_seconds("t").alias("date"), "sender", "recipient", "recipients_count", "subject")
+    # Each reply answers its own and every earlier original; originals never contain "Re: ...".
+    assert replies.reply_pairs(d).count() == 200 * 201 // 2 + 1
+    for k in (5, 450):
+        plain = normalize(replies.fastest_responses(d, k, banded=False).collect())
+        assert normalize(replies.banded_fastest_responses(d, k).collect()) == plain
