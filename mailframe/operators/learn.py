@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from mailframe.functions.headers import HEADER_BLOCK_PATTERN
 from mailframe.functions.text import decode_utf8
 from mailframe.operators.parse import extract_headers, to_messages
-from mailframe.operators.replies import weighted_reply_pairs
+from mailframe.operators.reply_facts import answered_originals
 from mailframe.operators.rows import keep_where
 
 
@@ -122,10 +122,7 @@ def reply_examples(deliveries: DataFrame) -> DataFrame:
     volume = deliveries.where(F.col("sender").isNotNull()).groupBy("sender").agg(
         F.count_distinct("id").alias("sender_messages")
     )
-    answered = (
-        weighted_reply_pairs(deliveries).where(F.col("o_id").isNotNull())
-        .select(F.col("o_id").alias("id")).distinct().withColumn("answered", F.lit(1.0))
-    )
+    answered = answered_originals(deliveries).select("id").distinct().withColumn("answered", F.lit(1.0))
     subject = F.col("subject")
     return (
         messages.join(volume, "sender", "left")

@@ -261,13 +261,14 @@ def banded_fastest_responses(deliveries: DataFrame, k: int = 5, first_band_secon
 
 
 def first_responses(deliveries: DataFrame) -> DataFrame:
-    """Per answered message id: first response time, number of pairs and distinct responders."""
-    pairs = weighted_reply_pairs(deliveries).where(F.col("o_id").isNotNull())
-    return pairs.groupBy(F.col("o_id").alias("id")).agg(
-        F.min("response_time").alias("first_response_time"),
-        F.sum("w").cast("long").alias("pairs"),
-        F.count_distinct("r_sender").alias("responders"),
-    )
+    """Per answered message id: first response time, number of pairs and distinct responders.
+
+    Computed per (correspondent pair, subject) key without listing the pairs;
+    see :mod:`mailframe.operators.reply_facts`.
+    """
+    from mailframe.operators.reply_facts import first_responses as by_key
+
+    return by_key(deliveries)
 
 
 FIRST_RESPONSES_SQL = """
@@ -327,12 +328,9 @@ def _answerable(deliveries: DataFrame) -> DataFrame:
 
 
 def _answered(deliveries: DataFrame) -> DataFrame:
-    return (
-        weighted_reply_pairs(deliveries)
-        .where(F.col("o_id").isNotNull())
-        .select(F.col("o_sender").alias("sender"), F.col("o_id").alias("id"))
-        .distinct()
-    )
+    from mailframe.operators.reply_facts import answered_originals
+
+    return answered_originals(deliveries)
 
 
 def sender_reply_rate(deliveries: DataFrame) -> DataFrame:

@@ -138,3 +138,9 @@ def test_busy_pair_with_recurring_subject(spark):
     for k in (5, 450):
         plain = normalize(replies.fastest_responses(d, k, banded=False).collect())
         assert normalize(replies.banded_fastest_responses(d, k).collect()) == plain
+    pairs = replies.reply_pairs(d)
+    listed = pairs.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.min("response_time"), F.count(F.lit(1)), F.count_distinct("response_sender"))
+    assert normalize(replies.first_responses(d).collect()) == normalize(listed.collect())
+    answered = pairs.where(F.col("id").isNotNull()).select("sender", "id").distinct()
+    assert normalize(replies._answered(d).collect()) == normalize(answered.collect())
