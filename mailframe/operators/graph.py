@@ -98,10 +98,14 @@ def mail_threads(deliveries: DataFrame) -> DataFrame:
     """Conversation threads: ids linked by any chain of reply pairs share a thread.
 
     Returns ``(id, thread_id, thread_size)``; ``thread_id`` is the smallest
-    id of the thread in code-point order.
+    id of the thread in code-point order.  The components are found over a
+    linear set of links with the same connectivity as all reply pairs
+    (:func:`mailframe.operators.reply_facts.thread_links`).
     """
+    from mailframe.operators.reply_facts import thread_links
+
     nodes = deliveries.where(F.col("id").isNotNull()).select("id").distinct()
-    components = connected_components(nodes, reply_edges(deliveries))
+    components = connected_components(nodes, thread_links(deliveries))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("thread_size"))
     return components.join(sizes, "component").select(
         "id", F.col("component").alias("thread_id"), "thread_size"

@@ -125,3 +125,56 @@ def first_responses(deliveries: DataFrame) -> DataFrame:
         F.sum("pairs").cast("long").alias("pairs"),
         F.count_distinct("o_recipient").alias("responders"),
     )
+
+
+def thread_links(deliveries: DataFrame) -> DataFrame:
+    """Links ``(src, dst)`` between message ids with the same connectivity as all reply pairs.
+
+    Within one (pair, subject) key, a reply links every original at least a
+    second older than itself, which is always a prefix of the key's
+    originals in time order.  So the components are unchanged if each reply
+    links only the key's earliest original, and the originals of the longest
+    prefix (those older than the key's latest reply) are chained in time
+    order.  That is a number of links linear in the messages, where listing
+    the pairs is quadratic for a busy pair with a recurring subject.  Only
+    rows with non-NULL ids take part.
+    """
+    originals = _originals(deliveries).where(F.col("o_id").isNotNull()).select(*KEY, "o_id", "o_secs").distinct()
+    keys = originals.select(*KEY).distinct()
+    replies = (
+        deliveries.where(F.col("id").isNotNull())
+        .transform(_responses_with_id)
+        .distinct()
+    )
+    matched = _match(keys, replies).select(*KEY, "r_id", "r_secs")
+    ordered = Window.partitionBy(*KEY).orderBy("o_secs", "o_id")
+    first = (
+        originals.withColumn("_pos", F.row_number().over(ordered))
+        .where(F.col("_pos") == 1)
+        .select(*KEY, F.col("o_id").alias("first_id"), F.col("o_secs").alias("first_secs"))
+    )
+    reply_links = matched.join(first, KEY).where(F.col("r_secs") > F.col("first_secs")).select(
+        F.col("first_id").alias("src"), F.col("r_id").alias("dst")
+    )
+    last_reply = matched.groupBy(*KEY).agg(F.max("r_secs").alias("last_secs"))
+    chain = (
+        originals.join(last_reply, KEY)
+        .where(F.col("o_secs") < F.col("last_secs"))
+        .withColumn("prev_id", F.lag("o_id").over(ordered))
+        .where(F.col("prev_id").isNotNull())
+        .select(F.col("prev_id").alias("src"), F.col("o_id").alias("dst"))
+    )
+    return reply_links.unionByName(chain).where(F.col("src") != F.col("dst")).distinct()
+
+
+def _responses_with_id(deliveries: DataFrame) -> DataFrame:
+    return deliveries.where(
+        F.col("sender").isNotNull() & F.col("recipient").isNotNull() & F.col("subject").isNotNull()
+        & F.col("date").isNotNull()
+    ).select(
+        F.col("id").alias("r_id"),
+        F.col("sender").alias("r_sender"),
+        F.col("recipient").alias("r_recipient"),
+        F.col("subject").alias("r_subject"),
+        F.unix_seconds("date").alias("r_secs"),
+    )

@@ -123,3 +123,23 @@ def test_thread_summary_matches_brute_force(spark, small):
     got = {r.thread_id: (r.messages, r.participants, r.first_date, r.last_date, r.span_seconds, r.first_subject)
            for r in graph.thread_summary(d).collect()}
     assert got == expected
+
+
+def test_thread_links_connect_like_all_pairs(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up traffic: a busy pair on a recurring subject, a reply older than some
+    # originals, copies, and a reply that answers originals under two subjects.
+    rows = []
+    for i in range(40):
+        rows.append((f"<a{i}>", 100 * i, "a", "b", 1, "Weekly" if i % 3 else "Weekly report"))
+        rows.append((f"<b{i}>", 100 * i + 50, "b", "a", 1, "Re: Weekly report"))
+    rows += [("<a0>", 0, "a", "b", 1, "Weekly report"), ("<z>", 10, "b", "a", 1, "Weekly"), (None, 5, "b", "a", 1, "Weekly")]
+    df = spark.createDataFrame(rows, "id string, t long, sender string, recipient string, recipients_count int, subject string")
+    d = df.select("id", F.timestamp_seconds("t").alias("date"), "sender", "recipient", "recipients_count", "subject")
+    from mailframe.operators.reply_facts import thread_links
+
+    nodes = d.where(F.col("id").isNotNull()).select("id").distinct()
+    full = graph.connected_components(nodes, graph.reply_edges(d))
+    linear = graph.connected_components(nodes, thread_links(d))
+    assert sorted(tuple(r) for r in full.collect()) == sorted(tuple(r) for r in linear.collect())
