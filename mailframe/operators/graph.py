@@ -118,36 +118,13 @@ def reply_chain_depth(deliveries: DataFrame) -> DataFrame:
     """For every (id, date) message, the number of edges on the longest reply chain ending at it.
 
     Edges run from original to reply and replies are strictly later, so the
-    graph has no cycles.  Depths are relaxed from a frontier of nodes whose
-    depth grew in the previous round, until no depth grows.
+    graph has no cycles.  Depths are computed per (pair, subject) key with a
+    running maximum over time instead of over listed reply pairs; see
+    :func:`mailframe.operators.reply_facts.chain_depths`.
     """
-    nodes = deliveries.where(F.col("id").isNotNull() & F.col("date").isNotNull()).select("id", "date").distinct()
-    pairs = weighted_reply_pairs(deliveries)
-    edges = _checkpoint(
-        pairs.where(F.col("o_id").isNotNull() & F.col("r_id").isNotNull())
-        .select(
-            F.col("o_id").alias("src_id"), F.col("o_date").alias("src_date"),
-            F.col("r_id").alias("dst_id"), F.col("r_date").alias("dst_date"),
-        )
-        .distinct()
-    )
-    depth = _checkpoint(nodes.withColumn("depth", F.lit(0).cast("long")))
-    frontier = depth
-    while True:
-        reached = (
-            edges.join(frontier, (edges.src_id == frontier.id) & (edges.src_date == frontier.date))
-            .groupBy(F.col("dst_id").alias("id"), F.col("dst_date").alias("date"))
-            .agg((F.max("depth") + 1).alias("candidate"))
-        )
-        improved = _checkpoint(
-            reached.join(depth, ["id", "date"])
-            .where(F.col("candidate") > F.col("depth"))
-            .select("id", "date", F.col("candidate").alias("depth"))
-        )
-        if improved.limit(1).count() == 0:
-            return depth
-        depth = _checkpoint(depth.join(improved, ["id", "date"], "left_anti").unionByName(improved))
-        frontier = improved
+    from mailframe.operators.reply_facts import chain_depths
+
+    return chain_depths(deliveries, _checkpoint)
 
 
 # --- correspondent rank ---------------------------------------------------------

@@ -143,3 +143,30 @@ def test_thread_links_connect_like_all_pairs(spark):
     full = graph.connected_components(nodes, graph.reply_edges(d))
     linear = graph.connected_components(nodes, thread_links(d))
     assert sorted(tuple(r) for r in full.collect()) == sorted(tuple(r) for r in linear.collect())
+
+
+def test_chain_depth_on_busy_pair_matches_pair_edges(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up back-and-forth: alternating messages on one subject, with copies and ties in time.
+    rows = []
+    for i in range(30):
+        who = ("a", "b") if i % 2 == 0 else ("b", "a")
+        rows.append((f"<m{i}>", 60 * (i // 2) * 2 + (i % 2) * 60, who[0], who[1], 1, "Re: Plan" if i else "Plan"))
+    rows += [("<m3>", 120, "b", "a", 1, "Re: Plan"), ("<t>", 0, "b", "a", 1, "Plan")]
+    df = spark.createDataFrame(rows, "id string, t long, sender string, recipient string, recipients_count int, subject string")
+    d = df.select("id", F.timestamp_seconds("t").alias("date"), "sender", "recipient", "recipients_count", "subject")
+    pairs = replies.reply_pairs(d).collect()
+    incoming = {}
+    for p in pairs:
+        incoming.setdefault((p.response_id, p.response_date), set()).add((p.id, p.original_date))
+    memo = {}
+
+    def depth(v):
+        if v not in memo:
+            memo[v] = max((depth(u) + 1 for u in incoming.get(v, ())), default=0)
+        return memo[v]
+
+    nodes = {(r.id, r.date) for r in d.collect() if r.id is not None}
+    got = {(r.id, r.date): r.depth for r in graph.reply_chain_depth(d).collect()}
+    assert got == {v: depth(v) for v in nodes}
