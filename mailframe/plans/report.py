@@ -95,11 +95,13 @@ def _report(source: DataFrame, show: bool) -> DataFrame:
     return direct.unionByName(broadcast).unionByName(response)
 
 
-def report_json(deliveries: DataFrame) -> DataFrame:
-    """Each report row as a compact JSON object: ``route, rank, json``.
+def report_json(deliveries: DataFrame, positional: bool = False) -> DataFrame:
+    """Each report row as compact JSON: ``route, rank, json``.
 
-    Keys follow the answering query's columns in order; NULL is written as
-    ``null`` and non-ASCII text is kept as is.
+    By default each row is an object whose keys follow the answering query's
+    columns in order; with ``positional=True`` it is an array of the values
+    in that order, for consumers that read rows by position.  NULL is written
+    as ``null`` and non-ASCII text is kept as is.
     """
     sections = report_sections(deliveries)
     orders = {
@@ -111,18 +113,21 @@ def report_json(deliveries: DataFrame) -> DataFrame:
     parts = []
     for route, section in ROUTES:
         table = sections[section]
-        row = F.to_json(F.struct(*[F.col(c) for c in table.columns]), {"ignoreNullFields": "false"})
+        if positional:
+            row = F.to_json(F.array(*[F.col(c).cast("variant") for c in table.columns]))
+        else:
+            row = F.to_json(F.struct(*[F.col(c) for c in table.columns]), {"ignoreNullFields": "false"})
         parts.append(_ranked(table, orders[section]).select(F.lit(route).alias("route"), "rank", row.alias("json")))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def export_report_json(deliveries: DataFrame, destination: str) -> DataFrame:
-    """Write each route's JSON objects as JSON lines in ``destination/<route>/``.
+def export_report_json(deliveries: DataFrame, destination: str, positional: bool = False) -> DataFrame:
+    """Write each route's JSON rows as JSON lines in ``destination/<route>/``.
 
     Returns the exported rows read back from what was written.
     """
     spark = deliveries.sparkSession
-    rows = report_json(deliveries)
+    rows = report_json(deliveries, positional)
     rows.write.mode("overwrite").partitionBy("route").parquet(f"{destination}/_rows")
     stored = spark.read.parquet(f"{destination}/_rows")
     for route, _ in ROUTES:
