@@ -85,3 +85,17 @@ def test_sequencefile_round_trip_is_block_compressed(spark, scratch):
     pos = header.index(value) + len(value)
     assert header.index(key) < pos
     assert header[pos] == 1 and header[pos + 1] == 1  # compressed, block-compressed
+
+
+def test_expansion_by_path_streams_the_same_members(spark, scratch):
+    from mailframe.sources.archives import expand_archive_files, list_landed_archives, read_landed_archives
+
+    for i, (suffix, mode) in enumerate(SUFFIX_MODES.items()):
+        with open(f"{scratch}/a{i}{suffix}", "wb") as handle:
+            handle.write(build_archive(mode, members()))
+    listing = list_landed_archives(spark, f"{scratch}/a*")
+    assert "content" not in listing.columns
+    by_path = sorted((r.archive, r.path, bytes(r.content)) for r in expand_archive_files(listing).collect())
+    by_content = sorted((r.archive, r.path, bytes(r.content))
+                        for r in expand_archives(read_landed_archives(spark, f"{scratch}/a*")).collect())
+    assert by_path == by_content and len(by_path) == 5 * sum(1 for _, d in members() if d is not None)
