@@ -9,7 +9,6 @@ line is skipped.  Lines end at LF, CRLF or a lone CR.
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

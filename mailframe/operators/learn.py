@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mailframe.functions.headers import HEADER_BLOCK_PATTERN
 from mailframe.functions.text import decode_utf8
-from mailframe.operators.parse import extract_headers, to_messages
+from mailframe.operators.parse import extract_headers
 from mailframe.operators.reply_facts import answered_originals
 from mailframe.operators.rows import keep_where
 

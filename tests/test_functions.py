@@ -6,7 +6,6 @@ from email.utils import parsedate_tz
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from mailframe.functions import (
     decode_utf8,
@@ -127,4 +126,3 @@ def test_header_fields_agree_with_email_package(spark):
         msg = email.message_from_string(text)
         assert row["Subject"] == msg.get("Subject"), text
         assert row["To"] == msg.get("To"), text
-    assert F is not None
