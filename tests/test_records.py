@@ -148,3 +148,20 @@ def test_detail_pairs_match_brute_force(odd_records, spark):
     fastest = detail.fastest_responses_detail(exploded).collect()
     order = sorted(expected, key=lambda e: (e[6], e[0], e[1]))
     assert [(f.response_time, f.path, f.response_path) for f in fastest] == [(e[6], e[0], e[1]) for e in order[:5]]
+
+
+def test_extracted_fields_match_email_package(odd_records):
+    from mailframe.functions.headers import INGESTED_FIELDS
+
+    records, rows = odd_records
+    expected = []
+    for path, content in rows:
+        msg = _message(content)
+        if msg is not None:
+            expected.append((path, *[msg.get(name) for name in INGESTED_FIELDS.values()]))
+    got = [tuple(r) for r in parse.extract_headers(records).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+    dates = sorted((r.path, r.date_text, None if r.date is None else int(r.date.timestamp()))
+                   for r in audit.normalize_dates(records).collect())
+    # expected rows are (path, Message-ID, Date, ...): column 2 is the Date text.
+    assert dates == sorted((x[0], x[2], _seconds(x[2])) for x in expected if x[2] is not None)
