@@ -126,3 +126,32 @@ def test_header_fields_agree_with_email_package(spark):
         msg = email.message_from_string(text)
         assert row["Subject"] == msg.get("Subject"), text
         assert row["To"] == msg.get("To"), text
+
+
+UTF8_EDGE_CASES = [
+    b"\xed\xa0\x80",  # surrogate half
+    b"\xc0\x80",  # overlong NUL
+    b"\xe0\x80\x80",  # overlong three-byte form
+    b"\xf4\x90\x80\x80",  # above U+10FFFF
+    b"\xf5\x80\x80\x80",  # invalid lead byte
+    b"\xf0\x90\x80\x80",  # first supplementary code point
+    b"\xef\xbf\xbf",  # U+FFFF
+    b"\xed\x9f\xbf",  # last code point before the surrogates
+    b"\xc2",  # truncated sequence
+    b"a\x80b",  # stray continuation byte
+]
+
+
+def test_utf8_validity_edge_cases(spark):
+    from mailframe.functions import is_valid_utf8
+
+    df = spark.createDataFrame([(c,) for c in UTF8_EDGE_CASES], "c binary")
+    rows = df.select(is_valid_utf8("c").alias("valid"), decode_utf8("c").alias("text")).collect()
+    for raw, row in zip(UTF8_EDGE_CASES, rows):
+        try:
+            raw.decode("utf-8")
+            valid = True
+        except UnicodeDecodeError:
+            valid = False
+        assert row.valid == valid, raw
+        assert row.text == raw.decode("utf-8", "ignore"), raw
