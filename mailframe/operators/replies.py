@@ -387,3 +387,20 @@ def response_time_quantiles(deliveries: DataFrame, quantiles: tuple[float, ...]
     return values.select(
         F.element_at(levels, F.col("pos") + 1).alias("q"), F.col("response_time").cast("long")
     )
+
+
+def reply_latency_by_hour(deliveries: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per UTC hour of day of the original: reply pairs and approximate median and p90 response time.
+
+    Columns ``hour`` (0-23), ``pairs``, ``median_seconds``, ``p90_seconds``;
+    hours without pairs are absent.  Quantiles come from one bounded sketch
+    per hour (rank error at most ``1 / accuracy`` of that hour's pairs).
+    """
+    pairs = weighted_reply_pairs(deliveries).select(
+        F.floor(F.pmod(_secs("o_"), F.lit(86400)) / 3600).cast("int").alias("hour"), "response_time", "w"
+    )
+    return expand_weights(pairs).groupBy("hour").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.percentile_approx("response_time", 0.5, accuracy).alias("median_seconds"),
+        F.percentile_approx("response_time", 0.9, accuracy).alias("p90_seconds"),
+    )

@@ -357,3 +357,8 @@ def thread_summary(spark, tables_dir):
     from mailframe.operators import graph
 
     return graph.thread_summary(_deliveries(spark, tables_dir))
+
+
+def reply_latency_by_hour(spark, tables_dir):
+    """Reply pairs and approximate median and p90 response time per UTC hour of the original."""
+    return replies.reply_latency_by_hour(_deliveries(spark, tables_dir))

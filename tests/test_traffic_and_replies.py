@@ -144,3 +144,23 @@ def test_busy_pair_with_recurring_subject(spark):
     assert normalize(replies.first_responses(d).collect()) == normalize(listed.collect())
     answered = pairs.where(F.col("id").isNotNull()).select("sender", "id").distinct()
     assert normalize(replies._answered(d).collect()) == normalize(answered.collect())
+
+
+def test_reply_latency_by_hour_within_rank_bounds(spark, duck):
+    path = f"{tables('sf0.01')}/stored_deliveries.parquet"
+    d = read_deliveries(spark, path)
+    listed = duck("SELECT CAST(floor((epoch(original_date)::BIGINT % 86400) / 3600) AS INTEGER), response_time FROM ("
+                  + replies.REPLY_PAIRS_SQL + ")", {"stored_deliveries": path})
+    by_hour = {}
+    for hour, rt in listed:
+        by_hour.setdefault(hour, []).append(rt)
+    rows = replies.reply_latency_by_hour(d).collect()
+    assert {r.hour for r in rows} == set(by_hour)
+    for r in rows:
+        values = sorted(by_hour[r.hour])
+        n = len(values)
+        assert r.pairs == n
+        for q, v in ((0.5, r.median_seconds), (0.9, r.p90_seconds)):
+            assert v in values
+            assert sum(1 for x in values if x <= v) >= (q - 0.01) * n
+            assert sum(1 for x in values if x < v) <= (q + 0.01) * n
