@@ -15,8 +15,8 @@ two people in opposite directions, and its shuffles are ones adaptive
 execution may split when a pair is very busy.  Collapsing copies first
 divides the comparisons for a message filed in c folders by c squared.
 Substring and time tests are residual conditions evaluated in generated
-code.  Results that list pairs
-expand multiplicities back at the end; aggregates use them as weights.
+code.  Results that list pairs expand multiplicities back at the end;
+aggregates use them as weights.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def answerable_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(F.col("subject").isNotNull() & (F.col("subject") != F.lit("")))
 
 
-def response_latency(pairs: DataFrame) -> DataFrame:
+def response_latency(pairs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Project pairs to the original's id, both subjects, the original's sender and the gap in seconds."""
     return pairs.select(
         F.col("o_id").alias("id"),
@@ -48,6 +48,7 @@ def response_latency(pairs: DataFrame) -> DataFrame:
         F.col("r_subject").alias("response_subject"),
         F.col("o_sender").alias("sender"),
         "response_time",
+        *extra,
     )
 
 
@@ -86,16 +87,6 @@ def pair_sides(deliveries: DataFrame, payload: tuple[str, ...] = PAIR_COLUMNS) -
     )
 
 
-def originals_side(deliveries: DataFrame, payload: tuple[str, ...] = PAIR_COLUMNS) -> DataFrame:
-    """Rows that can be answered, collapsed to distinct rows with a count ``o_n``."""
-    return pair_sides(deliveries, payload)[0]
-
-
-def responses_side(deliveries: DataFrame, payload: tuple[str, ...] = PAIR_COLUMNS) -> DataFrame:
-    """Rows that can be replies, collapsed to distinct rows with a count ``r_n``."""
-    return pair_sides(deliveries, payload)[1]
-
-
 def _match_condition() -> Column:
     return (
         (F.col("o_sender") == F.col("r_recipient"))
@@ -163,14 +154,7 @@ _FASTEST_OUT = ("id", "original_subject", "response_subject", "sender", "respons
 
 
 def _fastest_projection(pairs: DataFrame) -> DataFrame:
-    return pairs.select(
-        F.col("o_id").alias("id"),
-        F.col("o_subject").alias("original_subject"),
-        F.col("r_subject").alias("response_subject"),
-        F.col("o_sender").alias("sender"),
-        "response_time",
-        "w",
-    )
+    return response_latency(pairs, extra=("w",))
 
 
 def _fastest_order() -> list[Column]:
