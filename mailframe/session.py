@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Iterative jobs checkpoint every round; let Spark delete a round's files
+    # once nothing references it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
