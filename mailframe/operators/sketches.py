@@ -1,8 +1,9 @@
 """Approximate counts with bounded error, for corpora where exact distinct counting is too costly.
 
-All estimates use HyperLogLog++ (``approx_count_distinct``): one shuffle of
-fixed-size partial sketches per group instead of a shuffle of every distinct
-(group, id) pair.  ``rsd`` is the target relative standard deviation; for
+Per-group estimates use HyperLogLog++ (``approx_count_distinct``): one
+shuffle of fixed-size partial sketches per group instead of a shuffle of
+every distinct (group, id) pair; the corpus-wide count uses a
+DataSketches HLL sketch.  ``rsd`` is the target relative standard deviation; for
 small groups the sketch is in its sparse/linear-counting range and is close
 to exact.
 """
@@ -17,8 +18,8 @@ def _rc():
 
 #: Relative standard deviation for per-group estimates (about 3 KB per group sketch).
 GROUP_RSD = 0.02
-#: Relative standard deviation for a single corpus-wide estimate.
-TOTAL_RSD = 0.005
+#: Log2 of the bucket count of the single corpus-wide sketch.
+TOTAL_LG_K = 16
 
 
 def approx_direct_counts(deliveries: DataFrame, rsd: float = GROUP_RSD) -> DataFrame:
@@ -66,6 +67,12 @@ def approx_distinct_correspondents(deliveries: DataFrame, rsd: float = GROUP_RSD
     )
 
 
-def approx_distinct_message_ids(deliveries: DataFrame, rsd: float = TOTAL_RSD) -> DataFrame:
-    """Estimated number of distinct non-NULL message ids, as one row."""
-    return deliveries.agg(F.approx_count_distinct("id", rsd).cast("long").alias("messages"))
+def approx_distinct_message_ids(deliveries: DataFrame, lg_config_k: int = TOTAL_LG_K) -> DataFrame:
+    """Estimated number of distinct non-NULL message ids, as one row.
+
+    Uses a DataSketches HLL sketch (``hll_sketch_agg``): its buffer is one
+    compact binary value, so a high-precision corpus-wide sketch stays cheap
+    to merge (2**16 buckets: relative standard error about 0.4%).
+    """
+    sketch = F.hll_sketch_agg("id", lg_config_k)
+    return deliveries.agg(F.hll_sketch_estimate(sketch).cast("long").alias("messages"))
