@@ -40,19 +40,33 @@ def approx_broadcast_counts(deliveries: DataFrame, rsd: float = GROUP_RSD) -> Da
     )
 
 
-def approx_top_direct_recipients(deliveries: DataFrame, k: int = 3, rsd: float = GROUP_RSD) -> DataFrame:
+#: Log2 of the bucket count of the per-group sketches behind the top-k
+#: answers (about 0.8% relative standard error, so the 5% bound on a
+#: returned estimate is about six standard errors away).
+TOP_LG_K = 14
+
+
+def _sketched_count(col: str, lg_config_k: int):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).cast("long")
+
+
+def approx_top_direct_recipients(deliveries: DataFrame, k: int = 3, lg_config_k: int = TOP_LG_K) -> DataFrame:
     """Heaviest direct-mail recipients by estimated count, in one aggregation pass."""
     return (
-        approx_direct_counts(deliveries, rsd)
+        deliveries.where(_rc() == 1)
+        .groupBy("recipient")
+        .agg(_sketched_count("id", lg_config_k).alias("estimate"))
         .orderBy(F.desc("estimate"), F.asc_nulls_first("recipient"))
         .limit(k)
     )
 
 
-def approx_top_broadcast_senders(deliveries: DataFrame, k: int = 3, rsd: float = GROUP_RSD) -> DataFrame:
+def approx_top_broadcast_senders(deliveries: DataFrame, k: int = 3, lg_config_k: int = TOP_LG_K) -> DataFrame:
     """Heaviest broadcast senders by estimated count, in one aggregation pass."""
     return (
-        approx_broadcast_counts(deliveries, rsd)
+        deliveries.where(_rc() > 1)
+        .groupBy("sender")
+        .agg(_sketched_count("id", lg_config_k).alias("estimate"))
         .orderBy(F.desc("estimate"), F.asc_nulls_first("sender"))
         .limit(k)
     )
