@@ -39,3 +39,28 @@ def test_parsing_is_partition_independent(spark):
     records = read_records(spark, f"{tables('odd')}/mail_files.parquet")
     baseline = normalize(parse.parse_deliveries(records).collect())
     assert normalize(parse.parse_deliveries(records.repartition(7)).collect()) == baseline
+
+
+def test_answers_do_not_depend_on_the_session_time_zone(spark):
+    from mailframe.operators import audit, learn
+
+    d = read_deliveries(spark, f"{tables('odd')}/stored_deliveries.parquet")
+    records = read_records(spark, f"{tables('odd')}/mail_files.parquet")
+
+    def answers():
+        return (
+            normalize(traffic.daily_message_volume(d).collect()),
+            normalize(audit.normalize_dates(records).select("path", F.unix_seconds("date")).collect()),
+            normalize(learn.reply_examples(d).select("id", "hour", "weekday").collect()),
+        )
+
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "UTC")
+        utc = answers()
+        spark.conf.set(key, "Asia/Kolkata")
+        shifted = answers()
+    finally:
+        spark.conf.set(key, before)
+    assert shifted == utc
