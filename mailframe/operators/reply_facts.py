@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailframe.operators.scans import running
+
 KEY = ["o_sender", "o_recipient", "o_subject"]
 
 
@@ -99,15 +101,11 @@ def original_reply_facts(deliveries: DataFrame) -> DataFrame:
         )
     )
     # Newest first; at equal seconds originals come before replies, so the
-    # frame up to an original holds exactly the replies at least a second later.
-    later = Window.partitionBy(*KEY).orderBy(F.desc("secs"), F.asc("kind")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    scanned = events.select(
-        "*",
-        F.sum("r_n").over(later).alias("later_replies"),
-        F.min(F.when(F.col("kind") == 1, F.col("secs"))).over(later).alias("next_reply"),
-    )
+    # rows up to an original are exactly the replies at least a second later.
+    scanned = running(events, KEY, "secs", "kind", True, {
+        "later_replies": ("sum", F.col("r_n")),
+        "next_reply": ("min", F.when(F.col("kind") == 1, F.col("secs"))),
+    })
     return scanned.where((F.col("kind") == 0) & (F.col("later_replies") > 0)).select(
         *KEY,
         "o_id",
@@ -211,9 +209,6 @@ def chain_depths(deliveries: DataFrame, checkpoint) -> DataFrame:
         .distinct()
     )
     originals = checkpoint(originals)
-    in_time = Window.partitionBy(*KEY).orderBy("secs", "kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
     depth = checkpoint(nodes.select(F.col("id").alias("node_id"), F.col("date").alias("node_date"),
                                     F.lit(0).cast("long").alias("depth")))
     while True:
@@ -226,9 +221,10 @@ def chain_depths(deliveries: DataFrame, checkpoint) -> DataFrame:
                                         F.lit(0).alias("kind")))
             .withColumn("secs", F.unix_seconds("node_date"))
         )
+        scanned = running(events, KEY, "secs", "kind", False,
+                          {"before": ("max", F.when(F.col("kind") == 1, F.col("depth")))})
         reached = (
-            events.select("*", F.max(F.when(F.col("kind") == 1, F.col("depth"))).over(in_time).alias("before"))
-            .where((F.col("kind") == 0) & F.col("before").isNotNull())
+            scanned.where((F.col("kind") == 0) & F.col("before").isNotNull())
             .groupBy("node_id", "node_date")
             .agg((F.max("before") + 1).alias("candidate"))
         )
