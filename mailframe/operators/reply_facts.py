@@ -145,24 +145,43 @@ def thread_links(deliveries: DataFrame) -> DataFrame:
         .distinct()
     )
     matched = _match(keys, replies).select(*KEY, "r_id", "r_secs")
-    ordered = Window.partitionBy(*KEY).orderBy("o_secs", "o_id")
-    first = (
-        originals.withColumn("_pos", F.row_number().over(ordered))
-        .where(F.col("_pos") == 1)
-        .select(*KEY, F.col("o_id").alias("first_id"), F.col("o_secs").alias("first_secs"))
+    first = originals.groupBy(*KEY).agg(F.min(F.struct("o_secs", "o_id")).alias("_first")).select(
+        *KEY, F.col("_first.o_id").alias("first_id"), F.col("_first.o_secs").alias("first_secs")
     )
     reply_links = matched.join(first, KEY).where(F.col("r_secs") > F.col("first_secs")).select(
         F.col("first_id").alias("src"), F.col("r_id").alias("dst")
     )
     last_reply = matched.groupBy(*KEY).agg(F.max("r_secs").alias("last_secs"))
-    chain = (
-        originals.join(last_reply, KEY)
-        .where(F.col("o_secs") < F.col("last_secs"))
-        .withColumn("prev_id", F.lag("o_id").over(ordered))
+    chained = originals.join(last_reply, KEY).where(F.col("o_secs") < F.col("last_secs"))
+    return reply_links.unionByName(_chain(chained)).where(F.col("src") != F.col("dst")).distinct()
+
+
+def _chain(originals: DataFrame) -> DataFrame:
+    """Links between consecutive originals of a key in (time, id) order, split into hourly buckets.
+
+    Consecutive originals inside a bucket are linked by a window per
+    (key, bucket); the first original of each bucket is linked to the last
+    of the key's previous non-empty bucket by a window over bucket ends.
+    """
+    from mailframe.operators.scans import BUCKET_SECONDS
+
+    staged = originals.withColumn("_bucket", F.floor(F.col("o_secs") / BUCKET_SECONDS))
+    inside = Window.partitionBy(*KEY, "_bucket").orderBy("o_secs", "o_id")
+    within = (
+        staged.withColumn("prev_id", F.lag("o_id").over(inside))
         .where(F.col("prev_id").isNotNull())
         .select(F.col("prev_id").alias("src"), F.col("o_id").alias("dst"))
     )
-    return reply_links.unionByName(chain).where(F.col("src") != F.col("dst")).distinct()
+    ends = staged.groupBy(*KEY, "_bucket").agg(
+        F.min(F.struct("o_secs", "o_id")).alias("_head"), F.max(F.struct("o_secs", "o_id")).alias("_tail")
+    )
+    buckets = Window.partitionBy(*KEY).orderBy("_bucket")
+    across = (
+        ends.withColumn("_prev_tail", F.lag("_tail").over(buckets))
+        .where(F.col("_prev_tail").isNotNull())
+        .select(F.col("_prev_tail.o_id").alias("src"), F.col("_head.o_id").alias("dst"))
+    )
+    return within.unionByName(across)
 
 
 def _responses_with_id(deliveries: DataFrame) -> DataFrame:

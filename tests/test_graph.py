@@ -132,8 +132,8 @@ def test_thread_links_connect_like_all_pairs(spark):
     # originals, copies, and a reply that answers originals under two subjects.
     rows = []
     for i in range(40):
-        rows.append((f"<a{i}>", 100 * i, "a", "b", 1, "Weekly" if i % 3 else "Weekly report"))
-        rows.append((f"<b{i}>", 100 * i + 50, "b", "a", 1, "Re: Weekly report"))
+        rows.append((f"<a{i}>", 1000 * i, "a", "b", 1, "Weekly" if i % 3 else "Weekly report"))
+        rows.append((f"<b{i}>", 1000 * i + 50, "b", "a", 1, "Re: Weekly report"))
     rows += [("<a0>", 0, "a", "b", 1, "Weekly report"), ("<z>", 10, "b", "a", 1, "Weekly"), (None, 5, "b", "a", 1, "Weekly")]
     df = spark.createDataFrame(rows, "id string, t long, sender string, recipient string, recipients_count int, subject string")
     d = df.select("id", F.timestamp_seconds("t").alias("date"), "sender", "recipient", "recipients_count", "subject")
@@ -152,8 +152,8 @@ def test_chain_depth_on_busy_pair_matches_pair_edges(spark):
     rows = []
     for i in range(30):
         who = ("a", "b") if i % 2 == 0 else ("b", "a")
-        rows.append((f"<m{i}>", 60 * (i // 2) * 2 + (i % 2) * 60, who[0], who[1], 1, "Re: Plan" if i else "Plan"))
-    rows += [("<m3>", 120, "b", "a", 1, "Re: Plan"), ("<t>", 0, "b", "a", 1, "Plan")]
+        rows.append((f"<m{i}>", 1200 * (i // 2) * 2 + (i % 2) * 60, who[0], who[1], 1, "Re: Plan" if i else "Plan"))
+    rows += [("<m3>", 2460, "b", "a", 1, "Re: Plan"), ("<t>", 0, "b", "a", 1, "Plan")]
     df = spark.createDataFrame(rows, "id string, t long, sender string, recipient string, recipients_count int, subject string")
     d = df.select("id", F.timestamp_seconds("t").alias("date"), "sender", "recipient", "recipients_count", "subject")
     pairs = replies.reply_pairs(d).collect()
