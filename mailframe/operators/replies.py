@@ -264,28 +264,37 @@ FROM p WHERE id IS NOT NULL GROUP BY id
 
 
 def response_times_by_sender(deliveries: DataFrame) -> DataFrame:
-    """Per original sender: pairs, fastest, median (the ceil(n/2)-th smallest), slowest, mean."""
-    from pyspark.sql import Window
+    """Per original sender: pairs, fastest, median (the ceil(n/2)-th smallest), slowest, mean.
+
+    Pairs are first counted per (sender, response time); the median is the
+    first time whose running count reaches half the sender's pairs, with the
+    running count computed in response-time buckets so a sender with a huge
+    number of distinct times is spread over many tasks.
+    """
+    from mailframe.operators.scans import running
 
     per_time = (
         weighted_reply_pairs(deliveries)
         .groupBy(F.col("o_sender").alias("sender"), "response_time")
         .agg(F.sum("w").cast("long").alias("n"))
     )
-    by_sender = Window.partitionBy("sender")
-    running = by_sender.orderBy("response_time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = per_time.select(
-        "*",
-        F.sum("n").over(running).alias("upto"),
-        F.sum("n").over(by_sender).alias("total"),
-    )
-    return ranked.groupBy("sender").agg(
-        F.first("total").cast("long").alias("pairs"),
+    totals = per_time.groupBy("sender").agg(
+        F.sum("n").alias("pairs"),
         F.min("response_time").alias("min_seconds"),
-        F.min(F.when(F.col("upto") >= F.ceil(F.col("total") / 2), F.col("response_time"))).alias("median_seconds"),
         F.max("response_time").alias("max_seconds"),
         (F.sum(F.col("response_time") * F.col("n")) / F.sum("n")).cast("double").alias("mean_seconds"),
     )
+    scanned = running(per_time.withColumn("_tie", F.lit(0)), ["sender"], "response_time", "_tie", False,
+                      {"upto": ("sum", F.col("n"))})
+    median = (
+        scanned.join(totals.select("sender", "pairs"), "sender")
+        .where(F.col("upto") >= F.ceil(F.col("pairs") / 2))
+        .groupBy("sender")
+        .agg(F.min("response_time").alias("median_seconds"))
+    )
+    return totals.join(median, "sender").select(
+        "sender", F.col("pairs").cast("long"), "min_seconds", "median_seconds", "max_seconds", "mean_seconds"
+    )
 
 
 RESPONSE_TIMES_BY_SENDER_SQL = """
