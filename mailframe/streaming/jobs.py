@@ -50,6 +50,21 @@ def ingest_record_stream(records: DataFrame, table: str, checkpoint: str, availa
     return _start(writer, checkpoint, available_now)
 
 
+def landed_archive_stream(spark, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Archives landing in ``folder`` as a stream of binary-file rows (path, time, length, content).
+
+    Each new file is read once, in landing order; ``files_per_batch`` caps
+    how many archives one micro-batch takes.
+    """
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(listing)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(folder).select(
+        "path", F.col("modificationTime").alias("modification_time"), "length", "content"
+    )
+
+
 def ingest_archive_stream(archives: DataFrame, table: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Expand streamed landed archives, parse their members and append delivery rows to a table."""
     from mailframe.operators.parse import parse_deliveries
@@ -210,6 +225,7 @@ def read_snapshot(spark, table: str) -> DataFrame:
 
 
 __all__ = [
+    "landed_archive_stream",
     "broadcast_counts_stream",
     "daily_volume_stream",
     "direct_counts_stream",

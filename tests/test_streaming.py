@@ -83,3 +83,19 @@ def test_ingest_and_quarantine_streams(spark, scratch):
     kept = tbl.read_deliveries(spark, f"{scratch}/q_d").count()
     bad_paths = {r.path for r in quarantined}
     assert kept == parse.parse_deliveries(records.where(~records.path.isin(list(bad_paths)))).count()
+
+
+def test_archives_landing_in_a_folder(spark, scratch):
+    import os
+
+    from tests.test_archives import SUFFIX_MODES, build_archive, members
+
+    os.makedirs(f"{scratch}/landing")
+    for i, (suffix, mode) in enumerate(SUFFIX_MODES.items()):
+        with open(f"{scratch}/landing/a{i}{suffix}", "wb") as handle:
+            handle.write(build_archive(mode, members()))
+    stream = jobs.landed_archive_stream(spark, f"{scratch}/landing", files_per_batch=2)
+    jobs.ingest_archive_stream(stream, f"{scratch}/d", f"{scratch}/ck", available_now=True).awaitTermination()
+    files = [(n, d) for n, d in members() if d is not None] * len(SUFFIX_MODES)
+    expected = parse.parse_deliveries(spark.createDataFrame(files, "path string, content binary"))
+    assert normalize(tbl.read_deliveries(spark, f"{scratch}/d").collect()) == normalize(expected.collect())
