@@ -134,3 +134,37 @@ def export_report_json(deliveries: DataFrame, destination: str, positional: bool
         (stored.where(F.col("route") == route).orderBy("rank").select("json")
          .coalesce(1).write.mode("overwrite").text(f"{destination}/{route}"))
     return stored.select("route", "rank", "json")
+
+
+MAIL_REPORT_SQL = """
+WITH d AS (
+  SELECT recipient, count(DISTINCT id) AS c FROM stored_deliveries WHERE recipients_count = 1
+  GROUP BY recipient ORDER BY c DESC, recipient LIMIT 3
+), b AS (
+  SELECT sender, count(DISTINCT id) AS c FROM stored_deliveries WHERE recipients_count > 1
+  GROUP BY sender ORDER BY c DESC, sender NULLS FIRST LIMIT 3
+), p AS (
+  SELECT o.id AS id, o.subject AS original_subject, r.subject AS response_subject, o.sender AS sender,
+         CAST(epoch(r.date) AS BIGINT) - CAST(epoch(o.date) AS BIGINT) AS response_time
+  FROM stored_deliveries o JOIN stored_deliveries r
+    ON r.recipient = o.sender AND r.sender = o.recipient AND strpos(r.subject, o.subject) > 0
+   AND CAST(epoch(r.date) AS BIGINT) - CAST(epoch(o.date) AS BIGINT) >= 1
+  WHERE o.subject <> ''
+  ORDER BY response_time, id NULLS FIRST, original_subject NULLS FIRST, response_subject NULLS FIRST,
+           sender NULLS FIRST
+  LIMIT 5
+)
+SELECT 'direct' AS section, CAST(row_number() OVER (ORDER BY c DESC, recipient) AS INTEGER) AS rank,
+       recipient AS name, c AS value, NULL::VARCHAR AS original_subject, NULL::VARCHAR AS response_subject,
+       NULL::VARCHAR AS sender
+FROM d
+UNION ALL
+SELECT 'broadcast', CAST(row_number() OVER (ORDER BY c DESC, sender NULLS FIRST) AS INTEGER), sender, c,
+       NULL, NULL, NULL
+FROM b
+UNION ALL
+SELECT 'response', CAST(row_number() OVER (ORDER BY response_time, id NULLS FIRST, original_subject NULLS FIRST,
+                                                  response_subject NULLS FIRST, sender NULLS FIRST) AS INTEGER),
+       id, response_time, original_subject, response_subject, sender
+FROM p
+"""

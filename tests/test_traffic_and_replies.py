@@ -164,3 +164,12 @@ def test_reply_latency_by_hour_within_rank_bounds(spark, duck):
             assert v in values
             assert sum(1 for x in values if x <= v) >= (q - 0.01) * n
             assert sum(1 for x in values if x < v) <= (q + 0.01) * n
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.001"])
+def test_mail_report_matches_reference_sql(spark, duck, sf):
+    from mailframe.plans import report
+
+    path = f"{tables(sf)}/stored_deliveries.parquet"
+    got = normalize(report.mail_report(read_deliveries(spark, path)).collect())
+    assert got == normalize(duck(report.MAIL_REPORT_SQL, {"stored_deliveries": path}))
