@@ -11,7 +11,9 @@ rows of the run's paths, plus the run's freshly parsed rows, written in one
 Spark job and then moved into place bucket by bucket.  A path lives in one
 bucket and the per-bucket merge is idempotent, so rerunning the same input
 leaves the table unchanged and a run stopped half way is completed by running
-it again.  Older versions are kept for readers that are still scanning them.
+it again.  New versions always get a number past every existing folder, so
+nothing a stopped run left behind is read or removed; older versions are kept
+for readers that are still scanning them.
 """
 
 from __future__ import annotations
@@ -63,6 +65,18 @@ class PathKeyedDeliveries:
                         found[bucket] = (version, version_status.getPath().toString())
         return {b: p for b, (_, p) in found.items()}
 
+    def _next_version(self, bucket: int) -> int:
+        """One past every version folder of a bucket, committed or left over by a stopped run."""
+        folder = self._Path(f"{self.root}/bucket={bucket}")
+        if not self._fs.exists(folder):
+            return 0
+        numbers = [
+            int(status.getPath().getName().split("=", 1)[1])
+            for status in self._fs.listStatus(folder)
+            if status.getPath().getName().startswith("v=")
+        ]
+        return max(numbers, default=-1) + 1
+
     def read(self, buckets: list[int] | None = None) -> DataFrame:
         """The current table (or only the given buckets)."""
         versions = self.current_versions()
@@ -89,13 +103,10 @@ class PathKeyedDeliveries:
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
         merged.write.partitionBy("bucket").parquet(staging)
         for bucket in touched:
-            current = versions.get(bucket)
-            version = 0 if current is None else int(current.rsplit("v=", 1)[1]) + 1
+            version = self._next_version(bucket)
             target = self._Path(f"{self.root}/bucket={bucket}/v={version}")
             source = self._Path(f"{staging}/bucket={bucket}")
             self._fs.mkdirs(target.getParent())
-            if self._fs.exists(target):
-                self._fs.delete(target, True)  # an uncommitted leftover of a stopped run
             if self._fs.exists(source):
                 self._fs.rename(source, target)
             else:
