@@ -21,7 +21,8 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = commands.add_parser("ingest", help="parse mail records into the stored delivery table")
     ingest.add_argument("--source", required=True, help="records, SequenceFiles or archives to read")
-    ingest.add_argument("--format", choices=["parquet", "sequencefile", "archives"], default="sequencefile")
+    ingest.add_argument("--format", choices=["parquet", "sequencefile", "archives", "landed"], default="sequencefile",
+                        help="archives: a table of archive rows; landed: archive files under a folder or glob")
     ingest.add_argument("--destination", required=True, help="folder of the stored delivery table")
     ingest.add_argument("--staging", help="folder for packed SequenceFiles (archives only)")
     ingest.add_argument("--partitions", type=int, default=20, help="output files of the delivery table")
@@ -43,7 +44,9 @@ def main(argv: list[str] | None = None) -> int:
         from mailframe.plans import ingest
         from mailframe.sources.tables import read_archives, read_records
 
-        if args.format == "archives":
+        if args.format == "landed":
+            ingest.ingest_landed_archives(spark, args.source, args.destination, args.partitions, args.strict)
+        elif args.format == "archives":
             if not args.staging:
                 raise SystemExit("--staging is required for archives")
             ingest.ingest_archive_corpus(read_archives(spark, args.source), args.destination, args.staging,

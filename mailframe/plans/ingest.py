@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailframe.operators.parse import explode_deliveries, parse_messages
-from mailframe.sources.archives import expand_archives
+from mailframe.sources.archives import expand_archive_files, expand_archives, list_landed_archives
 from mailframe.sources.sequencefiles import read_sequencefiles, write_sequencefiles
 from mailframe.sources.tables import read_records, write_table
 
@@ -61,3 +61,16 @@ def ingest_archive_corpus(archives: DataFrame, destination: str, staging: str,
     packed = f"{staging.rstrip('/')}/attempt-{uuid.uuid4().hex[:12]}"
     pack_archives(archives, packed)
     return ingest_records(read_sequencefiles(spark, packed), destination, partitions, strict)
+
+
+def ingest_landed_archives(spark: SparkSession, glob: str, destination: str,
+                           partitions: int = DEFAULT_PARTITIONS, strict: bool = False) -> str:
+    """Archive files under ``glob`` straight to the stored delivery table.
+
+    Archives are listed without reading them and each is streamed from
+    storage by path (one member in memory at a time), so archives of any
+    size can be ingested; their members are parsed as records named by
+    member path.
+    """
+    members = expand_archive_files(list_landed_archives(spark, glob)).select("path", "content")
+    return ingest_records(members, destination, partitions, strict)

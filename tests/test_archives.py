@@ -99,3 +99,27 @@ def test_expansion_by_path_streams_the_same_members(spark, scratch):
     by_content = sorted((r.archive, r.path, bytes(r.content))
                         for r in expand_archives(read_landed_archives(spark, f"{scratch}/a*")).collect())
     assert by_path == by_content and len(by_path) == 5 * sum(1 for _, d in members() if d is not None)
+
+
+def test_landed_archive_files_ingest_and_truncation(spark, scratch):
+    from mailframe.plans.ingest import ingest_landed_archives
+    from mailframe.sources.archives import expand_archive_files, list_landed_archives
+    from mailframe.sources.tables import read_deliveries
+    from mailframe.operators.parse import parse_deliveries
+
+    import os
+
+    os.makedirs(f"{scratch}/landing")
+    with open(f"{scratch}/landing/a.tgz", "wb") as handle:
+        handle.write(build_archive("w:gz", members()))
+    ingest_landed_archives(spark, f"{scratch}/landing/*", f"{scratch}/d", partitions=2)
+    files = [(n, d) for n, d in members() if d is not None]
+    expected = parse_deliveries(spark.createDataFrame(files, "path string, content binary"))
+    got = read_deliveries(spark, f"{scratch}/d")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+    os.makedirs(f"{scratch}/cut")
+    with open(f"{scratch}/cut/b.tar", "wb") as handle:
+        handle.write(build_archive("w", [("maildir/x/1.", b"y" * 5000)])[:3000])
+    with pytest.raises(Exception):
+        expand_archive_files(list_landed_archives(spark, f"{scratch}/cut/*")).collect()
