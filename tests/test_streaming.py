@@ -99,3 +99,21 @@ def test_archives_landing_in_a_folder(spark, scratch):
     files = [(n, d) for n, d in members() if d is not None] * len(SUFFIX_MODES)
     expected = parse.parse_deliveries(spark.createDataFrame(files, "path string, content binary"))
     assert normalize(tbl.read_deliveries(spark, f"{scratch}/d").collect()) == normalize(expected.collect())
+
+
+def test_quarantine_stream_matches_batch_validation(spark, scratch):
+    from mailframe.operators.audit import BLOCKING_PROBLEMS, with_problems
+
+    records = tbl.read_records(spark, f"{tables('odd')}/mail_files.parquet")
+    stream = _staged(spark, records, scratch, chunks=4)
+    jobs.quarantine_stream(stream(), f"{scratch}/d", f"{scratch}/q", f"{scratch}/ck", available_now=True).awaitTermination()
+    got = sorted((r.path, tuple(r.problems)) for r in spark.read.parquet(f"{scratch}/q").collect())
+    expected = []
+    for r in with_problems(records).collect():
+        blocking = sorted(p for p in r.problems if p in BLOCKING_PROBLEMS)
+        if blocking:
+            expected.append((r.path, tuple(blocking)))
+    assert got == sorted(expected)
+    quarantined_bytes = {r.path: bytes(r.content) for r in spark.read.parquet(f"{scratch}/q").collect()}
+    originals = {r.path: bytes(r.content) for r in records.collect()}
+    assert all(originals[p] == c for p, c in quarantined_bytes.items())
