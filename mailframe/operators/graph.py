@@ -208,30 +208,46 @@ def communication_communities(deliveries: DataFrame, max_rounds: int = 10) -> Da
     """Communities by weighted label propagation on the undirected who-mails-whom graph.
 
     Every person starts in their own community and repeatedly adopts the
-    community with the largest total message weight among their
-    correspondents (ties to the smallest label), until no label changes or
-    ``max_rounds`` rounds pass.  Returns ``(address, community,
-    community_size)``; ``community`` is a member address.
+    community with the largest vote among their correspondents (ties to the
+    smallest label).  A correspondent's vote is its message weight divided
+    by its total weight, so a hub that mails everyone does not pull everyone
+    into its community.  Updates alternate between two halves of the people
+    (chosen by hash), which prevents two-state oscillation.  Rounds stop when
+    a full cycle moves nobody or after ``max_rounds``.  Returns
+    ``(address, community, community_size)``; ``community`` is a member
+    address.
     """
     nodes, edges = _people_graph(deliveries)
-    undirected = _checkpoint(
+    undirected = (
         edges.select("src", "dst", "w")
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
         .groupBy("src", "dst")
         .agg(F.sum("w").alias("w"))
     )
+    strength = undirected.groupBy("src").agg(F.sum("w").alias("strength"))
+    votes = _checkpoint(
+        undirected.join(strength.withColumnRenamed("src", "dst"), "dst").select(
+            "src", "dst", (F.col("w") / F.col("strength")).alias("vote")
+        )
+    )
     labels = _checkpoint(nodes.select("address", F.col("address").alias("community")))
     best_first = Window.partitionBy("src").orderBy(F.desc("score"), F.asc("community"))
-    for _ in range(max_rounds):
+    half = F.pmod(F.xxhash64("address"), F.lit(2))
+    quiet = 0
+    for round_no in range(max_rounds):
         scores = (
-            undirected.join(labels, undirected.dst == labels.address)
+            votes.join(labels, votes.dst == labels.address)
             .groupBy("src", "community")
-            .agg(F.sum("w").alias("score"))
+            .agg(F.sum("vote").alias("score"))
         )
         best = scores.withColumn("pick", F.row_number().over(best_first)).where(F.col("pick") == 1)
+        proposals = best.select(F.col("src").alias("address"), F.col("community").alias("new"))
+        active = half == F.lit(round_no % 2)
         updated = _checkpoint(
-            labels.join(best.select(F.col("src").alias("address"), F.col("community").alias("new")), "address", "left")
-            .select("address", F.coalesce(F.col("new"), F.col("community")).alias("community"))
+            labels.join(proposals, "address", "left").select(
+                "address",
+                F.when(active & F.col("new").isNotNull(), F.col("new")).otherwise(F.col("community")).alias("community"),
+            )
         )
         moved = (
             updated.join(labels.withColumnRenamed("community", "old"), "address")
@@ -240,7 +256,8 @@ def communication_communities(deliveries: DataFrame, max_rounds: int = 10) -> Da
             .count()
         )
         labels = updated
-        if moved == 0:
+        quiet = quiet + 1 if moved == 0 else 0
+        if quiet >= 2:
             break
     sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("community_size"))
     return labels.join(sizes, "community").select("address", "community", "community_size")
