@@ -8,9 +8,10 @@ sketch are candidates.  Two documents are near duplicates if a longest common
 subsequence of their different shingles, found within a band around the
 diagonal, covers at least the wanted share of both.
 
-Within a group of candidates only a few pivots are compared with the others.
-Groups whose members are all linked by then are finished; the others go on with
-more pivots, until every two members are linked by a chain or were compared.
+Within a group of candidates only the most central one, the pivot, is compared
+with all others.  Members that are like it are linked by it.  Any other two can
+only be alike if they share enough shingles that the pivot lacks, so joining
+those shingles finds the pairs that are left, without comparing all.
 """
 
 from __future__ import annotations
@@ -205,37 +206,36 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
      .dropDuplicates(["content"]).write.parquet(f"{path}/shingles"))
     shingles = spark.read.schema("content long, shingles binary").parquet(f"{path}/shingles")
 
+    def words_of(pairs: DataFrame) -> DataFrame:
+        left = shingles.select(F.col("content").alias("a"), F.col("shingles").alias("left"))
+        right = shingles.select(F.col("content").alias("b"), F.col("shingles").alias("right"))
+        return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "left", "right")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for x, y in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist()):
+                x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
+                new = ~np.isin(y, x)
+                rows.append((alignment_similarity(x, y, similarity) >= similarity, len(y), len(y) - int(new.sum()), y[new].view(np.int32)))
+            yield pa.record_batch(
+                [batch.column("a"), batch.column("b"), *(pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.bool_(), pa.int64(), pa.int64(), pa.list_(pa.int32()))))],
+                ["a", "b", "alike", "size", "inside", "outside"])
+
+    pivot = members.groupBy("key").agg(F.max_by("content", F.struct("met", "content")).alias("a"))
+    pairs = members.join(pivot, "key").where("content != a").select("a", F.col("content").alias("b")).distinct()
+    words_of(pairs).mapInArrow(compare, "a long, b long, alike boolean, size long, inside long, outside array<int>").write.parquet(f"{path}/compared")
+    compared = spark.read.parquet(f"{path}/compared")
+    others = _other_candidates(compared, similarity / (1 + similarity))
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = ([np.frombuffer(x, np.uint32) for x in batch.column(c).to_pylist()] for c in ("left", "right"))
-            alike = pa.array([alignment_similarity(x, y, similarity) >= similarity for x, y in zip(a, b)], pa.bool_())
+            x, y = ([np.frombuffer(v, np.uint32) for v in batch.column(c).to_pylist()] for c in ("left", "right"))
+            alike = pa.array([alignment_similarity(v, w, similarity) >= similarity for v, w in zip(x, y)], pa.bool_())
             yield batch.select(["a", "b"]).filter(alike)
 
-    members = members.select("key", "content", "size", "met")
-    labelled = members.withColumn("label", F.col("content"))
-    links, pivots = None, 1
-    while True:
-        first = _central(labelled, pivots)
-        open_groups = first.where("low != high")
-        pairs = (
-            labelled.join(open_groups.select("key", "p"), "key")
-            .where((F.col("label") != F.col("p.label")) & (F.col("content") != F.col("p.content"))
-                   & (F.least("size", "p.size") >= similarity * F.greatest("size", "p.size") - 1e-9))
-            .select(F.least("content", "p.content").alias("a"), F.greatest("content", "p.content").alias("b")).distinct()
-        )
-        left = shingles.select(F.col("content").alias("a"), F.col("shingles").alias("left"))
-        right = shingles.select(F.col("content").alias("b"), F.col("shingles").alias("right"))
-        found = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(verify, "a long, b long").checkpoint()
-        links = found if links is None else links.union(found)
-        components = _components(links)
-        # Pivots have met all members of their groups.
-        rest = labelled.join(open_groups.select("key", F.col("p.content").alias("content")), ["key", "content"], "left_anti") \
-            .join(open_groups.select("key").distinct(), "key", "left_semi")
-        labelled = rest.drop("label").join(components, "content", "left") \
-            .select("key", "content", "size", "met", F.coalesce("label", "content").alias("label")).checkpoint()
-        if labelled.groupBy("key").agg((F.min("label") != F.max("label")).alias("open")).where("open").isEmpty():
-            break
-        pivots *= 4
+    found = words_of(others).mapInArrow(verify, "a long, b long")
+    components = _components(compared.where("alike").select("a", "b").union(found))
 
     joined = nodes.select("content", "doc_id", "n").join(components, "content", "left")
     known = joined.where("n > 1 OR label IS NOT NULL").select("content", "doc_id", F.coalesce("label", "content").alias("label"))
@@ -244,16 +244,27 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "content")
 
 
-def _central(labelled: DataFrame, pivots: int) -> DataFrame:
-    """The ``pivots`` members of each group that meet most others, one row each, with the group's range of labels."""
-    member = F.struct("content", "size", "label")
-    groups = labelled.groupBy("key").agg(
-        F.min("label").alias("low"), F.max("label").alias("high"), F.max_by(member, F.struct("met", "content")).alias("p"))
-    if pivots == 1:
-        return groups
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("met"), F.desc("content")))
-    return labelled.join(groups.where("low != high").drop("p"), "key").withColumn("place", place).where(F.col("place") <= pivots) \
-        .select("key", "low", "high", member.alias("p"))
+def _other_candidates(compared: DataFrame, share: float) -> DataFrame:
+    """Pairs of members of a group that may be alike, though not both are like the pivot.
+
+    Alike members have at least ``share`` of their joint size in common.  What
+    they have in common is in the pivot, so no more than either has in common
+    with it, or it is outside and joins them here.
+    """
+    open_groups = compared.groupBy("a").agg((~F.min("alike")).alias("open"), F.count(F.lit(1)).alias("n"), F.min("size").alias("least")) \
+        .where("open AND n > 1").select("a", "least")
+    rows = compared.join(open_groups, "a").select(F.col("a").alias("pivot"), F.col("b").alias("node"), "alike", "size", "inside", "outside", "least")
+    narrow = ["pivot", "node", "alike", "size", "inside"]
+    outside = rows.select(*narrow, F.explode("outside").alias("shingle"))
+    x, y = (outside.select("pivot", "shingle", F.struct("node", "alike", "size", "inside").alias(c)) for c in ("x", "y"))
+    either = "x.node < y.node AND NOT (x.alike AND y.alike)"
+    needed = F.lit(share) * (F.col("x.size") + F.col("y.size")) - F.least("x.inside", "y.inside") - 1e-9
+    sharing = x.join(y, ["pivot", "shingle"]).where(either).groupBy("pivot", "x", "y").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= needed)
+    # Those with so much of the pivot that they need nothing else in common with the smallest member.
+    full = rows.where(~F.col("alike") & (F.col("inside") >= share * (F.col("size") + F.col("least")) - 1e-9)).select("pivot", F.struct("node", "alike", "size", "inside").alias("x"))
+    inner = full.join(rows.select("pivot", F.struct("node", "alike", "size", "inside").alias("y")), "pivot").where("x.node != y.node").where(needed <= 0)
+    both = sharing.select("x.node", "y.node").toDF("a", "b").union(inner.select("x.node", "y.node").toDF("a", "b"))
+    return both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
