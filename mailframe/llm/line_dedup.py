@@ -10,7 +10,7 @@ that grow backwards cover a repeated run to both of its ends.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailframe.llm.spread import spread_join
@@ -20,6 +20,12 @@ from mailframe.session import scratch_path
 PASSAGE_WORDS = 50
 
 
+def _words(line: Column) -> Column:
+    """Blanks within a line and one more; 0 for a blank line."""
+    said = F.trim(F.replace(line, F.lit("\t"), F.lit(" ")))
+    return F.when(said == "", 0).otherwise(F.octet_length(said) - F.octet_length(F.replace(said, F.lit(" "), F.lit(""))) + 1).cast("long")
+
+
 def line_windows(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """Every shortest run of lines with enough words, grown forwards or backwards from a line.
 
@@ -29,7 +35,7 @@ def line_windows(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFra
     """
     lines = (
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n", -1)).alias("line", "said"))
-        .select("doc_id", "text_hash", "line", F.xxhash64("said").alias("h"), F.regexp_count("said", F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("words"))
+        .select("doc_id", "text_hash", "line", F.xxhash64("said").alias("h"), _words(F.col("said")).alias("words"))
         .where("words > 0")
     )
     of_text = Window.partitionBy("doc_id", "text_hash")
