@@ -254,15 +254,24 @@ def _other_candidates(compared: DataFrame, share: float) -> DataFrame:
     open_groups = compared.groupBy("a").agg((~F.min("alike")).alias("open"), F.count(F.lit(1)).alias("n"), F.min("size").alias("least")) \
         .where("open AND n > 1").select("a", "least")
     rows = compared.join(open_groups, "a").select(F.col("a").alias("pivot"), F.col("b").alias("node"), "alike", "size", "inside", "outside", "least")
-    narrow = ["pivot", "node", "alike", "size", "inside"]
-    outside = rows.select(*narrow, F.explode("outside").alias("shingle"))
-    x, y = (outside.select("pivot", "shingle", F.struct("node", "alike", "size", "inside").alias(c)) for c in ("x", "y"))
+    member = F.struct("node", "alike", "size", "inside")
+    # Each lists its outside shingles, rarest first.  Two that share at least n of them already
+    # share one when the last n - 1 of each list are left out.
+    least_shared = F.greatest(F.lit(1), F.ceil(F.lit(share) * (F.col("size") + F.col("least")) - F.col("inside") - 1e-9))
+    found_in = F.count(F.lit(1)).over(Window.partitionBy("pivot", "shingle"))
+    place = F.row_number().over(Window.partitionBy("pivot", "node").orderBy("found_in", "shingle"))
+    outside = (
+        rows.select("pivot", member.alias("x"), "node", (F.size("outside") - least_shared + 1).alias("listed"), F.explode("outside").alias("shingle"))
+        .withColumn("found_in", found_in).withColumn("place", place).where("place <= listed AND found_in > 1").select("pivot", "shingle", "x")
+    )
     either = "x.node < y.node AND NOT (x.alike AND y.alike)"
     needed = F.lit(share) * (F.col("x.size") + F.col("y.size")) - F.least("x.inside", "y.inside") - 1e-9
-    sharing = x.join(y, ["pivot", "shingle"]).where(either).groupBy("pivot", "x", "y").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= needed)
+    # No more can be shared than the smaller one has outside.
+    enough = F.least(F.col("x.size") - F.col("x.inside"), F.col("y.size") - F.col("y.inside")) >= needed
+    sharing = outside.join(outside.withColumnRenamed("x", "y"), ["pivot", "shingle"]).where(either).where(enough)
     # Those with so much of the pivot that they need nothing else in common with the smallest member.
-    full = rows.where(~F.col("alike") & (F.col("inside") >= share * (F.col("size") + F.col("least")) - 1e-9)).select("pivot", F.struct("node", "alike", "size", "inside").alias("x"))
-    inner = full.join(rows.select("pivot", F.struct("node", "alike", "size", "inside").alias("y")), "pivot").where("x.node != y.node").where(needed <= 0)
+    full = rows.where(~F.col("alike") & (F.col("inside") >= share * (F.col("size") + F.col("least")) - 1e-9)).select("pivot", member.alias("x"))
+    inner = full.join(rows.select("pivot", member.alias("y")), "pivot").where("x.node != y.node").where(needed <= 0)
     both = sharing.select("x.node", "y.node").toDF("a", "b").union(inner.select("x.node", "y.node").toDF("a", "b"))
     return both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
