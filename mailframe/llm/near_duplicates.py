@@ -17,6 +17,7 @@ those shingles finds the pairs that are left, without comparing all.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -164,13 +165,20 @@ def alignment_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
 
 def _components(links: DataFrame) -> DataFrame:
     """``(content, label)``: the smallest node that each linked node is connected to."""
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("content")).agg(F.min("b").alias("b")).select("content", F.least("content", "b").alias("label")).checkpoint()
-    while True:
+    spark, path = links.sparkSession, scratch_path(links.sparkSession, "components")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        # A written table cuts the lineage, and the size estimates that grow with every join.
+        df.write.parquet(f"{path}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{path}/{name}")
+
+    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
+    labels = stored(both.groupBy(F.col("a").alias("content")).agg(F.min("b").alias("b")).select("content", F.least("content", "b").alias("label")), "0")
+    for step in count(1):
         offers = both.join(labels, both.b == labels.content).groupBy(F.col("a").alias("content")).agg(F.min("label").alias("offer"))
         lower = labels.join(offers, "content").select("content", F.col("label").alias("old"), F.least("label", "offer").alias("label"))
         root = labels.select(F.col("content").alias("label"), F.col("label").alias("further"))
-        moved = lower.join(root, "label").select("content", "old", F.least("label", "further").alias("label")).checkpoint()
+        moved = stored(lower.join(root, "label").select("content", "old", F.least("label", "further").alias("label")), str(step))
         if moved.where("label != old").isEmpty():
             return labels
         labels = moved.select("content", "label")
