@@ -30,16 +30,19 @@ def _parser() -> argparse.ArgumentParser:
 
     report = commands.add_parser("report", help="answer the three questions over a stored delivery table")
     report.add_argument("--source", required=True, help="folder of the stored delivery table")
+    report.add_argument("--format", choices=("parquet", "pickled"), default="parquet", help="how the table is stored")
     report.add_argument("--json", help="publish JSON lines per route into this folder instead of printing")
     report.add_argument("--positional", action="store_true", help="write JSON rows as arrays of values")
 
+    parser.add_argument("--checkpoint-dir", help="folder shared by all executors, when spark.checkpoint.dir is not set")
     parser.add_argument("--master", help="Spark master, when not given by spark-submit")
     return parser
 
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = build_session(args.master, app_name=f"mailframe-{args.command}")
+    shared = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
+    spark = build_session(args.master, app_name=f"mailframe-{args.command}", **shared)
     if args.command == "ingest":
         from mailframe.plans import ingest
         from mailframe.sources.tables import read_archives, read_records
@@ -56,9 +59,10 @@ def main(argv: list[str] | None = None) -> int:
             ingest.ingest_records(records, args.destination, args.partitions, args.strict)
         return 0
     from mailframe.plans import report
+    from mailframe.sources.pickles import read_pickled_rows
     from mailframe.sources.tables import read_deliveries
 
-    deliveries = read_deliveries(spark, args.source)
+    deliveries = (read_pickled_rows if args.format == "pickled" else read_deliveries)(spark, args.source)
     if args.json:
         report.export_report_json(deliveries, args.json, args.positional)
     else:

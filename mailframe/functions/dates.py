@@ -26,7 +26,7 @@ MAIL_DATE_PATTERN = (
     "([A-Za-z]+)\\s+(\\d{1,2})\\s+" + _TIME + "\\s+(\\d{1,4})"
     ")"
     # zone: group 13
-    "(?:\\s*([+-]\\d{1,4}|[A-Za-z]+))?"
+    "(?:\\s*([+-][^\\s(|]*|[A-Za-z]+))?"
 )
 
 # Month names, abbreviated then in full, January first.
@@ -57,7 +57,7 @@ def mail_date_parts(text: Column | str) -> Column:
     """The pattern groups of a mail date as an array of 13 strings ('' when unused), or NULL."""
     text = F.col(text) if isinstance(text, str) else text
     rewritten = F.regexp_replace(text, "(?s)" + MAIL_DATE_PATTERN + ".*", _PARTS_REPLACEMENT)
-    return F.when(rewritten.startswith("\u0001"), F.split(F.substring(rewritten, 2, 1 << 20), "\\|"))
+    return F.when(rewritten.startswith("\u0001"), F.split(F.substr(rewritten, F.lit(2)), "\\|"))
 
 
 def seconds_from_parts(parts: Column) -> Column:
@@ -83,7 +83,7 @@ def seconds_from_parts(parts: Column) -> Column:
     )
 
     zone_map = F.create_map(*[x for k, v in ZONE_HOURS.items() for x in (F.lit(k), F.lit(v * 3600))])
-    numeric = F.regexp_extract(zone, "\\A[+-](\\d+)\\z", 1).try_cast("long")
+    numeric = F.regexp_extract(zone, "\\A[+-](\\d{1,4})\\z", 1).try_cast("long")
     sign = F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
     offset = F.coalesce(
         F.when(numeric.isNotNull(), sign * (F.floor(numeric / 100) * 3600 + (numeric % 100) * 60)),

@@ -91,4 +91,4 @@ def header_value(fields: Column | str, names: Column | str, name: str) -> Column
     names = F.col(names) if isinstance(names, str) else names
     position = F.array_position(names, F.lit(name.lower()))
     field = F.when(position > 0, F.element_at(fields, position.cast("int")))
-    return F.ltrim(F.substring(field, len(name) + 2, 1 << 30), F.lit(" \t"))
+    return F.ltrim(F.substr(field, F.lit(len(name) + 2)), F.lit(" \t"))

@@ -54,12 +54,6 @@ def with_problems(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return audited.withColumn("problems", F.array_sort(F.array_compact(F.array(*checks))))
 
 
-def blocking_problems(problems_col: str = "problems"):
-    """The problems of a record that stop ingestion from reading it fully."""
-    blocking = F.array(*[F.lit(p) for p in BLOCKING_PROBLEMS])
-    return F.array_sort(F.array_intersect(F.col(problems_col), blocking))
-
-
 def validate_mail_files(records: DataFrame) -> DataFrame:
     """One row per (record, problem)."""
     return with_problems(records).select("path", F.explode("problems").alias("problem"))

@@ -9,12 +9,14 @@ them collects node sets on the driver.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailframe.operators.replies import weighted_reply_pairs
 from mailframe.operators.traffic import correspondent_pairs
-from mailframe.session import ensure_checkpoint_dir
+from mailframe.session import ensure_checkpoint_dir, scratch_path
 
 
 #: Largest per-node table, in bytes, that a round may broadcast instead of shuffling.
@@ -26,6 +28,17 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Write a table to the shared folder and read it back.
+
+    Unlike a checkpoint this also forgets size estimates, which multiply with
+    every join of a long loop.
+    """
+    path = scratch_path(df.sparkSession, "graph")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _broadcast_if_small(nodes: DataFrame, key: str, value_bytes: int,
                         limit: int = BROADCAST_LIMIT_BYTES):
     """A function that hints a per-node table for broadcast when its size is proven small.
@@ -204,7 +217,7 @@ def correspondent_rank(deliveries: DataFrame, damping: float = 0.85, tolerance:
 
 # --- communities ------------------------------------------------------------------
 
-def communication_communities(deliveries: DataFrame, max_rounds: int = 10) -> DataFrame:
+def communication_communities(deliveries: DataFrame, inertia: float = 0.05) -> DataFrame:
     """Communities by weighted label propagation on the undirected who-mails-whom graph.
 
     Every person starts in their own community and repeatedly adopts the
@@ -212,8 +225,10 @@ def communication_communities(deliveries: DataFrame, max_rounds: int = 10) -> Da
     smallest label).  A correspondent's vote is its message weight divided
     by its total weight, so a hub that mails everyone does not pull everyone
     into its community.  Updates alternate between two halves of the people
-    (chosen by hash), which prevents two-state oscillation.  Rounds stop when
-    a full cycle moves nobody or after ``max_rounds``.  Returns
+    (chosen by hash), which prevents two-state oscillation.  A new community
+    must beat the present one by a share of all votes that grows by ``inertia``
+    each round, so after at most ``1 / inertia`` rounds nobody moves; rounds go
+    on until then.  Returns
     ``(address, community, community_size)``; ``community`` is a member
     address.
     """
@@ -225,25 +240,33 @@ def communication_communities(deliveries: DataFrame, max_rounds: int = 10) -> Da
         .agg(F.sum("w").alias("w"))
     )
     strength = undirected.groupBy("src").agg(F.sum("w").alias("strength"))
-    votes = _checkpoint(
+    votes = _stored(
         undirected.join(strength.withColumnRenamed("src", "dst"), "dst").select(
             "src", "dst", (F.col("w") / F.col("strength")).alias("vote")
         )
     )
-    labels = _checkpoint(nodes.select("address", F.col("address").alias("community")))
+    labels = _stored(nodes.select("address", F.col("address").alias("community")))
     best_first = Window.partitionBy("src").orderBy(F.desc("score"), F.asc("community"))
+    of_person = Window.partitionBy("src")
     half = F.pmod(F.xxhash64("address"), F.lit(2))
     quiet = 0
-    for round_no in range(max_rounds):
+    for round_no in count():
         scores = (
             votes.join(labels, votes.dst == labels.address)
             .groupBy("src", "community")
             .agg(F.sum("vote").alias("score"))
         )
-        best = scores.withColumn("pick", F.row_number().over(best_first)).where(F.col("pick") == 1)
-        proposals = best.select(F.col("src").alias("address"), F.col("community").alias("new"))
+        own = labels.select(F.col("address").alias("src"), F.col("community").alias("present"))
+        weighed = (
+            scores.join(own, "src")
+            .withColumn("pick", F.row_number().over(best_first))
+            .withColumn("all", F.sum("score").over(of_person))
+            .withColumn("own", F.coalesce(F.sum(F.when(F.col("community") == F.col("present"), F.col("score"))).over(of_person), F.lit(0.0)))
+        )
+        better = F.col("score") > F.col("own") + F.lit(inertia * round_no) * F.col("all") + 1e-12
+        proposals = weighed.where((F.col("pick") == 1) & better).select(F.col("src").alias("address"), F.col("community").alias("new"))
         active = half == F.lit(round_no % 2)
-        updated = _checkpoint(
+        updated = _stored(
             labels.join(proposals, "address", "left").select(
                 "address",
                 F.when(active & F.col("new").isNotNull(), F.col("new")).otherwise(F.col("community")).alias("community"),

@@ -22,14 +22,14 @@ def _held_out(key) -> F.Column:
     return F.pmod(F.xxhash64(key), F.lit(5)) == 0
 
 
-def folder_examples(records: DataFrame, body_chars: int = 0) -> DataFrame:
-    """Filed mail records as labelled examples: ``path, id, folder, text, held_out``.
+def folder_examples(records: DataFrame) -> DataFrame:
+    """Filed mail records as labelled examples: ``path, id, folder, text, body, held_out``.
 
     The label is the FOLDER part of ``maildir/OWNER/FOLDER/NAME``.  The text
     combines flags (the owner's surname in the sender or recipient list, a
-    copy list, several recipients, a reply or forward prefix), the sender
-    domain, the subject and optionally the first ``body_chars`` characters
-    of the body; headers that name the folder itself are never used.
+    copy list, several recipients, a reply or forward prefix), the mailbox with
+    whether it sent the message, the sender domain and the subject; the body is
+    whole.  Headers that name the folder itself are never used.
     """
     parts = F.split(F.col("path"), "/")
     filed = records.where((F.size(parts) >= 4) & (F.get(parts, 0) == F.lit("maildir")))
@@ -61,38 +61,44 @@ def folder_examples(records: DataFrame, body_chars: int = 0) -> DataFrame:
         flag(recipients > 1, "several_recipients"),
         flag(subject.rlike("^\\s*(re|fw|fwd)\\s*:"), "reply_or_forward"),
         F.concat(F.lit("__domain_"), F.substring_index(sender, "@", -1)),
+        F.concat_ws("_", F.lit("__mailbox"), "owner", F.when(mentions_owner("from_text"), "sent").otherwise("received")),
         subject,
-        F.substring(F.col("body"), 1, body_chars),
     )
     return headers.select(
         "path",
         F.col("message_id").alias("id"),
         "folder",
         F.lower(text).alias("text"),
+        F.lower(F.coalesce("body", F.lit(""))).alias("body"),
         _held_out(F.coalesce(F.col("message_id"), F.col("path"))).alias("held_out"),
     )
 
 
-def folder_classifier(records: DataFrame, num_features: int = 1 << 16, smoothing: float = 0.1,
-                      body_chars: int = 0):
+def folder_classifier(records: DataFrame, num_features: int = 1 << 16, smoothing: float = 0.1):
     """Fit a folder classifier on filed mail; return ``(model, held-out predictions)``.
 
-    Pipeline: tokens, hashed term counts, then multinomial naive Bayes, which
+    Pipeline: tokens, hashed term counts, then multinomial naive Bayes.  The
+    words of a body, however long, weigh as much together as one header term.
+    Naive Bayes
     fits in one aggregation pass whatever the number of folders.
     Predictions have ``path, folder, predicted_folder, held_out``.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
+    from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, RegexTokenizer, StringIndexer, VectorAssembler
 
-    examples = folder_examples(records, body_chars)
+    examples = folder_examples(records)
     train = keep_where(examples, ~F.col("held_out"))
     test = keep_where(examples, F.col("held_out"))
     labels = StringIndexer(inputCol="folder", outputCol="label", handleInvalid="keep").fit(train)
     pipeline = Pipeline(stages=[
         labels,
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern="[^a-z0-9_@.]+"),
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
+        HashingTF(inputCol="tokens", outputCol="header_terms", numFeatures=num_features),
+        RegexTokenizer(inputCol="body", outputCol="words", pattern="[^a-z0-9_@.]+"),
+        HashingTF(inputCol="words", outputCol="body_terms", numFeatures=num_features),
+        Normalizer(inputCol="body_terms", outputCol="body_shares", p=1.0),
+        VectorAssembler(inputCols=["header_terms", "body_shares"], outputCol="features"),
         NaiveBayes(modelType="multinomial", smoothing=smoothing),
         IndexToString(inputCol="prediction", outputCol="predicted_folder", labels=labels.labels + ["__unseen__"]),
     ])
@@ -114,11 +120,8 @@ def reply_examples(deliveries: DataFrame) -> DataFrame:
         & (F.col("subject") != "") & (F.col("recipients_count") >= 1) & F.col("date").isNotNull()
     )
     messages = answerable.groupBy("id").agg(
-        F.first("sender").alias("sender"),
-        F.max("recipients_count").alias("recipients_count"),
-        F.first("subject").alias("subject"),
-        F.min("date").alias("date"),
-    )
+        F.min(F.struct("date", "sender", "subject")).alias("m"), F.max("recipients_count").alias("recipients_count")
+    ).select("id", "m.*", "recipients_count")
     volume = deliveries.where(F.col("sender").isNotNull()).groupBy("sender").agg(
         F.count_distinct("id").alias("sender_messages")
     )

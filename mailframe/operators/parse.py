@@ -25,11 +25,6 @@ STANDARD_RECIPIENT_FIELDS = ("to_text", "cc_text", "bcc_text")
 _HEADER_COLUMNS = list(INGESTED_FIELDS)
 
 
-def decode_text(records: DataFrame) -> DataFrame:
-    """``(path, content)`` to ``(path, text)``: UTF-8 with invalid bytes deleted."""
-    return records.select("path", decode_utf8("content").alias("text"))
-
-
 def _with_fields(records: DataFrame, keep: list[str | Column]) -> DataFrame:
     """Decode, cut the header block and split it into logical fields, once per record."""
     decoded = records.select(*keep, decode_utf8("content").alias("_text"))

@@ -21,7 +21,7 @@ aggregates use them as weights.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailframe.operators.rows import keep_where
@@ -118,9 +118,16 @@ def weighted_reply_pairs(deliveries: DataFrame, payload: tuple[str, ...] = PAIR_
     return join_pairs(*pair_sides(deliveries, payload))
 
 
+#: Copies of a row that are listed in one array.
+COPIES_AT_ONCE = 1 << 20
+
+
 def expand_weights(pairs: DataFrame) -> DataFrame:
-    """Repeat each weighted pair ``w`` times."""
-    return pairs.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("w")))).drop("_copy")
+    """Repeat each weighted pair ``w`` times, in blocks so that any ``w`` fits."""
+    block = F.lit(COPIES_AT_ONCE).cast("long")
+    blocks = pairs.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(w - 1) div {COPIES_AT_ONCE}"))))
+    copies = F.sequence(F.lit(1).cast("long"), F.least(block, F.col("w") - F.col("_block") * block))
+    return blocks.withColumn("_copy", F.explode(copies)).drop("_block", "_copy")
 
 
 def reply_pairs(deliveries: DataFrame) -> DataFrame:
@@ -171,9 +178,9 @@ def top_k_weighted(rows: DataFrame, order: list[Column], k: int, columns: tuple[
     """The first ``k`` rows in ``order`` of a weighted relation, counting each row ``w`` times.
 
     The first ``k`` distinct rows always cover the first ``k`` expanded rows,
-    so only ``k`` rows are ever expanded.
+    so only ``k`` rows are ever expanded, each to at most ``k`` copies.
     """
-    head = rows.orderBy(*order).limit(k)
+    head = rows.orderBy(*order).limit(k).withColumn("w", F.least("w", F.lit(k).cast("long")))
     return expand_weights(head).orderBy(*order).limit(k).select(*columns)
 
 
@@ -365,35 +372,42 @@ WHERE id IS NOT NULL AND sender IS NOT NULL AND subject IS NOT NULL AND subject
 """
 
 
-def response_time_quantiles(deliveries: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99),
-                            accuracy: int = 10000) -> DataFrame:
-    """Approximate quantiles of response time over all reply pairs (one row per quantile).
+def weighted_quantiles(rows: DataFrame, levels: dict[str, float], by: tuple[str, ...] = ()) -> DataFrame:
+    """Exact quantiles of ``response_time`` where each row counts ``w`` times, and ``pairs``, the sum of ``w``.
 
-    The quantile sketch is a single bounded-size aggregate; the rank error is
-    at most ``1 / accuracy`` of the number of pairs.
+    A quantile is the smallest value that at least its share of rows do not
+    exceed.  Counts run along hours first and then within each hour, so no
+    task needs all values.
     """
-    pairs = expand_weights(weighted_reply_pairs(deliveries).select("response_time", "w"))
-    levels = F.array(*[F.lit(float(q)) for q in quantiles])
-    values = pairs.agg(
-        F.percentile_approx("response_time", [float(q) for q in quantiles], accuracy).alias("v")
-    ).select(F.posexplode("v").alias("pos", "response_time"))
-    return values.select(
-        F.element_at(levels, F.col("pos") + 1).alias("q"), F.col("response_time").cast("long")
-    )
-
-
-def reply_latency_by_hour(deliveries: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per UTC hour of day of the original: reply pairs and approximate median and p90 response time.
+    counts = rows.groupBy(*by, "response_time").agg(F.sum("w").alias("w")).withColumn("_hour", F.floor(F.col("response_time") / 3600))
+    group = [F.col(c) for c in by] or [F.lit(0)]
+    hours = counts.groupBy(*by, "_hour").agg(F.sum("w").alias("_w"))
+    along = Window.partitionBy(*group).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(*by, "_hour", F.coalesce(F.sum("_w").over(along), F.lit(0)).alias("_before"), F.sum("_w").over(Window.partitionBy(*group)).alias("_n"))
+    within = Window.partitionBy(*by, "_hour").orderBy("response_time")
+    reached = F.sum("w").over(within) + F.col("_before")
+    running = counts.join(hours, [*by, "_hour"]).withColumn("_reached", reached)
+    return running.groupBy(*by).agg(
+        F.sum("w").alias("pairs"),
+        *(F.min(F.when(F.col("_reached") >= F.lit(q) * F.col("_n"), F.col("response_time"))).alias(name) for name, q in levels.items()))
+
+
+def response_time_quantiles(deliveries: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
+    """Quantiles of response time over all reply pairs (one row per quantile, none without pairs)."""
+    pairs = weighted_reply_pairs(deliveries).select("response_time", "w")
+    names = {f"q{i}": q for i, q in enumerate(quantiles)}
+    found = weighted_quantiles(pairs, names)
+    rows = F.explode(F.array(*[F.struct(F.lit(float(q)).alias("q"), F.col(name).cast("long").alias("response_time")) for name, q in names.items()]))
+    return found.select(rows.alias("r")).select("r.*").where(F.col("response_time").isNotNull())
+
+
+def reply_latency_by_hour(deliveries: DataFrame) -> DataFrame:
+    """Per UTC hour of day of the original: reply pairs and median and p90 response time.
 
     Columns ``hour`` (0-23), ``pairs``, ``median_seconds``, ``p90_seconds``;
-    hours without pairs are absent.  Quantiles come from one bounded sketch
-    per hour (rank error at most ``1 / accuracy`` of that hour's pairs).
+    hours without pairs are absent.
     """
     pairs = weighted_reply_pairs(deliveries).select(
         F.floor(F.pmod(_secs("o_"), F.lit(86400)) / 3600).cast("int").alias("hour"), "response_time", "w"
     )
-    return expand_weights(pairs).groupBy("hour").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.percentile_approx("response_time", 0.5, accuracy).alias("median_seconds"),
-        F.percentile_approx("response_time", 0.9, accuracy).alias("p90_seconds"),
-    )
+    return weighted_quantiles(pairs, {"median_seconds": 0.5, "p90_seconds": 0.9}, ("hour",))

@@ -18,6 +18,7 @@ from mailframe.plans import ingest, report
 from mailframe.session import scratch_path
 from mailframe.sources import archives as archive_source
 from mailframe.sources import tables
+from mailframe.sources.pickles import write_pickled_rows
 from mailframe.sources.sequencefiles import corpus_manifest as manifest_of, read_sequencefiles
 
 
@@ -362,3 +363,9 @@ def thread_summary(spark, tables_dir):
 def reply_latency_by_hour(spark, tables_dir):
     """Reply pairs and approximate median and p90 response time per UTC hour of the original."""
     return replies.reply_latency_by_hour(_deliveries(spark, tables_dir))
+
+
+def emails_sql_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report by SQL over the view ``emails``, from rows stored as pickled dictionaries."""
+    location = write_pickled_rows(_deliveries(spark, tables_dir), scratch_path(spark, "pickled-rows"), 1000)
+    return report.pickled_rows_report(spark, location)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailframe.operators.replies import fastest_responses
 from mailframe.operators.traffic import top_broadcast_senders, top_direct_recipients
 from mailframe.session import ensure_checkpoint_dir
+from mailframe.sources.pickles import read_pickled_rows
+from mailframe.sources.views import register_emails_view
 
 ROUTES = (
     ("direct-emails", "direct"),
@@ -129,7 +131,7 @@ def export_report_json(deliveries: DataFrame, destination: str, positional: bool
     spark = deliveries.sparkSession
     rows = report_json(deliveries, positional)
     rows.write.mode("overwrite").partitionBy("route").parquet(f"{destination}/_rows")
-    stored = spark.read.parquet(f"{destination}/_rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{destination}/_rows")
     for route, _ in ROUTES:
         (stored.where(F.col("route") == route).orderBy("rank").select("json")
          .coalesce(1).write.mode("overwrite").text(f"{destination}/{route}"))
@@ -168,3 +170,47 @@ SELECT 'response', CAST(row_number() OVER (ORDER BY response_time, id NULLS FIRS
        id, response_time, original_subject, response_subject, sender
 FROM p
 """
+
+
+#: The three questions as Spark SQL over the view ``emails``.
+EMAILS_QUESTIONS = {
+    "direct": """
+SELECT recipient AS name, count(DISTINCT id) AS value FROM emails WHERE recipients_count = 1
+GROUP BY recipient ORDER BY value DESC, name LIMIT 3
+""",
+    "broadcast": """
+SELECT sender AS name, count(DISTINCT id) AS value FROM emails WHERE recipients_count > 1
+GROUP BY sender ORDER BY value DESC, name NULLS FIRST LIMIT 3
+""",
+    "response": """
+SELECT o.id AS name, unix_seconds(r.date) - unix_seconds(o.date) AS value,
+       o.subject AS original_subject, r.subject AS response_subject, o.sender AS sender
+FROM emails o JOIN emails r
+  ON r.recipient = o.sender AND r.sender = o.recipient AND contains(r.subject, o.subject)
+ AND unix_seconds(r.date) - unix_seconds(o.date) >= 1
+WHERE o.subject <> ''
+ORDER BY value, name NULLS FIRST, original_subject NULLS FIRST, response_subject NULLS FIRST, sender NULLS FIRST LIMIT 5
+""",
+}
+
+
+def pickled_rows_report(spark: SparkSession, location: str) -> DataFrame:
+    """Answer the three questions with SQL over delivery rows kept as pickled dictionaries.
+
+    The rows stay available to other statements as the view ``emails``.
+    Returns ``(section, rank, name, value, original_subject, response_subject,
+    sender)``; the last three are NULL but for responses.
+    """
+    register_emails_view(read_pickled_rows(spark, location))
+    orders = {"direct": "value DESC, name", "broadcast": "value DESC, name NULLS FIRST",
+              "response": "value, name NULLS FIRST, original_subject NULLS FIRST, response_subject NULLS FIRST, sender NULLS FIRST"}
+    parts = []
+    for section, question in EMAILS_QUESTIONS.items():
+        answer = spark.sql(question)
+        for column in ("original_subject", "response_subject", "sender"):
+            if column not in answer.columns:
+                answer = answer.withColumn(column, F.lit(None).cast("string"))
+        parts.append(answer.selectExpr(
+            f"'{section}' AS section", f"CAST(row_number() OVER (ORDER BY {orders[section]}) AS int) AS rank",
+            "name", "value", "original_subject", "response_subject", "sender"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -30,6 +30,7 @@ from mailframe.schema import DELIVERIES
 #: Stored columns: the record path, then the delivery columns.
 PATH_DELIVERIES = T.StructType([T.StructField("path", T.StringType(), True), *DELIVERIES.fields])
 MARKER = "_COMMITTED"
+BUCKETS = "_buckets="
 
 
 class PathKeyedDeliveries:
@@ -43,6 +44,18 @@ class PathKeyedDeliveries:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+        self._check_buckets()
+
+    def _check_buckets(self) -> None:
+        """The number of buckets belongs to the table: keep it there and refuse another one."""
+        root = self._Path(self.root)
+        names = [s.getPath().getName() for s in self._fs.listStatus(root)] if self._fs.exists(root) else []
+        stored = [int(n.removeprefix(BUCKETS)) for n in names if n.startswith(BUCKETS)]
+        if stored and stored != [self.buckets]:
+            raise ValueError(f"{self.root} has {stored[0]} buckets, not {self.buckets}")
+        if not stored:
+            self._fs.create(self._Path(self.root, f"{BUCKETS}{self.buckets}")).close()
+
     def _bucket(self, path_col: str = "path"):
         return F.pmod(F.xxhash64(F.col(path_col)), F.lit(self.buckets)).cast("int")
 
@@ -101,7 +114,7 @@ class PathKeyedDeliveries:
         kept = previous.join(run.select("path").distinct(), "path", "left_anti")
         merged = kept.unionByName(fresh.select(*PATH_DELIVERIES.fieldNames())).withColumn("bucket", self._bucket())
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        merged.write.partitionBy("bucket").parquet(staging)
+        merged.repartition("bucket").write.partitionBy("bucket").parquet(staging)
         for bucket in touched:
             version = self._next_version(bucket)
             target = self._Path(f"{self.root}/bucket={bucket}/v={version}")

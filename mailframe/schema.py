@@ -44,16 +44,3 @@ ARCHIVES = T.StructType(
         T.StructField("content", T.BinaryType(), True),
     ]
 )
-
-#: Rows of the three-question report, one table for all sections.
-REPORT = T.StructType(
-    [
-        T.StructField("section", T.StringType(), True),
-        T.StructField("rank", T.IntegerType(), True),
-        T.StructField("name", T.StringType(), True),
-        T.StructField("value", T.LongType(), True),
-        T.StructField("original_subject", T.StringType(), True),
-        T.StructField("response_subject", T.StringType(), True),
-        T.StructField("sender", T.StringType(), True),
-    ]
-)

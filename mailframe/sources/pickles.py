@@ -22,6 +22,11 @@ def read_pickled_rows(spark: SparkSession, location: str, schema=DELIVERIES) ->
 
 
 def write_pickled_rows(df: DataFrame, location: str, batch_size: int = 10) -> str:
-    """Write each row as a pickled dictionary keyed by column name."""
-    df.rdd.map(lambda row: row.asDict()).saveAsPickleFile(location, batch_size)
+    """Write each row as a pickled dictionary keyed by column name; instants are kept in UTC."""
+    def entry(row):
+        from datetime import datetime, timezone
+
+        return {k: v.astimezone(timezone.utc) if isinstance(v, datetime) else v for k, v in row.asDict().items()}
+
+    df.rdd.map(entry).saveAsPickleFile(location, batch_size)
     return location

@@ -101,12 +101,3 @@ def keyed_snapshot_sink(table: str, keys: list[str], derived: dict | None = None
             w.publish(fn(current), batch_id)
 
     return sink
-
-
-def latest_or_empty(spark: SparkSession, table: str, schema) -> DataFrame:
-    found = read_latest(spark, table)
-    return found if found is not None else spark.createDataFrame([], schema)
-
-
-def ensure_columns(df: DataFrame, names: list[str]) -> DataFrame:
-    return df.select(*[F.col(n) for n in names])

@@ -15,7 +15,7 @@ def test_folder_classifier_beats_majority(spark):
     assert rows and all(r.held_out for r in rows)
     accuracy = sum(r.folder == r.predicted_folder for r in rows) / len(rows)
     majority = Counter(r.folder for r in rows).most_common(1)[0][1] / len(rows)
-    assert accuracy > majority
+    assert accuracy > majority, (accuracy, majority)
 
 
 def test_reply_model_ranks_answered_mail_higher(spark):
