@@ -277,10 +277,15 @@ def _other_candidates(compared: DataFrame, share: float) -> DataFrame:
     # No more can be shared than the smaller one has outside.
     enough = F.least(F.col("x.size") - F.col("x.inside"), F.col("y.size") - F.col("y.inside")) >= needed
     sharing = outside.join(outside.withColumnRenamed("x", "y"), ["pivot", "shingle"]).where(either).where(enough)
+    # Count what they really share outside before any text is fetched.
+    met = sharing.select("pivot", F.col("x.node").alias("a"), F.col("y.node").alias("b"), needed.alias("needed")).distinct()
+    for node in ("a", "b"):
+        met = met.join(rows.select("pivot", F.col("node").alias(node), F.col("outside").alias(f"of_{node}")), ["pivot", node])
+    sharing = met.where(F.size(F.array_intersect("of_a", "of_b")) >= F.col("needed"))
     # Those with so much of the pivot that they need nothing else in common with the smallest member.
     full = rows.where(~F.col("alike") & (F.col("inside") >= share * (F.col("size") + F.col("least")) - 1e-9)).select("pivot", member.alias("x"))
     inner = full.join(rows.select("pivot", member.alias("y")), "pivot").where("x.node != y.node").where(needed <= 0)
-    both = sharing.select("x.node", "y.node").toDF("a", "b").union(inner.select("x.node", "y.node").toDF("a", "b"))
+    both = sharing.select("a", "b").union(inner.select("x.node", "y.node").toDF("a", "b"))
     return both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
