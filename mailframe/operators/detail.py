@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailframe.operators.replies import PAIR_COLUMNS, expand_weights, top_k_weighted, weighted_reply_pairs
+from mailframe.operators.replies import PAIR_COLUMNS, closest_pairs, expand_weights, top_k_weighted, weighted_reply_pairs
 
 _DETAIL_PAYLOAD = PAIR_COLUMNS + ("path", "recipients_list")
 
@@ -30,7 +30,7 @@ def reply_pairs_detail(deliveries: DataFrame) -> DataFrame:
 
 def fastest_responses_detail(deliveries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` fastest reply pairs with both senders, recipient sets and record paths."""
-    pairs = weighted_reply_pairs(deliveries, _DETAIL_PAYLOAD).select(
+    pairs = closest_pairs(deliveries, k, _DETAIL_PAYLOAD).select(
         F.col("o_id").alias("id"),
         F.col("o_subject").alias("original_subject"),
         F.col("r_subject").alias("response_subject"),

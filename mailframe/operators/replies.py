@@ -184,18 +184,48 @@ def top_k_weighted(rows: DataFrame, order: list[Column], k: int, columns: tuple[
     return expand_weights(head).orderBy(*order).limit(k).select(*columns)
 
 
+def pairs_within(o: DataFrame, r: DataFrame, width: int) -> DataFrame:
+    """The weighted reply pairs of two collapsed sides that are at most ``width`` seconds apart.
+
+    Times are cut into bands of that width, and each original meets only the
+    replies of its own band and the next.
+    """
+    band = F.floor(_secs("r_") / width)
+    banded_o = o.withColumn("o_band", F.floor(_secs("o_") / width))
+    banded_r = r.withColumn("r_band", F.explode(F.array(band, band - 1)))
+    return join_pairs(banded_o, banded_r, F.col("o_band") == F.col("r_band")).where(F.col("response_time") <= width)
+
+
+def closest_pairs(deliveries: DataFrame, k: int, payload: tuple[str, ...] = PAIR_COLUMNS) -> DataFrame:
+    """Weighted reply pairs among which are the ``k`` fastest, found without listing all pairs.
+
+    Every answered original is in a pair as long as its wait for the first
+    reply.  So the ``k`` fastest pairs take no longer than the ``k``-th
+    shortest of these waits, and only messages that close are joined.  With
+    fewer answered originals than ``k``, only those are joined.  The driver
+    sees ``k`` waits.
+    """
+    from mailframe.operators.reply_facts import KEY, original_reply_facts
+
+    waits = original_reply_facts(deliveries).select(*KEY, "o_secs", "first_gap").orderBy("first_gap").limit(k)
+    shortest = waits.collect()
+    o, r = pair_sides(deliveries, payload)
+    if len(shortest) == k:
+        return pairs_within(o, r, max(row.first_gap for row in shortest))
+    answered = deliveries.sparkSession.createDataFrame(shortest, waits.schema)
+    return join_pairs(o.withColumn("o_secs", _secs("o_")).join(answered, [*KEY, "o_secs"], "left_semi"), r)
+
+
 def fastest_responses(deliveries: DataFrame, k: int = 5, banded: bool = True) -> DataFrame:
     """The ``k`` reply pairs with the smallest response time (ties by id and subjects, NULL first).
 
-    By default the answer is found with :func:`banded_fastest_responses`,
-    which compares only messages close in time and so stays cheap when two
-    people exchange thousands of messages on a recurring subject; with
-    ``banded=False`` every pair is enumerated and the top ``k`` kept.
+    By default only messages close in time are compared, see
+    :func:`closest_pairs`, so two people who exchange thousands of messages on
+    a recurring subject stay cheap; with ``banded=False`` every pair is
+    enumerated and the top ``k`` kept.
     """
-    if banded:
-        return banded_fastest_responses(deliveries, k)
-    pairs = _fastest_projection(weighted_reply_pairs(deliveries))
-    return top_k_weighted(pairs, _fastest_order(), k, _FASTEST_OUT)
+    pairs = closest_pairs(deliveries, k) if banded else weighted_reply_pairs(deliveries)
+    return top_k_weighted(_fastest_projection(pairs), _fastest_order(), k, _FASTEST_OUT)
 
 
 FASTEST_RESPONSES_SQL = """
@@ -217,8 +247,8 @@ def banded_fastest_responses(deliveries: DataFrame, k: int = 5, first_band_secon
     found exactly once, and a busy correspondent pair only compares messages
     that are close in time.  If a round finds ``k`` or more row pairs, the
     true top ``k`` is among them (any other pair is slower than ``H``).
-    Otherwise ``H`` grows by ``growth`` and, after ``rounds`` rounds, the
-    plain join answers.  The collapsed sides are cached across rounds and the
+    Otherwise ``H`` grows by ``growth`` and, after ``rounds`` rounds,
+    :func:`closest_pairs` finds the width that is needed.  The collapsed sides are cached across rounds and the
     answer is checkpointed before they are released.
     """
     spark = deliveries.sparkSession
@@ -230,20 +260,14 @@ def banded_fastest_responses(deliveries: DataFrame, k: int = 5, first_band_secon
         chosen = None
         width = first_band_seconds
         for _ in range(rounds):
-            band_o = F.floor(_secs("o_") / width)
-            band_r = F.floor(_secs("r_") / width)
-            ob = o.withColumn("o_band", band_o)
-            rb = r.withColumn("r_band", F.explode(F.array(band_r, band_r - 1)))
-            pairs = join_pairs(ob, rb, (F.col("o_band") == F.col("r_band"))).where(
-                F.col("response_time") <= width
-            )
+            pairs = pairs_within(o, r, width)
             found = pairs.agg(F.sum("w")).first()[0] or 0
             if found >= k:
                 chosen = pairs
                 break
             width *= growth
         if chosen is None:
-            chosen = join_pairs(o, r)
+            chosen = closest_pairs(deliveries, k)
         answer = top_k_weighted(_fastest_projection(chosen), _fastest_order(), k, _FASTEST_OUT)
         return answer.checkpoint(eager=True)
     finally:

@@ -1,38 +1,37 @@
-"""Replaying stored tables as streams: backfills and end-to-end runs of the streaming jobs.
-
-``stage_as_files`` copies a table into a folder of Parquet files, one per
-chunk of rows in the table's order (or an ordering column), so a file stream
-over the folder delivers the table in that order over several micro-batches,
-the way landed files would arrive.  The ``stream_*`` functions take
-``(spark, tables_dir)``, replay the relevant table through the matching
-streaming job until everything available is processed, and return the final
-result.  Scratch folders are fresh folders under ``spark.checkpoint.dir``.
+"""Reading stored tables as streams: backfills and end-to-end runs of the streaming jobs.
+
+A table's own files are the stream, oldest first, so nothing is copied and a
+micro-batch has as many tasks as its files have splits.  The ``stream_*``
+functions take ``(spark, tables_dir)``, send the relevant table through the
+matching streaming job until everything available is processed, and return
+the final result.  Results go to fresh folders under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from mailframe.schema import ARCHIVES, BLOBS, DELIVERIES
 from mailframe.session import scratch_path
 from mailframe.sources import tables
 from mailframe.streaming import jobs
 from mailframe.streaming.snapshots import read_latest
 
-DEFAULT_CHUNKS = 4
-
+#: Bytes of files that a micro-batch takes, one file at least.
+BATCH_BYTES = 256 << 30
 
-def stage_as_files(df: DataFrame, folder: str, chunks: int = DEFAULT_CHUNKS, order_by: str | None = None) -> str:
-    """Write ``df`` as ``chunks`` Parquet files of consecutive rows (in ``order_by`` or table order)."""
-    key = F.col(order_by) if order_by else F.monotonically_increasing_id()
-    staged = df.withColumn("_order", key).repartitionByRange(chunks, "_order").sortWithinPartitions("_order")
-    staged.drop("_order").write.mode("overwrite").parquet(folder)
-    return folder
 
+def table_stream(spark: SparkSession, location: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stored Parquet table as a stream of its files, oldest first, bound to ``schema`` by column name.
 
-def file_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A stream over the Parquet files of a folder, ``files_per_batch`` files per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    ``location`` is a folder or a single file.
+    """
+    location = location.rstrip("/")
+    stored = spark.read.parquet(location).schema
+    pattern = f"{location[:-1]}[{location[-1]}]"  # streams take a single file only as a pattern
+    files = spark.readStream.schema(stored).option("maxBytesPerTrigger", str(batch_bytes)).parquet(pattern)
+    return tables.bind(files, schema)
 
 
 def _finish(query) -> None:
@@ -41,39 +40,35 @@ def _finish(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _deliveries_stream(spark, tables_dir, root):
-    source = tables.read_deliveries(spark, tables.table_path(tables_dir, "stored_deliveries"))
-    stage_as_files(source, f"{root}/source")
-    return lambda: file_stream(spark, f"{root}/source", source.schema)
+def _deliveries_stream(spark, tables_dir):
+    return table_stream(spark, tables.table_path(tables_dir, "stored_deliveries"), DELIVERIES)
+
+
+def _records_stream(spark, tables_dir):
+    return table_stream(spark, tables.table_path(tables_dir, "mail_files"), BLOBS)
 
 
 def stream_ingest_mail_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest replayed mail records into the stored delivery table; return the table."""
+    """Ingest stored mail records into the stored delivery table; return the table."""
     root = scratch_path(spark, "stream-ingest")
-    source = tables.read_records(spark, tables.table_path(tables_dir, "mail_files"))
-    stage_as_files(source, f"{root}/source")
-    _finish(jobs.ingest_record_stream(file_stream(spark, f"{root}/source", source.schema),
-                                      f"{root}/deliveries", f"{root}/checkpoint", available_now=True))
+    _finish(jobs.ingest_record_stream(_records_stream(spark, tables_dir), f"{root}/deliveries", f"{root}/checkpoint",
+                                      available_now=True))
     return tables.read_deliveries(spark, f"{root}/deliveries")
 
 
 def stream_ingest_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest replayed landed archives, in landing order; return the stored delivery table."""
+    """Ingest stored archives, in the order in which they were stored; return the stored delivery table."""
     root = scratch_path(spark, "stream-archives")
-    source = tables.read_archives(spark, tables.table_path(tables_dir, "mail_archives"))
-    stage_as_files(source, f"{root}/landing", order_by="modification_time")
-    _finish(jobs.ingest_archive_stream(file_stream(spark, f"{root}/landing", source.schema),
-                                       f"{root}/deliveries", f"{root}/checkpoint", available_now=True))
+    archives = table_stream(spark, tables.table_path(tables_dir, "mail_archives"), ARCHIVES)
+    _finish(jobs.ingest_archive_stream(archives, f"{root}/deliveries", f"{root}/checkpoint", available_now=True))
     return tables.read_deliveries(spark, f"{root}/deliveries")
 
 
 def stream_validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine unreadable replayed records and ingest the rest; return ``(path, problems)``."""
+    """Quarantine unreadable stored records and ingest the rest; return ``(path, problems)``."""
     root = scratch_path(spark, "stream-quarantine")
-    source = tables.read_records(spark, tables.table_path(tables_dir, "mail_files"))
-    stage_as_files(source, f"{root}/source")
-    _finish(jobs.quarantine_stream(file_stream(spark, f"{root}/source", source.schema), f"{root}/deliveries",
-                                   f"{root}/quarantine", f"{root}/checkpoint", available_now=True))
+    _finish(jobs.quarantine_stream(_records_stream(spark, tables_dir), f"{root}/deliveries", f"{root}/quarantine",
+                                   f"{root}/checkpoint", available_now=True))
     return spark.read.parquet(f"{root}/quarantine").select("path", "problems")
 
 
@@ -87,16 +82,16 @@ def _snapshot(spark, table):
 def stream_direct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running direct mail counts after the whole delivery table has streamed in."""
     root = scratch_path(spark, "stream-direct")
-    stream = _deliveries_stream(spark, tables_dir, root)
-    _finish(jobs.direct_counts_stream(stream(), f"{root}/counts", f"{root}/checkpoint", available_now=True))
+    stream = _deliveries_stream(spark, tables_dir)
+    _finish(jobs.direct_counts_stream(stream, f"{root}/counts", f"{root}/checkpoint", available_now=True))
     return _snapshot(spark, f"{root}/counts").select("recipient", "count_direct_emails")
 
 
 def stream_top_direct_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live top 3 of direct mail recipients after the whole table has streamed in."""
     root = scratch_path(spark, "stream-top-direct")
-    stream = _deliveries_stream(spark, tables_dir, root)
-    _finish(jobs.direct_counts_stream(stream(), f"{root}/counts", f"{root}/checkpoint",
+    stream = _deliveries_stream(spark, tables_dir)
+    _finish(jobs.direct_counts_stream(stream, f"{root}/counts", f"{root}/checkpoint",
                                       top_table=f"{root}/top", available_now=True))
     return _snapshot(spark, f"{root}/top").select("recipient", "count_direct_emails")
 
@@ -104,31 +99,31 @@ def stream_top_direct_recipients(spark: SparkSession, tables_dir: str) -> DataFr
 def stream_broadcast_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running broadcast mail counts after the whole delivery table has streamed in."""
     root = scratch_path(spark, "stream-broadcast")
-    stream = _deliveries_stream(spark, tables_dir, root)
-    _finish(jobs.broadcast_counts_stream(stream(), f"{root}/counts", f"{root}/checkpoint", available_now=True))
+    stream = _deliveries_stream(spark, tables_dir)
+    _finish(jobs.broadcast_counts_stream(stream, f"{root}/counts", f"{root}/checkpoint", available_now=True))
     return _snapshot(spark, f"{root}/counts").select("sender", "count_broadcast_emails")
 
 
 def stream_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily volume after the whole delivery table has streamed in."""
     root = scratch_path(spark, "stream-daily")
-    stream = _deliveries_stream(spark, tables_dir, root)
-    _finish(jobs.daily_volume_stream(stream(), f"{root}/volume", f"{root}/checkpoint", available_now=True))
+    stream = _deliveries_stream(spark, tables_dir)
+    _finish(jobs.daily_volume_stream(stream, f"{root}/volume", f"{root}/checkpoint", available_now=True))
     return _snapshot(spark, f"{root}/volume").select("day", "messages", "deliveries", "senders")
 
 
 def stream_reply_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reply pair emitted while the delivery table streamed in."""
     root = scratch_path(spark, "stream-pairs")
-    stream = _deliveries_stream(spark, tables_dir, root)
-    _finish(jobs.reply_pairs_stream(stream(), stream(), f"{root}/pairs", f"{root}/checkpoint", available_now=True))
+    stream = _deliveries_stream(spark, tables_dir)
+    _finish(jobs.reply_pairs_stream(stream, stream, f"{root}/pairs", f"{root}/checkpoint", available_now=True))
     return spark.read.parquet(f"{root}/pairs")
 
 
 def stream_fastest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live 5 fastest replies after the whole delivery table has streamed in."""
     root = scratch_path(spark, "stream-fastest")
-    stream = _deliveries_stream(spark, tables_dir, root)
-    _finish(jobs.fastest_responses_stream(stream(), stream(), f"{root}/fastest", f"{root}/checkpoint",
+    stream = _deliveries_stream(spark, tables_dir)
+    _finish(jobs.fastest_responses_stream(stream, stream, f"{root}/fastest", f"{root}/checkpoint",
                                           available_now=True))
     return _snapshot(spark, f"{root}/fastest").select(*jobs.FASTEST_COLUMNS)

@@ -94,8 +94,11 @@ def keyed_snapshot_sink(table: str, keys: list[str], derived: dict | None = None
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         previous = read_latest(spark, table, before=batch_id)
-        merged = merge_by_key(previous, batch, keys)
-        writer.publish(merged, batch_id)
+        batch.persist()  # read twice below, and each read would run the stateful plan
+        try:
+            writer.publish(merge_by_key(previous, batch, keys), batch_id)
+        finally:
+            batch.unpersist()
         current = spark.read.parquet(version_path(table, batch_id))
         for path, (w, fn) in derived_writers.items():
             w.publish(fn(current), batch_id)

@@ -1,11 +1,16 @@
 """Streaming jobs: final results equal the batch answers, and a restart neither loses nor repeats."""
 
+import glob
+import os
+import shutil
+
 import pytest
+from pyspark.sql import functions as F
 
 from mailframe.operators import parse, replies, traffic
 from mailframe.sources import tables as tbl
 from mailframe.streaming import jobs
-from mailframe.streaming.replay import file_stream, stage_as_files
+from mailframe.streaming.replay import table_stream
 from mailframe.streaming.snapshots import read_latest
 
 from tests.conftest import normalize, tables
@@ -16,9 +21,29 @@ def odd(spark):
     return tbl.read_deliveries(spark, f"{tables('odd')}/stored_deliveries.parquet")
 
 
+def _files_in_row_order(df, folder, chunks):
+    """Store ``df`` as files of consecutive rows, each newer than the one before."""
+    rows = df.withColumn("_order", F.monotonically_increasing_id()).repartitionByRange(chunks, "_order")
+    rows.sortWithinPartitions("_order").drop("_order").write.parquet(folder)
+    files = sorted(glob.glob(f"{folder}/part-*.parquet"))
+    for second, file in enumerate(files):
+        os.utime(file, (1_700_000_000 + second,) * 2)
+    return files
+
+
 def _staged(spark, df, scratch, chunks=3):
-    stage_as_files(df, f"{scratch}/source", chunks)
-    return lambda: file_stream(spark, f"{scratch}/source", df.schema)
+    _files_in_row_order(df, f"{scratch}/source", chunks)
+    return lambda: table_stream(spark, f"{scratch}/source", df.schema, batch_bytes=1)
+
+
+def _in_two_runs(spark, df, scratch, start):
+    """Stop a job after half of the files, then start it again when the others have landed."""
+    files = _files_in_row_order(df, f"{scratch}/all", 4)
+    os.makedirs(f"{scratch}/landing")
+    for half in (files[:2], files[2:]):
+        for file in half:
+            shutil.copy2(file, f"{scratch}/landing/")
+        start(lambda: table_stream(spark, f"{scratch}/landing", df.schema, batch_bytes=1)).awaitTermination()
 
 
 def test_direct_counts_and_top(spark, odd, scratch):
@@ -49,26 +74,47 @@ def test_reply_pairs_and_fastest(spark, odd, scratch):
         replies.fastest_responses(odd).collect())
 
 
-def test_restart_resumes_without_double_counting(spark, odd, scratch):
-    import glob
-    import shutil
+def test_batches_follow_the_order_of_files(spark, scratch):
+    rows = spark.range(40).withColumn("id", F.col("id"))
+    batches = []
+    query = _staged(spark, rows, scratch, chunks=4)().writeStream.foreachBatch(
+        lambda batch, _: batches.append([r.id for r in batch.collect()])).option("checkpointLocation", f"{scratch}/ck")
+    query.trigger(availableNow=True).start().awaitTermination()
+    assert len(batches) == 4 and sum(batches, []) == list(range(40))
 
-    stage_as_files(odd, f"{scratch}/all", 4)
-    files = sorted(glob.glob(f"{scratch}/all/part-*.parquet"))
-    import os
 
-    os.makedirs(f"{scratch}/landing")
-    for f in files[:2]:
-        shutil.copy(f, f"{scratch}/landing/")
-    jobs.direct_counts_stream(file_stream(spark, f"{scratch}/landing", odd.schema), f"{scratch}/counts",
-                              f"{scratch}/ck", available_now=True).awaitTermination()
-    for f in files[2:]:
-        shutil.copy(f, f"{scratch}/landing/")
-    jobs.direct_counts_stream(file_stream(spark, f"{scratch}/landing", odd.schema), f"{scratch}/counts",
-                              f"{scratch}/ck", available_now=True).awaitTermination()
+def test_restart_of_running_counts(spark, odd, scratch):
+    _in_two_runs(spark, odd, scratch, lambda stream: jobs.direct_counts_stream(
+        stream(), f"{scratch}/counts", f"{scratch}/ck", available_now=True))
     assert normalize(read_latest(spark, f"{scratch}/counts").collect()) == normalize(traffic.direct_counts(odd).collect())
 
 
+def test_restart_of_broadcast_counts(spark, odd, scratch):
+    _in_two_runs(spark, odd, scratch, lambda stream: jobs.broadcast_counts_stream(
+        stream(), f"{scratch}/counts", f"{scratch}/ck", available_now=True))
+    assert normalize(read_latest(spark, f"{scratch}/counts").collect()) == normalize(traffic.broadcast_counts(odd).collect())
+
+
+def test_restart_of_reply_pairs(spark, odd, scratch):
+    _in_two_runs(spark, odd, scratch, lambda stream: jobs.reply_pairs_stream(
+        stream(), stream(), f"{scratch}/pairs", f"{scratch}/ck", available_now=True))
+    assert normalize(spark.read.parquet(f"{scratch}/pairs").collect()) == normalize(replies.reply_pairs(odd).collect())
+
+
+def test_restart_of_fastest_replies(spark, odd, scratch):
+    _in_two_runs(spark, odd, scratch, lambda stream: jobs.fastest_responses_stream(
+        stream(), stream(), f"{scratch}/fast", f"{scratch}/ck", available_now=True))
+    assert normalize(read_latest(spark, f"{scratch}/fast").collect()) == normalize(
+        replies.fastest_responses(odd, banded=False).collect())
+
+
+def test_restart_of_ingestion(spark, scratch):
+    records = tbl.read_records(spark, f"{tables('odd')}/mail_files.parquet")
+    _in_two_runs(spark, records, scratch, lambda stream: jobs.ingest_record_stream(
+        stream(), f"{scratch}/d", f"{scratch}/ck", available_now=True))
+    assert normalize(tbl.read_deliveries(spark, f"{scratch}/d").collect()) == normalize(parse.parse_deliveries(records).collect())
+
+
 def test_ingest_and_quarantine_streams(spark, scratch):
     records = tbl.read_records(spark, f"{tables('odd')}/mail_files.parquet")
     stream = _staged(spark, records, scratch)
@@ -86,8 +132,6 @@ def test_ingest_and_quarantine_streams(spark, scratch):
 
 
 def test_archives_landing_in_a_folder(spark, scratch):
-    import os
-
     from tests.test_archives import SUFFIX_MODES, build_archive, members
 
     os.makedirs(f"{scratch}/landing")

@@ -44,6 +44,7 @@ def test_banded_equals_plain(spark):
         plain = normalize(replies.fastest_responses(d, k, banded=False).collect())
         banded = normalize(replies.banded_fastest_responses(d, k, first_band_seconds=60, growth=8).collect())
         assert banded == plain
+        assert normalize(replies.fastest_responses(d, k).collect()) == plain
 
 
 def test_banded_falls_back_when_bands_are_too_narrow(spark):
@@ -138,6 +139,8 @@ def test_busy_pair_with_recurring_subject(spark):
     for k in (5, 450):
         plain = normalize(replies.fastest_responses(d, k, banded=False).collect())
         assert normalize(replies.banded_fastest_responses(d, k).collect()) == plain
+        assert normalize(replies.fastest_responses(d, k).collect()) == plain
+    assert replies.closest_pairs(d, 5).count() < 200
     pairs = replies.reply_pairs(d)
     listed = pairs.where(F.col("id").isNotNull()).groupBy("id").agg(
         F.min("response_time"), F.count(F.lit(1)), F.count_distinct("response_sender"))
