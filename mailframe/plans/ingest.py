@@ -16,12 +16,13 @@ DEFAULT_SOURCE = "resources/mail_records.seq"
 DEFAULT_PARTITIONS = 20
 
 
-def ingest_records(records: DataFrame, destination: str, partitions: int = DEFAULT_PARTITIONS,
+def ingest_records(records: DataFrame, destination: str, partitions: int | None = DEFAULT_PARTITIONS,
                    strict: bool = False) -> str:
     """Parse ``(path, content)`` records into delivery rows and store them as Parquet at ``destination``.
 
     Parsing is one projection chain of native expressions; the rows are then
-    spread over ``partitions`` output files.  The destination is the job's
+    spread over ``partitions`` output files, or with None stored by the tasks
+    that parsed them.  The destination is the job's
     output table and is replaced by each run, so rerunning, or restarting
     after a stop, stores each record's rows exactly once.
     """
@@ -47,7 +48,7 @@ def pack_archives(archives: DataFrame, destination: str) -> str:
 
 
 def ingest_archive_corpus(archives: DataFrame, destination: str, staging: str,
-                          partitions: int = DEFAULT_PARTITIONS, strict: bool = False) -> str:
+                          partitions: int | None = None, strict: bool = False) -> str:
     """Landed archives to the stored delivery table, through packed SequenceFiles under ``staging``.
 
     Each attempt packs into its own new folder below ``staging`` and parses
@@ -64,7 +65,7 @@ def ingest_archive_corpus(archives: DataFrame, destination: str, staging: str,
 
 
 def ingest_landed_archives(spark: SparkSession, glob: str, destination: str,
-                           partitions: int = DEFAULT_PARTITIONS, strict: bool = False) -> str:
+                           partitions: int | None = None, strict: bool = False) -> str:
     """Archive files under ``glob`` straight to the stored delivery table.
 
     Archives are listed without reading them and each is streamed from
