@@ -220,12 +220,14 @@ def fastest_responses(deliveries: DataFrame, k: int = 5, banded: bool = True) ->
     """The ``k`` reply pairs with the smallest response time (ties by id and subjects, NULL first).
 
     By default only messages close in time are compared, see
-    :func:`closest_pairs`, so two people who exchange thousands of messages on
-    a recurring subject stay cheap; with ``banded=False`` every pair is
-    enumerated and the top ``k`` kept.
+    :func:`banded_fastest_responses`, so two people who exchange thousands of
+    messages on a recurring subject stay cheap; with ``banded=False`` every
+    pair is enumerated and the top ``k`` kept.
     """
-    pairs = closest_pairs(deliveries, k) if banded else weighted_reply_pairs(deliveries)
-    return top_k_weighted(_fastest_projection(pairs), _fastest_order(), k, _FASTEST_OUT)
+    if banded:
+        return banded_fastest_responses(deliveries, k)
+    pairs = _fastest_projection(weighted_reply_pairs(deliveries))
+    return top_k_weighted(pairs, _fastest_order(), k, _FASTEST_OUT)
 
 
 FASTEST_RESPONSES_SQL = """
@@ -238,7 +240,7 @@ LIMIT 5
 
 
 def banded_fastest_responses(deliveries: DataFrame, k: int = 5, first_band_seconds: int = 3600,
-                             growth: int = 24, rounds: int = 4) -> DataFrame:
+                             growth: int = 24, rounds: int = 2) -> DataFrame:
     """:func:`fastest_responses` computed over widening time bands.
 
     A round with band width ``H`` adds ``floor(seconds / H)`` to the join
