@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mailframe.functions.text import decode_utf8
+
 _EOL = "(?:\\r\\n|\\r|\\n|\\z)"
 
 # Possessive quantifiers keep very long folded headers from backtracking.
@@ -63,6 +65,11 @@ def header_block(text: Column | str) -> Column:
     return F.regexp_extract(header_region(text), HEADER_BLOCK_PATTERN, 1)
 
 
+def mail_body(content: Column | str) -> Column:
+    """All text of a binary mail record after its header block."""
+    return F.regexp_replace(decode_utf8(content), HEADER_BLOCK_PATTERN, "")
+
+
 def header_fields(block: Column | str) -> Column:
     """The logical fields of a header block, continuation lines joined to their field."""
     block = F.col(block) if isinstance(block, str) else block

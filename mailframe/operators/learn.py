@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailframe.functions.headers import HEADER_BLOCK_PATTERN
-from mailframe.functions.text import decode_utf8
+from mailframe.functions.headers import mail_body
 from mailframe.operators.parse import extract_headers
 from mailframe.operators.reply_facts import answered_originals
 from mailframe.operators.rows import keep_where
@@ -38,7 +37,7 @@ def folder_examples(records: DataFrame) -> DataFrame:
         "content",
         F.get(parts, 1).alias("owner"),
         F.get(parts, 2).alias("folder"),
-        F.regexp_replace(decode_utf8("content"), HEADER_BLOCK_PATTERN, "").alias("body"),
+        mail_body("content").alias("body"),
     )
     headers = extract_headers(with_body, keep=("owner", "folder", "body"))
     surname = F.lower(F.substring_index(F.col("owner"), "-", 1))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailframe.operators import audit, parse, replies, sketches, traffic
+from mailframe.operators import audit, copies, parse, people, replies, search, sketches, traffic
 from mailframe.plans import ingest, report
 from mailframe.session import scratch_path
 from mailframe.sources import archives as archive_source
@@ -353,6 +353,33 @@ def reply_likelihood_model(spark, tables_dir):
     return predictions
 
 
+def mail_topics(spark, tables_dir):
+    """The mix of topics of every message."""
+    from mailframe.operators import topics
+
+    return topics.mail_topics(_records(spark, tables_dir))
+
+
+# --- people, copies and search ----------------------------------------------------------
+
+def merge_message_copies(spark, tables_dir):
+    """One row per message, with who holds its copies."""
+    return copies.merge_message_copies(_records(spark, tables_dir))
+
+
+def people_traffic(spark, tables_dir):
+    """Mail sent and received per person, with all addresses and names taken together."""
+    return people.people_traffic(_deliveries(spark, tables_dir),
+                                 spark.read.parquet(tables.table_path(tables_dir, "address_book")))
+
+
+def search_mail(spark, tables_dir, words=("contract", "amendment")):
+    """Every message that holds all search words, by relevance, through a stored word index."""
+    location = scratch_path(spark, "word-index")
+    search.build_word_index(_records(spark, tables_dir), location)
+    return search.search_index(spark, location, words)
+
+
 def thread_summary(spark, tables_dir):
     """Size, participants, time span and opening subject of every conversation thread."""
     from mailframe.operators import graph

@@ -216,6 +216,33 @@ def fastest_responses_stream(originals: DataFrame, responses: DataFrame, table:
     return _start(pairs.writeStream.outputMode("append").foreachBatch(sink), checkpoint, available_now)
 
 
+def first_responses_stream(originals: DataFrame, responses: DataFrame, table: str, checkpoint: str,
+                           available_now: bool = False) -> StreamingQuery:
+    """Keep the first reply time, reply pairs and responders of every answered message current.
+
+    The new pairs of a micro-batch are summed per message and responder and
+    added to the sums published before, which are kept in ``<table>-responders``.
+    """
+    sums, result = SnapshotWriter(f"{table}-responders"), SnapshotWriter(table)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.where(F.col("id").isNotNull()).groupBy("id", F.col("response_sender").alias("responder")).agg(
+            F.min("response_time").alias("first_response_time"), F.count(F.lit(1)).alias("pairs"))
+        previous = read_latest(spark, sums.table, before=batch_id)
+        if previous is not None:
+            rows = previous.unionByName(rows).groupBy("id", "responder").agg(
+                F.min("first_response_time").alias("first_response_time"), F.sum("pairs").alias("pairs"))
+        sums.publish(rows, batch_id)
+        current = spark.read.parquet(version_path(sums.table, batch_id))
+        result.publish(current.groupBy("id").agg(
+            F.min("first_response_time").alias("first_response_time"), F.sum("pairs").alias("pairs"),
+            F.count(F.lit(1)).alias("responders")), batch_id)
+
+    pairs = stream_pairs(originals, responses)
+    return _start(pairs.writeStream.outputMode("append").foreachBatch(sink), checkpoint, available_now)
+
+
 def read_snapshot(spark, table: str) -> DataFrame:
     """The latest published version of a snapshot table."""
     latest = read_latest(spark, table)
@@ -230,6 +257,7 @@ __all__ = [
     "daily_volume_stream",
     "direct_counts_stream",
     "fastest_responses_stream",
+    "first_responses_stream",
     "ingest_archive_stream",
     "ingest_record_stream",
     "quarantine_stream",

@@ -120,6 +120,14 @@ def stream_reply_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/pairs")
 
 
+def stream_first_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First reply time, pairs and responders per answered message after the whole table has streamed in."""
+    root = scratch_path(spark, "stream-first")
+    stream = _deliveries_stream(spark, tables_dir)
+    _finish(jobs.first_responses_stream(stream, stream, f"{root}/first", f"{root}/checkpoint", available_now=True))
+    return _snapshot(spark, f"{root}/first").select("id", "first_response_time", "pairs", "responders")
+
+
 def stream_fastest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live 5 fastest replies after the whole delivery table has streamed in."""
     root = scratch_path(spark, "stream-fastest")

@@ -74,6 +74,13 @@ def test_reply_pairs_and_fastest(spark, odd, scratch):
         replies.fastest_responses(odd).collect())
 
 
+def test_first_responses_over_a_restart(spark, odd, scratch):
+    _in_two_runs(spark, odd, scratch, lambda stream: jobs.first_responses_stream(
+        stream(), stream(), f"{scratch}/first", f"{scratch}/ck", available_now=True))
+    got = read_latest(spark, f"{scratch}/first").select("id", "first_response_time", "pairs", "responders")
+    assert normalize(got.collect()) == normalize(replies.first_responses(odd).collect())
+
+
 def test_batches_follow_the_order_of_files(spark, scratch):
     rows = spark.range(40).withColumn("id", F.col("id"))
     batches = []
