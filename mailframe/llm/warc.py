@@ -22,7 +22,7 @@ from mailframe.session import scratch_path
 
 RECORD_END = "\r\n\r\n"
 
-#: Payload bytes that one archive file should hold.
+#: Payload bytes that one archive file should hold at most, at the usual size of a page.
 FILE_BYTES = 32 << 20
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -64,7 +64,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     captures = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", base32_sha1(F.col("payload")))
-    size = captures.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
+    n, size = captures.agg(F.count(F.lit(1)), F.sum(F.octet_length("payload"))).first()
     resolved = resolve_revisits(captures, least_bytes)
     url = F.replace(F.replace(F.coalesce(F.col("url"), F.lit("")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     revisit = F.col("original_id").isNotNull()
@@ -84,9 +84,10 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
         F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length("block").cast("string")),
     )
-    records = resolved.withColumn("block", block).select(F.concat(header, F.lit("\r\n\r\n"), F.col("block")).alias("value"), "page_id")
-    (records.repartition(max(1, -(-size // FILE_BYTES)), F.xxhash64("page_id", F.octet_length("value"))).select("value")
-     .write.option("lineSep", RECORD_END).option("compression", "gzip").text(path))
+    records = resolved.withColumn("block", block).select(F.concat(header, F.lit("\r\n\r\n"), F.col("block")).alias("value"))
+    # Payloads are shuffled once, for the join; a task that holds more than a file's worth writes several.
+    per_file = max(1, FILE_BYTES * n // max(1, size or 0))
+    records.write.option("lineSep", RECORD_END).option("compression", "gzip").option("maxRecordsPerFile", per_file).text(path)
 
 
 def parse_records(chunks: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
