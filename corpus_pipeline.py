@@ -39,10 +39,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, with checksums of the ids and of the text they decode to."""
+    """Token ids of every document, with checksums of the ids and of the text they decode to.
+
+    Rows are written in the order of the source mix.  Readers may take files in
+    another order, so ``mix_position`` is worked out again from the rows and kept.
+    """
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks, keep_ids=True)
-    return decoded.select("doc_id", "ids", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    mixed = source_mixing.in_mixed_order(docs, keep_position=True).select(F.struct("doc_id", "mix_position").alias("row"), "text")
+    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(mixed, ranks, "row"), ranks, "row", keep_ids=True)
+    return decoded.select("row.doc_id", "ids", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), "row.mix_position")
 
 
 STAGES = [

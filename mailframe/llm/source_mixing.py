@@ -102,10 +102,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_rows: i
     return placed.join(plan, ["_source", "_block"]).select(*docs.columns, position.alias("mix_position"))
 
 
-def in_mixed_order(docs: DataFrame, weights: DataFrame | None = None) -> DataFrame:
-    """The same rows and columns, laid out in the order of the mix."""
-    mixed = mix_sources(docs, weights)
-    return mixed.repartitionByRange("mix_position").sortWithinPartitions("mix_position").select(*docs.columns)
+def in_mixed_order(docs: DataFrame, weights: DataFrame | None = None, keep_position: bool = False) -> DataFrame:
+    """The same rows and columns, laid out in the order of the mix; ``keep_position`` adds ``mix_position``."""
+    mixed = mix_sources(docs, weights).repartitionByRange("mix_position").sortWithinPartitions("mix_position")
+    return mixed if keep_position else mixed.select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from mailframe.llm import (byte_bpe, chat_format, language_model, line_dedup, near_duplicates, nearest_vectors,
                            quality_classifier, quality_rules, source_mixing, warc)
 
@@ -248,6 +249,15 @@ def test_sources_stay_within_a_block_of_their_weights(session):
         assert all(abs(taken[s] - w * slot) < 1 for s, w in (("a", 0.5), ("b", 0.3), ("c", 0.2)))
 
 
+def test_tokens_keep_the_order_of_the_mix(session, tmp_path):
+    docs = session.createDataFrame([(i, f"text {i}", "en", "abc"[(i % 10 > 5) + (i % 10 > 8)], 6) for i in range(3000)], SCHEMA)
+    want = [r.doc_id for r in source_mixing.mix_sources(docs).orderBy("mix_position").collect()]
+    corpus_pipeline.mix_sources(session, docs, "").repartition(7).write.parquet(str(tmp_path / "mixed"))  # files in no order
+    tokens = corpus_pipeline.encode_texts(session, session.read.parquet(str(tmp_path / "mixed")), "")
+    assert [r.doc_id for r in tokens.collect()] == want
+    assert [r.doc_id for r in tokens.repartition(5).orderBy("mix_position").collect()] == want
+
+
 def test_mix_keeps_odd_rows(session):
     docs = documents(session, odd_texts(random.Random(10)))
     out = source_mixing.in_mixed_order(docs)
