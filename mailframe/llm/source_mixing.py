@@ -1,14 +1,15 @@
 """Interleave sources to target weights by Pfair scheduling.
 
-Each source is cut into blocks of documents.  Within a period a source with
-``c`` of ``n`` blocks must hand over its i-th block (from 0) no sooner than slot
-``floor(i * n / c)`` and by slot ``ceil((i + 1) * n / c)``.  Taking the released
-block with the earliest deadline in each slot keeps every source less than one
-block from its share at any time.
-
-Every period is planned on its own, and equal periods are planned once, so the
-plan does not run through the documents.  When a source runs dry, the others
-share its slots by their weights; no document is left out or repeated.
+Each source is cut into blocks of documents.  Were documents divisible, a source
+of weight ``w`` would have handed over ``w * v`` blocks by the time ``v``, until
+it runs dry and the others share its slots by their weights.  Its i-th block
+(from 0) may come no sooner than the slot in which its turn ``i / w`` starts, and
+no later than the one in which it ends, at ``(i + 1) / w``.  Taking the released
+block with the earliest end in each slot keeps every source less than one block
+from its exact share at any time, however long the run.
+
+The plan is one fold over the slots; it sees a block as a number and never reads
+documents.  No document is left out or repeated.
 """
 
 from __future__ import annotations
@@ -16,60 +17,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Documents in a block, and blocks that the weights are spread over.
-BLOCK_ROWS, PERIOD_BLOCKS = 50, 200
+#: Documents in a block.
+BLOCK_ROWS = 50
 
 #: Rows whose place within their source is counted together.
 BUCKET_ROWS = 20_000
 
-#: ``parts`` has the blocks of each source in a period and ``n`` their sum.  The fold keeps how
-#: many blocks each source has handed over, and lists (source, block) for each slot.
-EARLIEST_DEADLINE_FIRST = """
+#: ``parts`` has the blocks and the weight of each source, and ``times`` the time at the end of
+#: each slot, in lists of some hundred.  The fold keeps the next block of each source and lists
+#: the one taken in each slot.  The margin keeps rounding from releasing a block too soon.
+EARLIEST_END_FIRST = """
 aggregate(
-  sequence(0L, n - 1),
-  named_struct('taken', transform(parts, p -> 0L), 'slots', cast(array() AS array<struct<part: int, nth: bigint>>)),
-  (state, slot) -> transform(
-    array(array_min(transform(parts, (p, i) ->
-      if(state.taken[i] < p.blocks AND state.taken[i] * n div p.blocks <= slot,
-         named_struct('deadline', ((state.taken[i] + 1) * n + p.blocks - 1) div p.blocks, 'part', i), NULL)))),
-    next -> named_struct(
-      'taken', transform(state.taken, (t, i) -> if(i = next.part, t + 1, t)),
-      'slots', concat(state.slots, array(named_struct('part', next.part, 'nth', state.taken[next.part])))))[0],
-  state -> state.slots)
+  times,
+  named_struct(
+    'next', transform(parts, (p, i) -> named_struct('end', 1 / p.weight, 'start', 0D, 'part', i, 'nth', 0L)),
+    'slots', cast(array() AS array<array<struct<end: double, start: double, part: int, nth: bigint>>>)),
+  (state, some) -> transform(
+    array(aggregate(
+      some,
+      named_struct('next', state.next, 'slots', cast(array() AS array<struct<end: double, start: double, part: int, nth: bigint>>)),
+      (now, time) -> transform(
+        array(array_min(filter(now.next, b -> b.start < time * (1 - 1e-12D)))),
+        taken -> named_struct(
+          'next', transform(now.next, b -> if(b.part != taken.part, b, named_struct(
+            'end', (b.nth + 2) / parts[b.part].weight,
+            'start', if(b.nth + 1 < parts[b.part].blocks, (b.nth + 1) / parts[b.part].weight, double('infinity')),
+            'part', b.part, 'nth', b.nth + 1))),
+          'slots', concat(now.slots, array(taken))))[0])),
+    done -> named_struct('next', done.next, 'slots', concat(state.slots, array(done.slots))))[0],
+  state -> flatten(state.slots))
 """
 
 
-def plan_blocks(sizes: DataFrame, period_blocks: int = PERIOD_BLOCKS) -> DataFrame:
+def plan_blocks(sizes: DataFrame) -> DataFrame:
     """The slot of every block of every source: ``(source, block, slot)``.
 
     ``sizes`` has ``source``, its number of ``blocks`` and its ``weight``, with
-    at most a few thousand sources.  Weights are rounded to whole blocks of a
-    period, one at least.
+    at most a few thousand sources.  Those without a positive weight follow when
+    all others have run dry, and share the slots by their size.
     """
-    total = sizes.agg(F.sum("weight")).first()[0] or 1.0
-    share = F.greatest(F.lit(1), F.round(F.col("weight") / F.lit(float(total)) * period_blocks)).cast("long")
-    shares = sizes.select("source", "blocks", share.alias("share"))
-    periods = shares.agg(F.max(F.ceil(F.col("blocks") / F.col("share")))).first()[0] or 0
-    if not periods:
-        return sizes.select("source", F.col("blocks").alias("block"), F.col("blocks").alias("slot")).limit(0)
-    each = shares.withColumn("period", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(periods - 1).cast("long"))))
-    before = F.least(F.col("blocks"), F.col("period") * F.col("share"))
-    own = F.least(F.col("blocks") - before, F.col("share"))
-    plans = each.groupBy("period").agg(
-        F.sum(before).alias("start"), F.sum(own).alias("n"),
-        F.sort_array(F.collect_list(F.struct("source", own.alias("blocks"), before.alias("before")))).alias("sources"))
-    plans = plans.withColumn("parts", F.expr("transform(sources, s -> named_struct('blocks', s.blocks))"))
-    folded = plans.select("parts", "n").distinct().select("parts", F.expr(EARLIEST_DEADLINE_FIRST).alias("slots"))
-    slots = plans.join(folded, "parts").select("start", "sources", F.posexplode("slots").alias("at", "turn"))
-    source = F.expr("sources[turn.part]")
-    return slots.select(source["source"].alias("source"), (source["before"] + F.col("turn.nth")).alias("block"), (F.col("start") + F.col("at")).alias("slot"))
+    weight = F.when(F.col("weight") > 0, F.col("weight")).otherwise(F.col("blocks")).cast("double")
+    parts = sizes.select("source", "blocks", (~F.coalesce(F.col("weight") > 0, F.lit(False))).alias("late"), weight.alias("weight"))
+    # Between two sources running dry, time passes evenly: slots from ``first`` to ``last``.
+    by_end = Window.partitionBy("late").orderBy("dry", "source")
+    phases = parts.withColumn("dry", F.col("blocks") / F.col("weight"))
+    phases = phases.withColumn("rate", F.sum("weight").over(by_end.rowsBetween(0, Window.unboundedFollowing)))
+    # Those that are dry have given all their blocks, the others their weight times the time.
+    phases = phases.withColumn("given", F.sum("blocks").over(by_end.rowsBetween(Window.unboundedPreceding, 0)) + F.col("dry") * (F.col("rate") - F.col("weight")))
+    phases = phases.withColumn("last", F.floor(F.col("given") + 1e-6)).withColumn("first", F.lag("last", 1, 0).over(by_end) + 1)
+    times = F.expr("transform(sequence(first, last), slot -> dry - (given - slot) / rate)")
+    plans = phases.groupBy("late").agg(
+        F.sum("blocks").alias("n"), F.sort_array(F.collect_list(F.struct("source", "blocks", "weight"))).alias("parts"),
+        F.flatten(F.transform(F.sort_array(F.collect_list(F.when(F.col("first") <= F.col("last"), F.struct("first", times.alias("times"))))), lambda p: p["times"])).alias("times"))
+    plans = plans.withColumn("times", F.expr("transform(sequence(0, (size(times) - 1) div 500), i -> slice(times, i * 500 + 1, 500))"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("late").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    slots = plans.withColumn("before", before).select("before", "parts", F.posexplode(F.expr(EARLIEST_END_FIRST)).alias("at", "taken"))
+    return slots.select(F.expr("parts[taken.part].source").alias("source"), F.col("taken.nth").alias("block"), (F.col("before") + F.col("at")).alias("slot"))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``mix_position`` to every row: reading in its order gives the sources at their weights.
 
-    ``weights`` has ``source`` and ``weight``; a source without a positive one
-    gets one block a period.  Without ``weights`` a source counts as the square
+    ``weights`` has ``source`` and ``weight``; sources without a positive one
+    follow when the others have run dry.  Without ``weights`` a source counts as the square
     root of its size, so small ones come more often than they are large.  Rows
     without a source are one of their own.  Within a source the order is a hash
     of the row, so it is mixed and does not change; repeated rows are next to

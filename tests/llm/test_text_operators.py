@@ -249,6 +249,19 @@ def test_sources_stay_within_a_block_of_their_weights(session):
         assert all(abs(taken[s] - w * slot) < 1 for s, w in (("a", 0.5), ("b", 0.3), ("c", 0.2)))
 
 
+def test_small_weights_are_exact_over_a_long_run(session):
+    share = {"a": 0.6137, "b": 0.3773, "c": 0.008, "d": 0.001}
+    rows = [(s, k) for s, w in share.items() for k in range(round(w * 6000))] + [("unasked", k) for k in range(9)]
+    weights = session.createDataFrame(list(share.items()), "source string, weight double")
+    mixed = source_mixing.mix_sources(session.createDataFrame(rows, "source string, k long"), weights, block_rows=1).orderBy("mix_position").collect()
+    assert sorted((r.source, r.k) for r in mixed) == sorted(rows)
+    taken = dict.fromkeys([*share, "unasked"], 0)
+    for slot, row in enumerate(mixed[:5900], 1):
+        taken[row.source] += 1
+        assert all(abs(taken[s] - w * slot) < 1 for s, w in share.items())
+    assert [r.source for r in mixed[-9:]] == ["unasked"] * 9
+
+
 def test_tokens_keep_the_order_of_the_mix(session, tmp_path):
     docs = session.createDataFrame([(i, f"text {i}", "en", "abc"[(i % 10 > 5) + (i % 10 > 8)], 6) for i in range(3000)], SCHEMA)
     want = [r.doc_id for r in source_mixing.mix_sources(docs).orderBy("mix_position").collect()]
