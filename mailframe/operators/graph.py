@@ -9,6 +9,7 @@ them collects node sets on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
@@ -217,73 +218,97 @@ def correspondent_rank(deliveries: DataFrame, damping: float = 0.85, tolerance:
 
 # --- communities ------------------------------------------------------------------
 
-def communication_communities(deliveries: DataFrame, inertia: float = 0.05) -> DataFrame:
-    """Communities by weighted label propagation on the undirected who-mails-whom graph.
-
-    Every person starts in their own community and repeatedly adopts the
-    community with the largest vote among their correspondents (ties to the
-    smallest label).  A correspondent's vote is its message weight divided
-    by its total weight, so a hub that mails everyone does not pull everyone
-    into its community.  Updates alternate between two halves of the people
-    (chosen by hash), which prevents two-state oscillation.  A new community
-    must beat the present one by a share of all votes that grows by ``inertia``
-    each round, so after at most ``1 / inertia`` rounds nobody moves; rounds go
-    on until then.  Returns
-    ``(address, community, community_size)``; ``community`` is a member
-    address.
+def _wanted_moves(links: DataFrame, labels: DataFrame, everything: int, small: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The change of community by which each node raises modularity most, if any does.
+
+    ``links(src, dst, w)`` has both directions and ``labels`` the ``address``,
+    its ``strength`` and its ``community``; ``everything`` is the sum of all
+    strengths.  Gains are in units of link weight.
+    """
+    totals = labels.groupBy("community").agg(F.sum("strength").alias("total"))
+    own = labels.join(small(totals), "community").select(
+        F.col("address").alias("src"), "strength", F.col("community").alias("present"), (F.col("total") - F.col("strength")).alias("others"))
+    towards = (
+        links.join(small(labels.select(F.col("address").alias("dst"), "community")), "dst")
+        .groupBy("src", "community").agg(F.sum("w").alias("w"))
+        .join(small(own), "src").join(small(totals), "community")
+    )
+    stays = F.col("community") == F.col("present")
+    value = F.col("w") - F.col("strength") * F.when(stays, F.col("others")).otherwise(F.col("total")) / F.lit(everything)
+    # Without links to the present community, staying is worth what its size costs.
+    unlinked = -F.col("strength") * F.col("others") / F.lit(everything)
+    best = towards.withColumn("value", value).groupBy("src", "strength", "present", "others").agg(
+        F.max(F.when(~stays, F.struct("value", "community"))).alias("best"),
+        F.max(F.when(stays, F.col("value"))).alias("now")).withColumn("now", F.coalesce("now", unlinked))
+    return best.select(F.col("src").alias("address"), "strength", "present", F.col("best.community").alias("new"),
+                       (F.col("best.value") - F.col("now")).alias("gain")).where("gain > 1e-9")
+
+
+def _joint_moves(wanted: DataFrame, everything: int) -> DataFrame:
+    """Those of the wanted moves that raise modularity together; the strongest is always there."""
+    # The strongest move that touches a community decides whether it gives or takes members.
+    touched = F.explode(F.array(F.struct(F.col("present").alias("community"), F.lit(False).alias("takes")),
+                                F.struct(F.col("new").alias("community"), F.lit(True).alias("takes"))))
+    roles = wanted.select("gain", "address", touched.alias("t")).groupBy("t.community").agg(
+        F.max_by("t.takes", F.struct("gain", "address")).alias("takes"))
+    fitting = (wanted.join(roles.where("NOT takes").select(F.col("community").alias("present")), "present", "left_semi")
+               .join(roles.where("takes").select(F.col("community").alias("new")), "new", "left_semi"))
+    # Moves that share a community cost each other at most the product of their strengths.
+    before = [F.coalesce(F.sum("strength").over(Window.partitionBy(side).orderBy(F.desc("gain"), F.desc("address"))
+                                                .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) for side in ("present", "new")]
+    safe = F.col("gain") - F.col("strength") * (before[0] + before[1]) / F.lit(everything)
+    return fitting.withColumn("safe", safe).where("safe > 1e-9").select("address", "new")
+
+
+def _settle(links: DataFrame, labels: DataFrame) -> tuple[DataFrame, bool]:
+    """Make moves until none raises modularity; also tells whether there were any."""
+    everything = labels.agg(F.sum("strength")).first()[0] or 0
+    small = _broadcast_if_small(labels, "address", 64)
+    for done in count():
+        wanted = _stored(_wanted_moves(links, labels, everything, small))
+        if wanted.isEmpty():
+            return labels, done > 0
+        moves = _joint_moves(wanted, everything)
+        labels = _stored(labels.join(moves, "address", "left").select("address", "strength", F.coalesce("new", "community").alias("community")))
+
+
+def communication_communities(deliveries: DataFrame) -> DataFrame:
+    """Communities of the undirected who-mails-whom graph, by modularity.
+
+    Everyone starts in a community of their own and moves to that of the
+    correspondents where modularity gains most: the weight of links within
+    communities beyond what chance would put there.  In each round communities
+    either give or take members, and of the moves only those are made that still
+    gain after all others of the round.  So modularity rises with every round,
+    and rounds end by themselves.  When nobody moves, whole communities join in
+    the same way, and people may move again, until neither raises modularity.
+    Returns ``(address, community, community_size)``; ``community`` is the
+    smallest address of its members.
     """
     nodes, edges = _people_graph(deliveries)
-    undirected = (
+    links = _stored(
         edges.select("src", "dst", "w")
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
         .groupBy("src", "dst")
         .agg(F.sum("w").alias("w"))
     )
-    strength = undirected.groupBy("src").agg(F.sum("w").alias("strength"))
-    votes = _stored(
-        undirected.join(strength.withColumnRenamed("src", "dst"), "dst").select(
-            "src", "dst", (F.col("w") / F.col("strength")).alias("vote")
-        )
-    )
-    labels = _stored(nodes.select("address", F.col("address").alias("community")))
-    best_first = Window.partitionBy("src").orderBy(F.desc("score"), F.asc("community"))
-    of_person = Window.partitionBy("src")
-    half = F.pmod(F.xxhash64("address"), F.lit(2))
-    quiet = 0
-    for round_no in count():
-        scores = (
-            votes.join(labels, votes.dst == labels.address)
-            .groupBy("src", "community")
-            .agg(F.sum("vote").alias("score"))
-        )
-        own = labels.select(F.col("address").alias("src"), F.col("community").alias("present"))
-        weighed = (
-            scores.join(own, "src")
-            .withColumn("pick", F.row_number().over(best_first))
-            .withColumn("all", F.sum("score").over(of_person))
-            .withColumn("own", F.coalesce(F.sum(F.when(F.col("community") == F.col("present"), F.col("score"))).over(of_person), F.lit(0.0)))
-        )
-        better = F.col("score") > F.col("own") + F.lit(inertia * round_no) * F.col("all") + 1e-12
-        proposals = weighed.where((F.col("pick") == 1) & better).select(F.col("src").alias("address"), F.col("community").alias("new"))
-        active = half == F.lit(round_no % 2)
-        updated = _stored(
-            labels.join(proposals, "address", "left").select(
-                "address",
-                F.when(active & F.col("new").isNotNull(), F.col("new")).otherwise(F.col("community")).alias("community"),
-            )
-        )
-        moved = (
-            updated.join(labels.withColumnRenamed("community", "old"), "address")
-            .where(F.col("community") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        quiet = quiet + 1 if moved == 0 else 0
-        if quiet >= 2:
-            break
-    sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("community_size"))
-    return labels.join(sizes, "community").select("address", "community", "community_size")
+    strength = links.groupBy(F.col("src").alias("address")).agg(F.sum("w").alias("strength"))
+    people = _stored(nodes.join(strength, "address", "left").select(
+        "address", F.coalesce("strength", F.lit(0)).alias("strength"), F.col("address").alias("community")))
+    joined = True
+    while joined:
+        people, _ = _settle(links, people)
+        member = people.select("address", "community")
+        between = _stored(
+            links.join(member.toDF("src", "a"), "src").join(member.toDF("dst", "b"), "dst").where("a != b")
+            .groupBy(F.col("a").alias("src"), F.col("b").alias("dst")).agg(F.sum("w").alias("w")))
+        groups = people.groupBy(F.col("community").alias("address")).agg(F.sum("strength").alias("strength"))
+        groups, joined = _settle(between, _stored(groups.withColumn("community", F.col("address"))))
+        if joined:
+            of_group = groups.select(F.col("address").alias("community"), F.col("community").alias("new"))
+            people = _stored(people.join(of_group, "community").select("address", "strength", F.col("new").alias("community")))
+    sizes = people.groupBy("community").agg(F.min("address").alias("first"), F.count(F.lit(1)).alias("community_size"))
+    return people.join(sizes, "community").select("address", F.col("first").alias("community"), "community_size")
 
 
 def thread_summary(deliveries: DataFrame) -> DataFrame:

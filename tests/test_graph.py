@@ -100,6 +100,28 @@ def test_communities_cover_everyone(small):
     assert all(r.community in people for r in rows)
 
 
+def test_no_move_improves_the_communities(small):
+    d, _, _, _ = small
+    found = {r.address: r.community for r in graph.communication_communities(d).collect()}
+    links = {}
+    for r in traffic.correspondent_pairs(d).collect():
+        if r.messages >= 1 and r.sender != r.recipient and r.recipient in found:
+            for a, b in ((r.sender, r.recipient), (r.recipient, r.sender)):
+                links.setdefault(a, {}).setdefault(b, 0)
+                links[a][b] += r.messages
+    strength = {a: sum(others.values()) for a, others in links.items()}
+    everything, total = sum(strength.values()), {}
+    for a, k in strength.items():
+        total[found[a]] = total.get(found[a], 0) + k
+    for a, others in links.items():
+        def value(community):
+            rest = total[community] - strength[a] * (community == found[a])
+            return sum(w for b, w in others.items() if found[b] == community) - strength[a] * rest / everything
+
+        assert all(value(found[b]) <= value(found[a]) + 1e-6 for b in others)
+    assert all(found[c] == c for c in found.values())
+
+
 def test_thread_summary_matches_brute_force(spark, small):
     d, _, _, _ = small
     threads = {r.id: r.thread_id for r in graph.mail_threads(d).collect()}
