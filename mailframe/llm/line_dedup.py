@@ -21,9 +21,13 @@ PASSAGE_WORDS = 50
 
 
 def _words(line: Column) -> Column:
-    """Blanks within a line and one more; 0 for a blank line."""
-    said = F.trim(F.replace(line, F.lit("\t"), F.lit(" ")))
-    return F.when(said == "", 0).otherwise(F.octet_length(said) - F.octet_length(F.replace(said, F.lit(" "), F.lit(""))) + 1).cast("long")
+    """Words of a line; between single spaces they are counted without a regular expression."""
+    said = F.trim(line)
+    apart = F.contains(said, F.lit("  "))
+    for blank in "\t\v\f\r":
+        apart = apart | F.contains(said, F.lit(blank))
+    spaces = F.octet_length(said) - F.octet_length(F.replace(said, F.lit(" "), F.lit("")))
+    return F.when(said == "", 0).when(apart, F.regexp_count(said, F.lit(r"[^\x20\x09-\x0D]+"))).otherwise(spaces + 1).cast("long")
 
 
 def line_windows(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:

@@ -124,7 +124,7 @@ def repeated_lines_removed(texts, least):
     seen, out = set(), {}
     for i, text in texts:
         lines = text.split("\n")
-        size = [len(re.split("[ \t]", s)) if (s := line.strip(" \t")) else 0 for line in lines]
+        size = [len(re.findall(WORD, line)) for line in lines]
         said, spans = [k for k in range(len(lines)) if size[k]], set()
         for f in range(len(said)):
             for step, stop in ((1, len(said)), (-1, -1)):
@@ -153,6 +153,14 @@ def test_repeated_passages_are_cut(session):
     assert {r.doc_id: r.text for r in got.collect()} == repeated_lines_removed(texts, 10)
 
 
+def test_blanks_are_not_words_of_a_passage(session):
+    table = "name" + " " * 30 + "price\nsoap\t\t\t\t\t\t\t\t\t\t\t2\r"
+    passage = "one  two three\tfour five six\r\nseven eight nine ten"
+    texts = [(i, f"{text}\n{i}") for i, text in enumerate([table, table, passage, passage])]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents(session, texts), 10).collect()}
+    assert got == repeated_lines_removed(texts, 10) == dict(texts) | {3: "3"}
+
+
 def test_line_dedup_of_odd_rows(session):
     rng = random.Random(6)
     texts = odd_texts(rng)
