@@ -292,10 +292,12 @@ def _other_candidates(compared: DataFrame, share: float) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` without near duplicates: each class keeps its smallest id.
 
-    All columns stay.  Of repeated ids one row is kept; rows without an id stay.
+    All columns stay, and so do rows without an id.  Rows with one id stay or go
+    together, and go only if the texts of all of them are found elsewhere, so no
+    text is lost.
     """
-    classes = near_duplicates(docs, similarity).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(classes, "doc_id", "left_anti")
+    classes = near_duplicates(docs, similarity).groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("class_id")).alias("kept"))
+    return docs.join(classes.where("NOT kept"), "doc_id", "left_anti")
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -201,6 +201,14 @@ def test_near_duplicates_match_all_pairs(session):
     assert near_duplicates.near_duplicates(documents(session, texts).limit(0)).count() == 0
 
 
+def test_an_id_with_two_texts_loses_neither(session):
+    rng = random.Random(9)
+    copied, other = prose(rng, 80), prose(rng, 80)
+    rows = [(1, copied), (2, copied), (2, other), (3, other + " more"), (4, prose(rng, 80))]
+    kept = near_duplicates.keep_one_of_each(documents(session, rows)).collect()
+    assert {r.text for r in kept} >= {copied, other} and {r.doc_id for r in kept} == {1, 2, 4}
+
+
 def test_alignment_matches_dynamic_programming():
     rng = random.Random(8)
     for _ in range(200):
@@ -316,3 +324,13 @@ def test_tokens_match_the_library(session):
     assert sorted(map(repr, ((r.doc_id, r.ids) for r in encoded.collect()))) == sorted(repr((i, peer.encode_ordinary(t or ""))) for i, t in texts)
     back = byte_bpe.decode_documents(encoded, ranks).collect()
     assert sorted(map(repr, ((r.doc_id, bytes(r.decoded).decode()) for r in back))) == sorted(repr((i, t or "")) for i, t in texts)
+
+
+def test_checked_tokens_decode_to_the_text(session):
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    rows = [*odd_texts(random.Random(10)), (9, "naïve 你好 🙂  \n")]
+    docs = documents(session, rows)
+    got = byte_bpe.checked_tokens(docs, ranks, keep_ids=True).collect()
+    assert sorted((r.decoded_sha256 for r in got)) == sorted(hashlib.sha256((t or "").encode()).hexdigest() for _, t in rows)
+    apart = byte_bpe.encode_documents(docs, ranks).collect()
+    assert sorted((r.n_tokens, r.ids) for r in got) == sorted((len(r.ids), r.ids) for r in apart)
