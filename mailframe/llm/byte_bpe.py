@@ -37,7 +37,7 @@ LATIN_PATTERN = (
 )
 
 #: Remembered pieces and pairs are forgotten beyond this number, to bound memory.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -190,11 +190,9 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], id_column: str =
     return rows.mapInArrow(encode, f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
 
 
-def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", keep_ids: bool = False) -> DataFrame:
+def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id") -> DataFrame:
     """``(id, n_tokens, ids_sha256, decoded binary)`` of rows with ``ids``; null ids decode to nothing.
 
-    ``keep_ids`` adds the ids themselves.
-
     The checksum is of the ids as little-endian unsigned 32-bit integers.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(BytePairEncoder(ranks))
@@ -207,24 +205,46 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], id_column: str
                 yield pa.record_batch(
                     [part.column(0), pa.array([len(r) for r in rows], pa.int64()),
                      pa.array([hashlib.sha256(r.tobytes()).hexdigest() for r in rows], pa.string()),
-                     pa.array([shared.value.decode(r) for r in rows], pa.binary()), *([part.column("ids")] if keep_ids else [])],
-                    ["id", "n_tokens", "ids_sha256", "decoded", *(["ids"] if keep_ids else [])])
+                     pa.array([shared.value.decode(r) for r in rows], pa.binary())],
+                    ["id", "n_tokens", "ids_sha256", "decoded"])
 
     rows = encoded.select(F.col(id_column).alias("id"), "ids")
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(decode, f"id {kind}, n_tokens long, ids_sha256 string, decoded binary" + ", ids array<int>" * keep_ids).withColumnRenamed("id", id_column)
+    return rows.mapInArrow(decode, f"id {kind}, n_tokens long, ids_sha256 string, decoded binary").withColumnRenamed("id", id_column)
 
 
-def encode_and_decode(spark: SparkSession, docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """Encode the texts of ``docs``, decode the ids, and return checksums of both.
+def checked_tokens(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id", keep_ids: bool = False) -> DataFrame:
+    """Encode every ``text`` and decode its ids again, in one pass with one encoder per task.
 
-    ``folder`` holds ``byte_bpe_50k.tiktoken``; it defaults to TOKENIZER_DIR.
+    Returns ``(id, n_tokens, ids_sha256, decoded_sha256)``, with checksums like
+    those of :func:`decode_documents`; ``keep_ids`` adds the ids.  Null texts count as empty.
     """
-    ranks = read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    back = decode_documents(encode_documents(docs, ranks), ranks)
-    return back.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    shared = docs.sparkSession.sparkContext.broadcast(BytePairEncoder(ranks))
+    names = ["id", "n_tokens", "ids_sha256", "decoded_sha256", *(["ids"] if keep_ids else [])]
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared.value
+        for batch in batches:
+            for part in chunks(batch, "text"):
+                ids = [encoder.encode(t.as_py().decode("utf-8", "replace")) if t.is_valid else b"" for t in part.column("text").cast(pa.binary())]
+                back = [hashlib.sha256(encoder.decode(np.frombuffer(i, "<u4"))).hexdigest() for i in ids]
+                columns = [part.column("id"), pa.array([len(i) // 4 for i in ids], pa.int64()),
+                           pa.array([hashlib.sha256(i).hexdigest() for i in ids], pa.string()), pa.array(back, pa.string())]
+                if keep_ids:
+                    offsets = np.concatenate([[0], np.cumsum([len(i) // 4 for i in ids])]).astype(np.int32)
+                    columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), "<i4"))))
+                yield pa.record_batch(columns, names)
+
+    rows = docs.select(F.col(id_column).alias("id"), F.col("text").cast("string").alias("text"))
+    kind = rows.schema["id"].dataType.simpleString()
+    schema = f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * keep_ids
+    return rows.mapInArrow(check, schema).withColumnRenamed("id", id_column)
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token counts and checksums of every document: see :func:`encode_and_decode`."""
-    return encode_and_decode(spark, spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    """Token counts and checksums of every document: see :func:`checked_tokens`.
+
+    The vocabulary is ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    """
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return checked_tokens(spark.read.parquet(f"{tables_dir}/documents.parquet"), ranks)

@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,11 +72,11 @@ class QualityModel:
 
     def column(self, text: str | Column) -> Column:
         """The score of a text column."""
-        @F.pandas_udf("double")
-        def quality_score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @F.arrow_udf("double")
+        def quality_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                batch = pa.record_batch([pa.array(texts, pa.large_string(), from_pandas=True)], ["text"])
-                yield pd.Series(np.concatenate([self.score(text_statistics(c.column(0))) for c in chunks(batch, "text")] or [[]]), dtype=float)
+                parts = [self.score(text_statistics(c.column(0))) for c in chunks(pa.record_batch([texts], ["text"]), "text")]
+                yield pa.array(np.concatenate(parts or [[]]), pa.float64())
 
         return quality_score(text)
 
@@ -104,11 +103,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.1) -> Q
     ``shrinkage`` is the weight of the pooled covariance, and again of its
     diagonal.
     """
-    @F.pandas_udf("array<double>")
-    def statistics(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<double>")
+    def statistics(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            batch = pa.record_batch([pa.array(texts, pa.large_string(), from_pandas=True)], ["text"])
-            yield pd.Series([row for c in chunks(batch, "text") for row in text_statistics(c.column(0))], dtype=object)
+            rows = [row for c in chunks(pa.record_batch([texts], ["text"]), "text") for row in text_statistics(c.column(0))]
+            yield pa.array(rows, pa.list_(pa.float64()))
 
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("label"))
     rows = docs.select("doc_id", statistics("text").alias("x")).join(known, "doc_id").select("x", "label")
