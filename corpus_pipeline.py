@@ -46,8 +46,8 @@ def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     """
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     mixed = source_mixing.in_mixed_order(docs, keep_position=True).select(F.struct("doc_id", "mix_position").alias("row"), "text")
-    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(mixed, ranks, "row"), ranks, "row", keep_ids=True)
-    return decoded.select("row.doc_id", "ids", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), "row.mix_position")
+    tokens = byte_bpe.checked_tokens(mixed, ranks, "row", keep_ids=True)
+    return tokens.select("row.doc_id", "ids", "n_tokens", "ids_sha256", "decoded_sha256", "row.mix_position")
 
 
 STAGES = [
