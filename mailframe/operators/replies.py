@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailframe.operators.rows import keep_where
+from mailframe.operators.subjects import PAIR, busy_pairs, containing_subjects
 from mailframe.session import ensure_checkpoint_dir
 
 #: Delivery columns carried through the pair join by default.
@@ -114,8 +115,21 @@ def join_pairs(o: DataFrame, r: DataFrame, extra: Column | None = None) -> DataF
 
 
 def weighted_reply_pairs(deliveries: DataFrame, payload: tuple[str, ...] = PAIR_COLUMNS) -> DataFrame:
-    """Reply pairs of distinct rows with weight ``w`` = number of row pairs they stand for."""
-    return join_pairs(*pair_sides(deliveries, payload))
+    """Reply pairs of distinct rows with weight ``w`` = number of row pairs they stand for.
+
+    People who wrote each other a lot are joined by subject first, see
+    :mod:`mailframe.operators.subjects`, instead of comparing all their messages.
+    """
+    o, r = pair_sides(deliveries, payload)
+    busy = busy_pairs(deliveries)
+    if busy is None:
+        return join_pairs(o, r)
+    often = o.join(busy, PAIR, "left_semi")
+    matches = containing_subjects(often, r).toDF("m_sender", "m_recipient", "m_subject", "m_reply")
+    known = often.join(matches, (F.col("o_sender") == F.col("m_sender")) & (F.col("o_recipient") == F.col("m_recipient")) & (F.col("o_subject") == F.col("m_subject")))
+    same_reply = F.col("m_reply") == F.col("r_subject")
+    return join_pairs(o.join(busy, PAIR, "left_anti"), r).unionByName(
+        join_pairs(known, r, same_reply).drop("m_sender", "m_recipient", "m_subject", "m_reply"))
 
 
 #: Copies of a row that are listed in one array.

@@ -10,9 +10,9 @@ original then only needs the replies later than itself within its key.
 * The number of later replies and the earliest of them come from one window
   per key over originals and replies ordered by time.
 
-Work per busy pair is proportional to (distinct subjects x replies) plus a
-sort, where listing the pairs costs (originals x replies); a pair that trades
-thousands of messages on one recurring subject stays cheap.
+A pair that trades thousands of messages on one recurring subject stays cheap,
+where listing the pairs costs (originals x replies).  One that trades them on
+as many subjects does too, as :mod:`mailframe.operators.subjects` looks them up.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailframe.operators.scans import running
+from mailframe.operators.subjects import PAIR, busy_pairs, containing_subjects
 
 KEY = ["o_sender", "o_recipient", "o_subject"]
 
@@ -50,13 +51,14 @@ def _responses(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _match(keys: DataFrame, responses: DataFrame) -> DataFrame:
-    return keys.join(
-        responses,
-        (F.col("o_sender") == F.col("r_recipient"))
-        & (F.col("o_recipient") == F.col("r_sender"))
-        & F.col("r_subject").contains(F.col("o_subject")),
-    )
+def _match(keys: DataFrame, responses: DataFrame, busy: DataFrame | None) -> DataFrame:
+    """Join keys to their replies; those of ``busy`` pairs of people by subject first."""
+    same_people = (F.col("o_sender") == F.col("r_recipient")) & (F.col("o_recipient") == F.col("r_sender"))
+    if busy is None:
+        return keys.join(responses, same_people & F.col("r_subject").contains(F.col("o_subject")))
+    matches = containing_subjects(keys.join(busy, PAIR, "left_semi"), responses).withColumnRenamed("r_subject", "m_reply")
+    often = matches.join(responses, same_people & (F.col("m_reply") == F.col("r_subject"))).drop("m_reply")
+    return _match(keys.join(busy, PAIR, "left_anti"), responses, None).unionByName(often)
 
 
 def answered_originals(deliveries: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def answered_originals(deliveries: DataFrame) -> DataFrame:
     latest = _responses(deliveries).groupBy("r_sender", "r_recipient", "r_subject").agg(
         F.max("r_secs").alias("r_secs")
     )
-    reach = _match(keys, latest).groupBy(*KEY).agg(F.max("r_secs").alias("last_reply"))
+    reach = _match(keys, latest, busy_pairs(deliveries)).groupBy(*KEY).agg(F.max("r_secs").alias("last_reply"))
     return (
         originals.join(reach, KEY)
         .where(F.col("last_reply") - F.col("o_secs") >= 1)
@@ -88,7 +90,7 @@ def original_reply_facts(deliveries: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("r_n")
     )
     matched = (
-        _match(keys, replies_by_second)
+        _match(keys, replies_by_second, busy_pairs(deliveries))
         .groupBy(*KEY, F.col("r_secs").alias("secs"))
         .agg(F.sum("r_n").alias("r_n"))
     )
@@ -144,7 +146,7 @@ def thread_links(deliveries: DataFrame) -> DataFrame:
         .transform(_responses_with_id)
         .distinct()
     )
-    matched = _match(keys, replies).select(*KEY, "r_id", "r_secs")
+    matched = _match(keys, replies, busy_pairs(deliveries)).select(*KEY, "r_id", "r_secs")
     first = originals.groupBy(*KEY).agg(F.min(F.struct("o_secs", "o_id")).alias("_first")).select(
         *KEY, F.col("_first.o_id").alias("first_id"), F.col("_first.o_secs").alias("first_secs")
     )
@@ -223,7 +225,7 @@ def chain_depths(deliveries: DataFrame, checkpoint) -> DataFrame:
         "r_id", "r_sender", "r_recipient", "r_subject", "r_secs"
     ).distinct()
     matched = checkpoint(
-        _match(keys, replies)
+        _match(keys, replies, busy_pairs(deliveries))
         .select(*KEY, F.col("r_id").alias("node_id"), F.timestamp_seconds("r_secs").alias("node_date"))
         .distinct()
     )
