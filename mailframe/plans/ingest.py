@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailframe.operators.parse import explode_deliveries, parse_messages
-from mailframe.sources.archives import expand_archive_files, expand_archives, list_landed_archives
+from mailframe.sources.archives import expand_archives, read_archive_members
 from mailframe.sources.sequencefiles import read_sequencefiles, write_sequencefiles
 from mailframe.sources.tables import read_records, write_table
 
@@ -73,5 +73,5 @@ def ingest_landed_archives(spark: SparkSession, glob: str, destination: str,
     size can be ingested; their members are parsed as records named by
     member path.
     """
-    members = expand_archive_files(list_landed_archives(spark, glob)).select("path", "content")
+    members = read_archive_members(spark, glob).select("path", "content")
     return ingest_records(members, destination, partitions, strict)

@@ -88,14 +88,12 @@ def test_sequencefile_round_trip_is_block_compressed(spark, scratch):
 
 
 def test_expansion_by_path_streams_the_same_members(spark, scratch):
-    from mailframe.sources.archives import expand_archive_files, list_landed_archives, read_landed_archives
+    from mailframe.sources.archives import read_archive_members, read_landed_archives
 
     for i, (suffix, mode) in enumerate(SUFFIX_MODES.items()):
         with open(f"{scratch}/a{i}{suffix}", "wb") as handle:
             handle.write(build_archive(mode, members()))
-    listing = list_landed_archives(spark, f"{scratch}/a*")
-    assert "content" not in listing.columns
-    by_path = sorted((r.archive, r.path, bytes(r.content)) for r in expand_archive_files(listing).collect())
+    by_path = sorted((r.archive, r.path, bytes(r.content)) for r in read_archive_members(spark, f"{scratch}/a*").collect())
     by_content = sorted((r.archive, r.path, bytes(r.content))
                         for r in expand_archives(read_landed_archives(spark, f"{scratch}/a*")).collect())
     assert by_path == by_content and len(by_path) == 5 * sum(1 for _, d in members() if d is not None)
@@ -103,7 +101,7 @@ def test_expansion_by_path_streams_the_same_members(spark, scratch):
 
 def test_landed_archive_files_ingest_and_truncation(spark, scratch):
     from mailframe.plans.ingest import ingest_landed_archives
-    from mailframe.sources.archives import expand_archive_files, list_landed_archives
+    from mailframe.sources.archives import read_archive_members
     from mailframe.sources.tables import read_deliveries
     from mailframe.operators.parse import parse_deliveries
 
@@ -122,4 +120,41 @@ def test_landed_archive_files_ingest_and_truncation(spark, scratch):
     with open(f"{scratch}/cut/b.tar", "wb") as handle:
         handle.write(build_archive("w", [("maildir/x/1.", b"y" * 5000)])[:3000])
     with pytest.raises(Exception):
-        expand_archive_files(list_landed_archives(spark, f"{scratch}/cut/*")).collect()
+        read_archive_members(spark, f"{scratch}/cut/*").collect()
+
+
+def test_many_archives_are_read_member_by_member(spark, scratch):
+    import os
+
+    from mailframe.sources.archives import _member_source, read_archive_members
+
+    expected = []
+    for i in range(40):
+        os.makedirs(f"{scratch}/landing/{i % 3}", exist_ok=True)
+        size = 300_000 if i == 7 else 50
+        files = [(f"maildir/m{i}/{k}.", bytes([k]) * size) for k in range(20)]
+        expected += files
+        with open(f"{scratch}/landing/{i % 3}/a{i}.tar", "wb") as handle:
+            handle.write(build_archive("w", files))
+    open(f"{scratch}/landing/0/empty.tar", "wb").close()
+    open(f"{scratch}/landing/0/notes.txt", "w").close()
+
+    glob = f"{scratch}/landing/*/*.tar"
+    alone = read_archive_members(spark, glob, rebalance=False, shareBytes=1)
+    assert alone.rdd.getNumPartitions() >= 40
+    shared = read_archive_members(spark, glob, rebalance=False, shareBytes=200_000)
+    assert shared.rdd.getNumPartitions() < 10
+    for df in (alone, shared):
+        assert sorted((r.path, bytes(r.content)) for r in df.collect()) == sorted(expected)
+
+    # The largest archive holds 6 MB, but no more than one member and a batch are in memory.
+    reader = _member_source()({"path": glob, "batchBytes": "100000"}).reader(None)
+    sizes = [batch.nbytes for partition in reader.partitions() for batch in reader.read(partition)]
+    assert max(sizes) < 400_000 and sum(sizes) > 6_000_000
+
+
+def test_a_folder_without_archives_has_no_members(spark, scratch):
+    from mailframe.sources.archives import read_archive_members
+
+    assert read_archive_members(spark, f"{scratch}/*.tar").collect() == []
+    assert read_archive_members(spark, scratch).collect() == []
