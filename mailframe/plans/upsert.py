@@ -3,24 +3,25 @@
 Mail records can arrive again (a path repacked with new content) or anew.
 Each run replaces a path's delivery rows instead of adding duplicates.
 
-Layout: rows are spread over ``buckets`` by a hash of ``path``, and each
-bucket keeps versions ``<root>/bucket=<b>/v=<n>/``; a version counts once its
-``_COMMITTED`` marker exists.  A run only rewrites the buckets its records
-touch: for each such bucket, the new version is the latest version minus the
-rows of the run's paths, plus the run's freshly parsed rows, written in one
-Spark job and then moved into place bucket by bucket.  A path lives in one
-bucket and the per-bucket merge is idempotent, so rerunning the same input
-leaves the table unchanged and a run stopped half way is completed by running
-it again.  New versions always get a number past every existing folder, so
-nothing a stopped run left behind is read or removed; older versions are kept
-for readers that are still scanning them.
+Rows lie in buckets by extendible hashing: a bucket holds the paths whose hash
+ends in certain bits, and splits by the next bits when it would hold too many
+paths.  A run rewrites only the buckets that its paths fall into, so each touched
+path costs at most one bucket of work, however large the table grows.
+
+Layout: a run writes its buckets below ``<root>/data/<run>/``, then a list of all
+current buckets as ``<root>/snapshots/<n>/``, which counts once its
+``_COMMITTED`` marker exists.  So a run takes effect as a whole or not at all; what a
+stopped run left behind is never read or removed, and running the same input
+again leaves the table's rows unchanged.  Older buckets are kept for readers
+that are still scanning them.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,99 +31,101 @@ from mailframe.schema import DELIVERIES
 #: Stored columns: the record path, then the delivery columns.
 PATH_DELIVERIES = T.StructType([T.StructField("path", T.StringType(), True), *DELIVERIES.fields])
 MARKER = "_COMMITTED"
-BUCKETS = "_buckets="
+
+#: Paths that a bucket holds before it splits.
+BUCKET_PATHS = 200_000
+
+
+@dataclass(frozen=True)
+class Bucket:
+    """The paths whose hash ends in the ``depth`` bits of ``bits``, and the folder with their rows, if any."""
+
+    depth: int
+    bits: int
+    paths: int = 0
+    folder: str | None = None
+
+    @property
+    def name(self) -> str:
+        return f"b{self.depth}_{self.bits}"
+
+    def split(self, times: int) -> list[Bucket]:
+        """The ``2 ** times`` buckets, still empty, that together take this one's place."""
+        return [Bucket(self.depth + times, self.bits | more << self.depth) for more in range(1 << times)]
+
+
+BUCKET_LIST = "depth int, bits long, paths long, folder string"
 
 
 class PathKeyedDeliveries:
     """A delivery table whose rows are replaced per record path."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, bucket_paths: int = BUCKET_PATHS):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
+        self.bucket_paths = bucket_paths
+        self._Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-        self._check_buckets()
-
-    def _check_buckets(self) -> None:
-        """The number of buckets belongs to the table: keep it there and refuse another one."""
-        root = self._Path(self.root)
-        names = [s.getPath().getName() for s in self._fs.listStatus(root)] if self._fs.exists(root) else []
-        stored = [int(n.removeprefix(BUCKETS)) for n in names if n.startswith(BUCKETS)]
-        if stored and stored != [self.buckets]:
-            raise ValueError(f"{self.root} has {stored[0]} buckets, not {self.buckets}")
-        if not stored:
-            self._fs.create(self._Path(self.root, f"{BUCKETS}{self.buckets}")).close()
-
-    def _bucket(self, path_col: str = "path"):
-        return F.pmod(F.xxhash64(F.col(path_col)), F.lit(self.buckets)).cast("int")
-
-    def current_versions(self) -> dict[int, str]:
-        """Latest committed version folder of every bucket."""
-        root = self._Path(self.root)
-        found: dict[int, tuple[int, str]] = {}
-        if not self._fs.exists(root):
-            return {}
-        for bucket_status in self._fs.listStatus(root):
-            name = bucket_status.getPath().getName()
-            if not (bucket_status.isDirectory() and name.startswith("bucket=")):
-                continue
-            bucket = int(name.split("=", 1)[1])
-            for version_status in self._fs.listStatus(bucket_status.getPath()):
-                vname = version_status.getPath().getName()
-                if vname.startswith("v=") and self._fs.exists(self._Path(version_status.getPath(), MARKER)):
-                    version = int(vname.split("=", 1)[1])
-                    if bucket not in found or version > found[bucket][0]:
-                        found[bucket] = (version, version_status.getPath().toString())
-        return {b: p for b, (_, p) in found.items()}
-
-    def _next_version(self, bucket: int) -> int:
-        """One past every version folder of a bucket, committed or left over by a stopped run."""
-        folder = self._Path(f"{self.root}/bucket={bucket}")
-        if not self._fs.exists(folder):
-            return 0
-        numbers = [
-            int(status.getPath().getName().split("=", 1)[1])
-            for status in self._fs.listStatus(folder)
-            if status.getPath().getName().startswith("v=")
-        ]
-        return max(numbers, default=-1) + 1
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
+    def _snapshots(self) -> list[tuple[int, bool]]:
+        """Number of every snapshot folder and whether it was committed."""
+        folder = self._Path(f"{self.root}/snapshots")
+        statuses = self._fs.listStatus(folder) if self._fs.exists(folder) else []
+        return [(int(s.getPath().getName()), self._fs.exists(self._Path(s.getPath(), MARKER))) for s in statuses]
+
+    def buckets(self) -> list[Bucket]:
+        """The current buckets, which together cover every path; one row of the list per bucket."""
+        committed = [number for number, done in self._snapshots() if done]
+        if not committed:
+            return [Bucket(0, 0)]
+        rows = self.spark.read.schema(BUCKET_LIST).parquet(f"{self.root}/snapshots/{max(committed)}").collect()
+        return [Bucket(*row) for row in rows]
+
+    def read(self, buckets: list[Bucket] | None = None) -> DataFrame:
         """The current table (or only the given buckets)."""
-        versions = self.current_versions()
-        paths = [p for b, p in versions.items() if buckets is None or b in buckets]
-        if not paths:
+        folders = [b.folder for b in (self.buckets() if buckets is None else buckets) if b.folder]
+        if not folders:
             return self.spark.createDataFrame([], PATH_DELIVERIES)
-        return self.spark.read.schema(PATH_DELIVERIES).parquet(*paths)
+        return self.spark.read.schema(PATH_DELIVERIES).parquet(*folders)
+
+    def _placed(self, rows: DataFrame, buckets: list[Bucket]) -> DataFrame:
+        """Add the name of the ``bucket`` that each row's path falls into; other rows are dropped."""
+        deepest = max(b.depth for b in buckets)
+        table = self.spark.createDataFrame([(b.name, b.depth, b.bits) for b in buckets], "bucket string, depth int, bits long")
+        endings = F.expr(f"transform(sequence(0L, shiftleft(1L, {deepest} - depth) - 1), more -> bits | shiftleft(more, depth))")
+        slots = table.select("bucket", F.explode(endings).alias("slot"))
+        slot: Column = F.xxhash64("path").bitwiseAND(F.lit((1 << deepest) - 1))
+        return rows.withColumn("slot", slot).join(slots, "slot").drop("slot")
 
     def upsert(self, records: DataFrame) -> None:
         """Merge one run of ``(path, content)`` records into the table, keyed by path."""
-        run = (
-            records.select("path", "content", F.sha2(F.col("content"), 256).alias("digest"))
-            .dropDuplicates(["path", "digest"])
-            .withColumn("bucket", self._bucket())
-        )
-        touched = sorted(r.bucket for r in run.select("bucket").distinct().collect())
-        if not touched:
+        current = self.buckets()
+        arriving = self._placed(records.select("path"), current).groupBy("bucket").agg(F.count_distinct("path").alias("n"))
+        arriving = {row.bucket: row.n for row in arriving.collect()}
+        if not arriving:
             return
-        versions = self.current_versions()
-        fresh = explode_deliveries(parse_messages(run.select("path", "content")), keep=("path",))
-        previous = self.read(touched)
-        kept = previous.join(run.select("path").distinct(), "path", "left_anti")
-        merged = kept.unionByName(fresh.select(*PATH_DELIVERIES.fieldNames())).withColumn("bucket", self._bucket())
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        merged.repartition("bucket").write.partitionBy("bucket").parquet(staging)
+        touched, replacing = [b for b in current if b.name in arriving], []
         for bucket in touched:
-            version = self._next_version(bucket)
-            target = self._Path(f"{self.root}/bucket={bucket}/v={version}")
-            source = self._Path(f"{staging}/bucket={bucket}")
-            self._fs.mkdirs(target.getParent())
-            if self._fs.exists(source):
-                self._fs.rename(source, target)
-            else:
-                self._fs.mkdirs(target)  # every row of this bucket was replaced by nothing
-            self._fs.create(self._Path(target, MARKER)).close()
-        self._fs.delete(self._Path(staging), True)
+            times = 0
+            while bucket.paths + arriving[bucket.name] > self.bucket_paths << times:
+                times += 1
+            replacing += bucket.split(times)
+
+        run = records.select("path", "content", F.sha2(F.col("content"), 256).alias("digest")).dropDuplicates(["path", "digest"])
+        fresh = explode_deliveries(parse_messages(run.select("path", "content")), keep=("path",))
+        kept = self.read(touched).join(records.select("path").distinct(), "path", "left_anti")
+        merged = self._placed(kept.unionByName(fresh.select(*PATH_DELIVERIES.fieldNames())), replacing)
+        data = f"{self.root}/data/{uuid.uuid4().hex}"
+        merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(data)
+
+        written = self.spark.read.schema("path string, bucket string").parquet(data).groupBy("bucket").agg(F.count_distinct("path").alias("n"))
+        held = {row.bucket: row.n for row in written.collect()}
+        filled = [Bucket(b.depth, b.bits, held[b.name], f"{data}/bucket={b.name}") if b.name in held else b for b in replacing]
+        self._commit([b for b in current if b.name not in arriving] + filled)
+
+    def _commit(self, buckets: list[Bucket]) -> None:
+        """Make these the current buckets; the number is past every folder that a stopped run left."""
+        number = max((number for number, _ in self._snapshots()), default=-1) + 1
+        folder = f"{self.root}/snapshots/{number}"
+        self.spark.createDataFrame([astuple(b) for b in buckets], BUCKET_LIST).coalesce(1).write.parquet(folder)
+        self._fs.create(self._Path(folder, MARKER)).close()
