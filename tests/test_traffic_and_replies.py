@@ -116,6 +116,28 @@ def test_approx_top_is_close_to_exact(spark):
         assert abs(row.estimate - exact[row.recipient]) <= max(1, 0.05 * exact[row.recipient])
 
 
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_approx_top_senders_keep_their_bounds(spark, sf):
+    d = read_deliveries(spark, f"{tables(sf)}/stored_deliveries.parquet")
+    for top, exact in ((sketches.approx_top_broadcast_senders(d), traffic.broadcast_counts(d)), (sketches.approx_top_direct_recipients(d), traffic.direct_counts(d))):
+        exact = {r[0]: r[1] for r in exact.collect()}
+        third = sorted(exact.values(), reverse=True)[:3][-1]
+        top = {r[0]: r[1] for r in top.collect()}
+        assert len(top) == min(3, len(exact)) and all(exact[name] >= 0.9 * third for name in top)
+        assert all(abs(n - exact[name]) <= max(1, 0.05 * exact[name]) for name, n in top.items())
+
+
+def test_few_cells_find_the_heaviest_of_many_names(spark):
+    # Made-up mail: 20,000 people with three messages each, and four with thousands.
+    light = spark.range(60_000).selectExpr("concat('p', id % 20000) AS recipient", "concat('<', id, '>') AS id")
+    heavy = spark.range(40_000).selectExpr("concat('h', (id % 100) * (id % 100) div 2500) AS recipient", "concat('<h', id, '>') AS id")
+    rows = light.union(heavy).union(heavy).union(spark.createDataFrame([(None, None)], "recipient string, id string"))
+    exact = {r.recipient: r["count"] for r in heavy.groupBy("recipient").count().collect()}
+    top = sketches.heaviest(rows, "recipient", 4, cells=1000).collect()
+    assert {r.recipient for r in top} == set(exact) and len(exact) == 4
+    assert all(exact[r.recipient] * 0.95 <= r.estimate <= exact[r.recipient] * 1.05 + 200 for r in top)
+
+
 def test_copies_are_collapsed_before_the_join_shuffle(spark):
     d = read_deliveries(spark, f"{tables('odd')}/stored_deliveries.parquet")
     plan = replies.weighted_reply_pairs(d)._jdf.queryExecution().executedPlan().toString()
