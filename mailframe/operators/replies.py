@@ -230,6 +230,17 @@ def closest_pairs(deliveries: DataFrame, k: int, payload: tuple[str, ...] = PAIR
     return join_pairs(o.withColumn("o_secs", _secs("o_")).join(answered, [*KEY, "o_secs"], "left_semi"), r)
 
 
+def longest_needed_wait(deliveries: DataFrame, k: int) -> int:
+    """Seconds within which the ``k`` fastest replies came; the whole time covered if fewer originals were answered."""
+    from mailframe.operators.reply_facts import original_reply_facts
+
+    waits = original_reply_facts(deliveries).select("first_gap").orderBy("first_gap").limit(k).collect()
+    if len(waits) == k:
+        return waits[-1].first_gap
+    first, last = deliveries.agg(F.min(_secs("")), F.max(_secs(""))).first()
+    return max(1, (last or 0) - (first or 0))
+
+
 def fastest_responses(deliveries: DataFrame, k: int = 5, banded: bool = True) -> DataFrame:
     """The ``k`` reply pairs with the smallest response time (ties by id and subjects, NULL first).
 

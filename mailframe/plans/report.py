@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailframe.operators.replies import fastest_responses
+from mailframe.operators.replies import fastest_responses, longest_needed_wait
 from mailframe.operators.traffic import top_broadcast_senders, top_direct_recipients
 from mailframe.session import ensure_checkpoint_dir
 from mailframe.sources.pickles import read_pickled_rows
@@ -172,7 +172,7 @@ FROM p
 """
 
 
-#: The three questions as Spark SQL over the view ``emails``.
+#: The three questions as Spark SQL over the view ``emails``; ``:longest`` is a time in which enough replies came.
 EMAILS_QUESTIONS = {
     "direct": """
 SELECT recipient AS name, count(DISTINCT id) AS value FROM emails WHERE recipients_count = 1
@@ -183,12 +183,8 @@ SELECT sender AS name, count(DISTINCT id) AS value FROM emails WHERE recipients_
 GROUP BY sender ORDER BY value DESC, name NULLS FIRST LIMIT 3
 """,
     "response": """
-SELECT o.id AS name, unix_seconds(r.date) - unix_seconds(o.date) AS value,
-       o.subject AS original_subject, r.subject AS response_subject, o.sender AS sender
-FROM emails o JOIN emails r
-  ON r.recipient = o.sender AND r.sender = o.recipient AND contains(r.subject, o.subject)
- AND unix_seconds(r.date) - unix_seconds(o.date) >= 1
-WHERE o.subject <> ''
+SELECT id AS name, response_time AS value, original_subject, response_subject, sender
+FROM emails_replies_within(:longest)
 ORDER BY value, name NULLS FIRST, original_subject NULLS FIRST, response_subject NULLS FIRST, sender NULLS FIRST LIMIT 5
 """,
 }
@@ -201,12 +197,13 @@ def pickled_rows_report(spark: SparkSession, location: str) -> DataFrame:
     Returns ``(section, rank, name, value, original_subject, response_subject,
     sender)``; the last three are NULL but for responses.
     """
-    register_emails_view(read_pickled_rows(spark, location))
+    emails = register_emails_view(read_pickled_rows(spark, location))
+    longest = longest_needed_wait(emails, 5)
     orders = {"direct": "value DESC, name", "broadcast": "value DESC, name NULLS FIRST",
               "response": "value, name NULLS FIRST, original_subject NULLS FIRST, response_subject NULLS FIRST, sender NULLS FIRST"}
     parts = []
     for section, question in EMAILS_QUESTIONS.items():
-        answer = spark.sql(question)
+        answer = spark.sql(question, {"longest": longest})
         for column in ("original_subject", "response_subject", "sender"):
             if column not in answer.columns:
                 answer = answer.withColumn(column, F.lit(None).cast("string"))

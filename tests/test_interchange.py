@@ -2,9 +2,12 @@
 
 import datetime
 
+import pytest
 from pyspark import StorageLevel
+from pyspark.sql import functions as F
 
-from mailframe.operators import traffic
+from mailframe.operators import replies, traffic
+from mailframe.plans import report
 from mailframe.schema import DELIVERIES
 from mailframe.sources.pickles import read_pickled_rows, write_pickled_rows
 from mailframe.sources.tables import read_deliveries, write_table
@@ -47,3 +50,22 @@ def test_sql_over_emails_view(spark):
         assert normalize(rows) == normalize(traffic.direct_counts(d).collect())
     finally:
         view.unpersist()
+
+
+@pytest.mark.parametrize("seconds", [1, 3600, 10**9])
+def test_sql_function_gives_the_replies_within_a_time(spark, seconds):
+    d = read_deliveries(spark, f"{tables('odd')}/stored_deliveries.parquet")
+    register_emails_view(d, "mail")
+    got = spark.sql("SELECT * FROM mail_replies_within(:seconds)", {"seconds": seconds})
+    pairs = replies.reply_pairs(d).where(F.col("response_time") <= seconds).select(*got.columns)
+    assert normalize(got.collect()) == normalize(pairs.collect())
+    assert "BroadcastNestedLoopJoin" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_sql_report_answers_like_the_report(spark, scratch, sf):
+    d = read_deliveries(spark, f"{tables(sf)}/stored_deliveries.parquet")
+    write_pickled_rows(d, f"{scratch}/rows")
+    assert normalize(report.pickled_rows_report(spark, f"{scratch}/rows").collect()) == normalize(report.mail_report(d).collect())
+    write_pickled_rows(d.limit(0), f"{scratch}/none")
+    assert report.pickled_rows_report(spark, f"{scratch}/none").collect() == []
