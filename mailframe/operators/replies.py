@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from mailframe.operators.rows import keep_where
 from mailframe.operators.subjects import PAIR, busy_pairs, containing_subjects
+from mailframe.schema import BETWEEN
 from mailframe.session import ensure_checkpoint_dir
 
 #: Delivery columns carried through the pair join by default.
@@ -120,6 +121,8 @@ def weighted_reply_pairs(deliveries: DataFrame, payload: tuple[str, ...] = PAIR_
     People who wrote each other a lot are joined by subject first, see
     :mod:`mailframe.operators.subjects`, instead of comparing all their messages.
     """
+    if set(BETWEEN) <= set(deliveries.columns):
+        return _pairs_between(deliveries, payload)
     o, r = pair_sides(deliveries, payload)
     busy = busy_pairs(deliveries)
     if busy is None:
@@ -132,6 +135,20 @@ def weighted_reply_pairs(deliveries: DataFrame, payload: tuple[str, ...] = PAIR_
         join_pairs(known, r, same_reply).drop("m_sender", "m_recipient", "m_subject", "m_reply"))
 
 
+def _pairs_between(deliveries: DataFrame, payload: tuple[str, ...]) -> DataFrame:
+    """Weighted reply pairs of a table stored by correspondents, joined on them alone.
+
+    Both sides keep the layout of the stored table, so no delivery is shuffled.
+    Between two people a reply goes the other way, unless somebody writes to themselves.
+    """
+    o, r = pair_sides(deliveries, (*payload, *BETWEEN))
+    same = [F.col(f"o_{c}") == F.col(f"r_{c}") for c in BETWEEN]
+    back = (F.col("o_sender") != F.col("r_sender")) | (F.col("o_sender") == F.col("o_recipient"))
+    gap = _secs("r_") - _secs("o_")
+    pairs = o.join(r, same[0] & same[1] & back & F.col("r_subject").contains(F.col("o_subject")) & (gap >= 1))
+    return pairs.select("*", gap.alias("response_time"), (F.col("o_n") * F.col("r_n")).alias("w")).drop(*(f"{side}_{c}" for side in "or" for c in BETWEEN))
+
+
 #: Copies of a row that are listed in one array.
 COPIES_AT_ONCE = 1 << 20
 

@@ -44,3 +44,6 @@ ARCHIVES = T.StructType(
         T.StructField("content", T.BinaryType(), True),
     ]
 )
+
+#: Further columns of deliveries stored by correspondents: the two people of a row in code-point order.
+BETWEEN = ("first_person", "second_person")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailframe.schema import ARCHIVES, BLOBS, DELIVERIES, MESSAGES
+from mailframe.schema import ARCHIVES, BETWEEN, BLOBS, DELIVERIES, MESSAGES
 
 
 def bind(df: DataFrame, schema) -> DataFrame:
@@ -52,3 +52,25 @@ def write_table(df: DataFrame, destination: str, partitions: int | None = None)
         df = df.repartition(partitions)
     df.write.mode("overwrite").parquet(destination)
     return destination
+
+
+def write_by_correspondents(deliveries: DataFrame, table: str, location: str, buckets: int = 200) -> None:
+    """Store deliveries at a new ``location`` so that all mail between two people lies in one bucket.
+
+    The catalog knows it as ``table``.  Reply pairs over the stored table need no
+    shuffle, which pays when it is asked again and again.  Choose ``buckets`` so
+    that one fits a task, about 1 GB each.
+    """
+    people = dict(zip(BETWEEN, (F.least("sender", "recipient"), F.greatest("sender", "recipient"))))
+    (deliveries.withColumns(people).repartition(buckets, *BETWEEN)
+     .write.bucketBy(buckets, *BETWEEN).sortBy(*BETWEEN).format("parquet").option("path", location).saveAsTable(table))
+
+
+def read_by_correspondents(spark: SparkSession, table: str, location: str, buckets: int = 200) -> DataFrame:
+    """The deliveries that :func:`write_by_correspondents` stored, also where the catalog doesn't know them yet."""
+    if not spark.catalog.tableExists(table):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(location).schema)
+        between = ", ".join(BETWEEN)
+        escaped = location.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY ({between}) SORTED BY ({between}) INTO {buckets} BUCKETS LOCATION '{escaped}'")
+    return spark.table(table)
