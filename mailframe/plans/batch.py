@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailframe.operators import audit, copies, parse, people, replies, search, sketches, traffic
+from mailframe.operators import audit, copies, lookalikes, parse, people, reach, replies, search, sketches, traffic
 from mailframe.plans import ingest, report
 from mailframe.session import scratch_path
 from mailframe.sources import archives as archive_source
@@ -373,6 +373,20 @@ def people_traffic(spark, tables_dir):
                                  spark.read.parquet(tables.table_path(tables_dir, "address_book")))
 
 
+def information_reach(spark, tables_dir):
+    """Everyone who could have known what the heaviest broadcast sender knew at their first mail."""
+    deliveries = _deliveries(spark, tables_dir)
+    start = reach.default_start(deliveries)
+    if start is None:
+        return spark.createDataFrame([], "person string, informed_at timestamp, informed_by string")
+    return reach.information_reach(deliveries, *start)
+
+
+def lookalike_addresses(spark, tables_dir):
+    """Mail addresses that differ by a character or two."""
+    return lookalikes.lookalike_addresses(_deliveries(spark, tables_dir))
+
+
 def search_mail(spark, tables_dir, words=("contract", "amendment")):
     """Every message that holds all search words, by relevance, through a stored word index."""
     location = scratch_path(spark, "word-index")
