@@ -22,7 +22,7 @@ def _held_out(key) -> F.Column:
 
 
 def folder_examples(records: DataFrame) -> DataFrame:
-    """Filed mail records as labelled examples: ``path, id, folder, text, body, held_out``.
+    """Filed mail records as labelled examples: ``path, id, owner, folder, text, body, held_out``.
 
     The label is the FOLDER part of ``maildir/OWNER/FOLDER/NAME``.  The text
     combines flags (the owner's surname in the sender or recipient list, a
@@ -66,6 +66,7 @@ def folder_examples(records: DataFrame) -> DataFrame:
     return headers.select(
         "path",
         F.col("message_id").alias("id"),
+        "owner",
         "folder",
         F.lower(text).alias("text"),
         F.lower(F.coalesce("body", F.lit(""))).alias("body"),
@@ -78,17 +79,22 @@ def folder_classifier(records: DataFrame, num_features: int = 1 << 16, smoothing
 
     Pipeline: tokens, hashed term counts, then multinomial naive Bayes.  The
     words of a body, however long, weigh as much together as one header term.
-    Naive Bayes
-    fits in one aggregation pass whatever the number of folders.
-    Predictions have ``path, folder, predicted_folder, held_out``.
+    Naive Bayes fits in one aggregation pass whatever the number of folders.
+    A message goes to the likeliest folder that its own mailbox had mail in; only in a
+    mailbox without any, all folders count.  Predictions have ``path, folder,
+    predicted_folder, held_out``.  Without mail to learn from the model is None
+    and there are no predictions.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, RegexTokenizer, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer, StringIndexer, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
 
     examples = folder_examples(records)
     train = keep_where(examples, ~F.col("held_out"))
     test = keep_where(examples, F.col("held_out"))
+    if train.isEmpty():
+        return None, train.select("path", "folder", F.col("folder").alias("predicted_folder"), "held_out")
     labels = StringIndexer(inputCol="folder", outputCol="label", handleInvalid="keep").fit(train)
     pipeline = Pipeline(stages=[
         labels,
@@ -99,11 +105,14 @@ def folder_classifier(records: DataFrame, num_features: int = 1 << 16, smoothing
         Normalizer(inputCol="body_terms", outputCol="body_shares", p=1.0),
         VectorAssembler(inputCols=["header_terms", "body_shares"], outputCol="features"),
         NaiveBayes(modelType="multinomial", smoothing=smoothing),
-        IndexToString(inputCol="prediction", outputCol="predicted_folder", labels=labels.labels + ["__unseen__"]),
     ])
     model = pipeline.fit(train)
-    predictions = model.transform(test).select("path", "folder", "predicted_folder", "held_out")
-    return model, predictions
+    own = labels.transform(train).groupBy("owner").agg(F.collect_set(F.col("label").cast("int")).alias("own"))
+    scored = model.transform(test).select("path", "owner", "folder", "held_out", "prediction", vector_to_array("rawPrediction").alias("logs"))
+    likeliest = F.array_max(F.transform("own", lambda label: F.struct(F.get("logs", label).alias("log"), label.alias("label"))))["label"]
+    names = F.array(*map(F.lit, labels.labels))
+    predicted = F.get(names, F.coalesce(likeliest, F.col("prediction").cast("int"))).alias("predicted_folder")
+    return model, scored.join(own, "owner", "left").select("path", "folder", predicted, "held_out")
 
 
 def reply_examples(deliveries: DataFrame) -> DataFrame:
@@ -154,7 +163,8 @@ def reply_likelihood_model(deliveries: DataFrame, max_iter: int = 100):
     """Fit a logistic model of whether an answerable message draws a reply.
 
     Returns ``(model, held-out predictions)`` with ``id, answered,
-    probability`` (of a reply) and ``held_out``.
+    probability`` (of a reply) and ``held_out``.  Without messages to learn from the
+    model is None and there are no predictions.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -162,12 +172,15 @@ def reply_likelihood_model(deliveries: DataFrame, max_iter: int = 100):
     from pyspark.ml.functions import vector_to_array
 
     examples = reply_examples(deliveries)
+    train = keep_where(examples, ~F.col("held_out"))
+    if train.isEmpty():
+        return None, train.select("id", "answered", F.lit(None).cast("double").alias("probability"), "held_out")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=REPLY_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(labelCol="answered", maxIter=max_iter, regParam=0.001),
     ])
-    model = pipeline.fit(keep_where(examples, ~F.col("held_out")))
+    model = pipeline.fit(train)
     scored = model.transform(keep_where(examples, F.col("held_out")))
     predictions = scored.select(
         "id", "answered", F.get(vector_to_array("probability"), 1).alias("probability"), "held_out"

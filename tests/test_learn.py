@@ -3,6 +3,7 @@
 from collections import Counter
 
 from mailframe.operators import learn
+from mailframe.operators.topics import mail_topics
 from mailframe.sources.tables import read_deliveries, read_records
 
 from tests.conftest import tables
@@ -15,7 +16,15 @@ def test_folder_classifier_beats_majority(spark):
     assert rows and all(r.held_out for r in rows)
     accuracy = sum(r.folder == r.predicted_folder for r in rows) / len(rows)
     majority = Counter(r.folder for r in rows).most_common(1)[0][1] / len(rows)
-    assert accuracy > majority, (accuracy, majority)
+    assert accuracy > majority + 0.03, (accuracy, majority)
+
+
+def test_nothing_is_learned_from_empty_tables(spark):
+    records = spark.createDataFrame([], "path string, content binary")
+    deliveries = read_deliveries(spark, f"{tables('sf0.001')}/stored_deliveries.parquet").limit(0)
+    assert learn.folder_classifier(records)[1].collect() == []
+    assert learn.reply_likelihood_model(deliveries)[1].collect() == []
+    assert mail_topics(records).collect() == []
 
 
 def test_reply_model_ranks_answered_mail_higher(spark):
