@@ -80,8 +80,14 @@ def test_two_circles_are_two_communities(spark):
     assert len(set(found.values())) == 2 and all(found[a] == found[a[0] + "0"] for a in found)
 
 
-def test_a_table_keeps_its_number_of_buckets(spark, scratch):
-    PathKeyedDeliveries(spark, f"{scratch}/t", 8)
-    PathKeyedDeliveries(spark, f"{scratch}/t", 8)
-    with pytest.raises(ValueError, match="has 8 buckets"):
-        PathKeyedDeliveries(spark, f"{scratch}/t", 64)
+def test_a_table_opened_with_another_bucket_size_keeps_its_rows(spark, scratch):
+    # Made-up mail; the second and third run hold paths that are stored already.
+    def mail(numbers, to):
+        rows = [(f"maildir/x/inbox/{n}.", f"Message-ID: <{n}>\nFrom: s\nTo: {to}\n\n".encode()) for n in numbers]
+        return spark.createDataFrame(rows, "path string, content binary")
+
+    PathKeyedDeliveries(spark, f"{scratch}/t", 8).upsert(mail(range(60), "a"))
+    PathKeyedDeliveries(spark, f"{scratch}/t", 1000).upsert(mail(range(20, 80), "b"))
+    PathKeyedDeliveries(spark, f"{scratch}/t", 3).upsert(mail(range(70, 90), "c"))
+    got = sorted((r.id, r.recipient) for r in PathKeyedDeliveries(spark, f"{scratch}/t").read().collect())
+    assert got == sorted((f"<{n}>", "a" if n < 20 else "b" if n < 70 else "c") for n in range(90))
