@@ -2,10 +2,13 @@
 
 Every dimension of a block of vectors is a list sorted by value.  The lists are
 read in step, from the large end where the query is positive and from the small
-end where it is negative.  What was read bounds each vector's score from below
-and above: a value not read yet lies between the last one read and the end of
-the list.  A query is done when no vector outside its best k can still reach
-them; only then are the scores of those left worked out.
+end where it is negative.  The products read so far are the known part of a
+score.  Two things bound the rest from below and above: an unread value lies
+between the last one read and the end of its list; and as a vector comes with its
+length, the length of its unread part is known, and no inner product exceeds the
+product of both lengths.  Reading stops when few vectors can still be among the
+best k, at the latest when the lists end and the bounds meet.  Only the scores of
+those vectors are worked out.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ BLOCK_VECTORS, BLOCK_QUERIES = 8192, 2048
 SLICE = 256
 
 #: Parts of the lists that have been read when the bounds are compared.
-DEPTHS = (0.15, 0.35, 0.6)
+DEPTHS = (0.4, 0.65, 0.8, 0.9, 1.0)
 
 
 def _matrix(table: pa.Table, width: int) -> np.ndarray:
@@ -35,54 +38,62 @@ def _matrix(table: pa.Table, width: int) -> np.ndarray:
 
 
 def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
-    """Best ``k`` of a block for each query, as arrays of query index, vector index and score.
+    """Best ``k`` of a block for each query: arrays of query index, vector index, score and part of the lists read.
 
     Higher scores come first, then smaller ids; a query's own id is left out.
     """
-    n = len(ids)
-    up, down = np.maximum(queries, 0), np.minimum(queries, 0)
-    largest = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * queries.shape[1]
+    n, width = vectors.shape
+    largest = width * max(np.abs(queries).max(initial=0), np.abs(vectors).max(initial=0)) ** 2
     # Sums of whole numbers below 2**53 are exact as floats, and much faster.
-    kind, slack = (np.float64, 0) if largest < 1 << 53 else (np.int64, 1e-12 * largest)
+    kind, slack = (np.float64, 1e-12 * largest) if largest < 1 << 53 else (np.int64, 1e-6 * largest)
     exact, exact_queries = vectors.astype(kind), queries.astype(kind)
-    lists = np.sort(vectors, axis=0)  # each column read from either end
-    low, high = lists[0], lists[-1]
+    lists, squares = np.sort(vectors, axis=0), vectors**2  # each column is read from either end
     open_queries, found = np.arange(len(query_ids)), []
-
-    def resolve(q: int, among: np.ndarray) -> None:
-        among = among[ids[among] != query_ids[q]]
-        score = (exact[among] @ exact_queries[q]).astype(np.int64)
-        best = np.lexsort((ids[among], -score))[:k]
-        found.append((np.full(len(best), q), among[best], score[best]))
-
-    for depth in DEPTHS if n > 4 * k else ():
-        read = int(n * depth)
-        top, bottom = lists[n - read], lists[read - 1]
-        a, b = up[open_queries], down[open_queries]
-        upper = a @ np.maximum(vectors, top).T + b @ np.minimum(vectors, bottom).T
-        lower = a @ np.where(vectors >= top, vectors, low).T + b @ np.where(vectors <= bottom, vectors, high).T
-        lower[query_ids[open_queries][:, None] == ids] = -np.inf
-        least = np.partition(lower, n - k, axis=1)[:, n - k]
-        rivals = upper >= (least - slack)[:, None]
-        done = rivals.sum(axis=1) <= max(8 * k, n // 20)
-        for row in np.flatnonzero(done):
-            resolve(open_queries[row], np.flatnonzero(rivals[row]))
-        open_queries = open_queries[~done]
-        if not len(open_queries):
+    for depth in DEPTHS:
+        read = max(1, int(n * depth)) if n else 0
+        if not read or not len(open_queries):
             break
-    for q in open_queries:  # the lists are read to the end
-        resolve(q, np.arange(n))
-    return [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
+        from_top, from_bottom = vectors >= lists[n - read], vectors <= lists[read - 1]
+        seen = [(side.T.astype(float), (vectors * side).T, (squares * side).T, (~side * last).T, (~side * end).T)
+                for side, last, end in ((from_top, lists[n - read], lists[0]), (from_bottom, lists[read - 1], lists[-1]))]
+        still_open = []
+        for at in range(0, len(open_queries), SLICE):
+            some = open_queries[at : at + SLICE]
+            asked = queries[some]
+            known, most, fewest = 0.0, 0.0, 0.0
+            query_rest, vector_rest = (asked**2).sum(1)[:, None], squares.sum(1)[None]
+            for sign, (there, values, squared, last, end) in zip((asked > 0, asked < 0), seen):
+                known = known + (asked * sign) @ values
+                most, fewest = most + (asked * sign) @ last, fewest + (asked * sign) @ end
+                query_rest = query_rest - (asked**2 * sign) @ there
+                vector_rest = vector_rest - sign.astype(float) @ squared
+            product = np.sqrt(np.maximum(query_rest, 0) * np.maximum(vector_rest, 0))
+            own = query_ids[some][:, None] == ids
+            lower = np.where(own, -np.inf, known + np.maximum(fewest, -product) - slack)
+            upper = known + np.minimum(most, product) + slack
+            least = np.partition(lower, max(0, n - k), axis=1)[:, max(0, n - k)]
+            rivals = (upper >= least[:, None]) & ~own
+            done = (rivals.sum(axis=1) <= max(4 * k, n // 20)) | (depth == DEPTHS[-1])
+            for row in np.flatnonzero(done):
+                among = np.flatnonzero(rivals[row])
+                score = (exact[among] @ exact_queries[some[row]]).astype(np.int64)
+                best = np.lexsort((ids[among], -score))[:k]
+                found.append((np.full(len(best), some[row]), among[best], score[best], np.full(len(best), depth)))
+            still_open.append(some[~done])
+        open_queries = np.concatenate(still_open)
+    return [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 4
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` vectors with the highest inner product for every query, ties to smaller ids.
 
-    Both tables have ``vec_id`` and ``v``, an array of whole numbers; null
-    arrays and elements are not allowed.  Returns ``(query_id, rank, vec_id,
-    score)``, with fewer ranks if there are fewer vectors.  Rows are dealt out in
-    blocks, and every block of queries meets every block of vectors.
+    Both tables have ``vec_id`` and ``v``, an array of whole numbers without
+    nulls.  Rows whose id or array is null take no part, and other columns are
+    ignored.  Returns ``(query_id, rank, vec_id, score)``, with fewer ranks if
+    there are fewer vectors.  Rows are dealt out in blocks, and every block of
+    queries meets every block of vectors.
     """
+    vectors, queries = (rows.select("vec_id", "v").dropna() for rows in (vectors, queries))
     counts = vectors.agg(F.count(F.lit(1)), F.max(F.size("v"))).first()
     n_queries, widest = queries.agg(F.count(F.lit(1)), F.max(F.size("v"))).first()
     vector_blocks, query_blocks = max(1, -(-counts[0] // BLOCK_VECTORS)), max(1, -(-n_queries // BLOCK_QUERIES))
@@ -94,12 +105,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
 
     def search(asked: pa.Table, there: pa.Table) -> pa.Table:
         query_ids, ids = asked.column("vec_id").to_numpy(), there.column("vec_id").to_numpy()
-        wanted, vectors_here, parts = _matrix(asked, width), _matrix(there, width), []
-        for a in range(0, len(query_ids), SLICE):
-            own = query_ids[a : a + SLICE]
-            q, x, score = search_block(wanted[a : a + SLICE], own, vectors_here, ids, k)
-            parts.append(pa.table({"query_id": pa.array(own[q], pa.int64()), "vec_id": pa.array(ids[x], pa.int64()), "score": pa.array(score, pa.int64())}))
-        return pa.concat_tables(parts)
+        q, x, score, _ = search_block(_matrix(asked, width), query_ids, _matrix(there, width), ids, k)
+        return pa.table({"query_id": pa.array(query_ids[q], pa.int64()), "vec_id": pa.array(ids[x], pa.int64()), "score": pa.array(score, pa.int64())})
 
     keys = ["query_block", "vector_block"]
     best = (

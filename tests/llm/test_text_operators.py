@@ -252,6 +252,22 @@ def test_vector_search_matches_all_scores(session, monkeypatch):
     assert sorted(map(tuple, got)) == want
     assert nearest_vectors.top_inner_products(rows.limit(0), rows.limit(0)).count() == 0
     assert nearest_vectors.top_inner_products(rows.where("vec_id < 3"), rows.where("vec_id = 0")).count() == 2
+    nameless = session.createDataFrame([(None, [99] * 8), (700, None)], "vec_id long, v array<long>")
+    again = nearest_vectors.top_inner_products(rows.union(nameless), rows.where("vec_id % 20 = 0").union(nameless), 5)
+    assert sorted(map(tuple, again.collect())) == want
+
+
+def test_reading_stops_before_the_lists_end():
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(3000, 64))
+    vectors = np.floor(256 * vectors / np.linalg.norm(vectors, axis=1)[:, None])
+    ids = np.arange(3000)
+    query, found, score, depth = nearest_vectors.search_block(vectors[:40], ids[:40], vectors, ids, 5)
+    for q in range(40):
+        exact = vectors @ vectors[q]
+        order = [i for i in np.lexsort((ids, -exact)) if i != q][:5]
+        assert found[query == q].tolist() == order and score[query == q].tolist() == exact[order].tolist()
+    assert depth.max() < 1
 
 
 def test_sources_stay_within_a_block_of_their_weights(session):
