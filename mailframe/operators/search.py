@@ -11,7 +11,7 @@ import math
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailframe.functions.headers import mail_body
@@ -21,12 +21,17 @@ from mailframe.operators.parse import extract_headers
 WORD_PATTERN = "[\\p{L}\\p{N}]+"
 
 
+def words_of(text: Column | str) -> Column:
+    """The words of a text in lower case; none for NULL."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN), F.lit(0)), F.lower)
+
+
 def build_word_index(records: DataFrame, location: str) -> None:
     """Index the words of the subject and body of every ``(path, content)`` record with headers."""
     spark = records.sparkSession
     headers = extract_headers(records.withColumn("body", mail_body("content")), keep=("body",))
-    words = F.concat(*[F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(WORD_PATTERN), F.lit(0)) for c in ("subject", "body")])
-    texts = headers.select("path", "subject", F.transform(words, F.lower).alias("words"))
+    texts = headers.select("path", "subject", F.concat(words_of("subject"), words_of("body")).alias("words"))
     # Numbers are final once written; searches do not read the column of words.
     (texts.select(F.monotonically_increasing_id().alias("record"), "path", "subject", F.size("words").alias("length"), "words")
      .write.parquet(f"{location}/records"))

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailframe.operators import audit, copies, lookalikes, parse, people, reach, replies, search, sketches, traffic
-from mailframe.plans import ingest, report
+from mailframe.operators import audit, copies, lookalikes, parse, people, phrases, quoted, reach, replies, search, sketches, traffic
+from mailframe.plans import ingest, report, review
 from mailframe.session import scratch_path
 from mailframe.sources import archives as archive_source
 from mailframe.sources import tables
@@ -394,6 +394,23 @@ def search_mail(spark, tables_dir, words=("contract", "amendment")):
     return search.search_index(spark, location, words)
 
 
+def deleted_mail_traces(spark, tables_dir):
+    """Messages that a mailbox's mail quotes but the mailbox does not hold."""
+    return quoted.deleted_mail_traces(_records(spark, tables_dir))
+
+
+def search_term_report(spark, tables_dir):
+    """Messages that each phrase of a search list finds; the subjects of stored mail are the list."""
+    subjects = _deliveries(spark, tables_dir).select(F.col("subject").alias("text"))
+    return phrases.search_term_report(_records(spark, tables_dir), subjects)
+
+
+def review_export(spark, tables_dir, words=("contract", "amendment")):
+    """Archived messages that hold all words, numbered by date, with their files packed in volumes."""
+    members = archive_source.expand_archives(_archives(spark, tables_dir)).select("path", "content")
+    return review.review_export(members, scratch_path(spark, "review"), words)
+
+
 def thread_summary(spark, tables_dir):
     """Size, participants, time span and opening subject of every conversation thread."""
     from mailframe.operators import graph
