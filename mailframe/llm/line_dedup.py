@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailframe.llm.spread import spread_join
+from mailframe.llm.spread import spread_join, whole_row
 from mailframe.session import scratch_path
 
 #: Words that a repeated run of lines must have to be removed.
@@ -88,20 +88,21 @@ def drop_repeated_lines(docs: DataFrame, passage_words: int = PASSAGE_WORDS) ->
     stands earlier in the corpus; the first place keeps it.  Of a line said again
     and again the first stays.  Texts that are copies end up empty.  Null texts
     stay null, and rows with the same id and text count as one document and come
-    out alike.  Other columns are kept; ``removed_lines`` is replaced.
+    out alike.  ``removed_lines`` is replaced; other columns are kept, whatever their names.
     """
     docs = docs.drop("removed_lines")
     runs = repeated_runs(docs.select("doc_id", "text"), passage_words).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
         F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_runs"))
-    joined = docs.join(runs, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    rows = docs.select(whole_row(docs).alias("row"))
+    joined = rows.join(runs, F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("row.text") == F.col("_hash")), "left")
     kept = F.expr("""
         array_join(flatten(transform(sequence(0, size(_runs)), i -> slice(
             _lines, if(i = 0, 0, _runs[i - 1].last + 1) + 1,
             if(i = size(_runs), size(_lines), _runs[i].first) - if(i = 0, 0, _runs[i - 1].last + 1)))), '\\n')""")
     removed = F.expr("aggregate(_runs, 0, (n, r) -> n + r.last - r.first + 1)")
-    cut = joined.withColumn("_lines", F.when(F.col("_runs").isNotNull(), F.split("text", "\n", -1)))
-    text = F.when(F.col("_runs").isNull(), F.col("text")).otherwise(kept)
-    return cut.select(*(text.alias(c) if c == "text" else F.col(c) for c in docs.columns),
+    cut = joined.withColumn("_lines", F.when(F.col("_runs").isNotNull(), F.split("row.text", "\n", -1)))
+    text = F.when(F.col("_runs").isNull(), F.col("row.text")).otherwise(kept)
+    return cut.select(*((text if c == "text" else F.col("row").getField(c)).alias(c) for c in docs.columns),
                       F.when(F.col("_runs").isNull(), 0).otherwise(removed).cast("long").alias("removed_lines"))
 
 

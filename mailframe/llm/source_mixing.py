@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mailframe.llm.spread import row_hash, whole_row
+
 #: Documents in a block.
 BLOCK_ROWS = 50
 
@@ -84,11 +86,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_rows: i
     without a source are one of their own.  Within a source the order is a hash
     of the row, so it is mixed and does not change; repeated rows are next to
     each other.  Positions are unique and rise, with gaps after a source's last
-    block.  A column named ``mix_position`` is replaced.
+    block.  A column named ``mix_position`` is replaced; all others are kept,
+    whatever their names and types.
     """
     docs = docs.drop("mix_position")
     name = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    rows = docs.withColumn("_source", name).withColumn("_hash", F.xxhash64(*docs.columns))
+    rows = docs.select(whole_row(docs).alias("row"), name.alias("_source"), row_hash(docs).alias("_hash"))
     sizes = docs.groupBy(name.alias("source")).agg(F.count(F.lit(1)).alias("n"))
     if weights is None:
         sizes = sizes.withColumn("weight", F.sqrt("n"))
@@ -101,7 +104,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_rows: i
     # Place of each row within its source: by bucket, then within the bucket.
     bucketed = rows.withColumn("_bucket", F.pmod("_hash", F.lit(max(1, -(-count // BUCKET_ROWS)))))
     in_bucket = Window.partitionBy("_source", "_bucket").orderBy("_hash")
-    counts = (docs.select(name.alias("_source"), F.xxhash64(*docs.columns).alias("_hash"))
+    counts = (docs.select(name.alias("_source"), row_hash(docs).alias("_hash"))
               .groupBy("_source", F.pmod("_hash", F.lit(max(1, -(-count // BUCKET_ROWS)))).alias("_bucket")).agg(F.count(F.lit(1)).alias("_n")))
     earlier = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_source", "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
@@ -109,13 +112,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, block_rows: i
               .withColumn("_place", F.col("_place") + F.col("_offset")).withColumn("_block", F.floor(F.col("_place") / block_rows)))
     plan = plan_blocks(sizes).select(F.col("source").alias("_source"), F.col("block").alias("_block"), F.col("slot").alias("_slot"))
     position = F.col("_slot") * block_rows + F.col("_place") % block_rows
-    return placed.join(plan, ["_source", "_block"]).select(*docs.columns, position.alias("mix_position"))
+    return placed.join(plan, ["_source", "_block"]).select("row.*", position.alias("mix_position"))
 
 
 def in_mixed_order(docs: DataFrame, weights: DataFrame | None = None, keep_position: bool = False) -> DataFrame:
     """The same rows and columns, laid out in the order of the mix; ``keep_position`` adds ``mix_position``."""
     mixed = mix_sources(docs, weights).repartitionByRange("mix_position").sortWithinPartitions("mix_position")
-    return mixed if keep_position else mixed.select(*docs.columns)
+    return mixed if keep_position or "mix_position" in docs.columns else mixed.drop("mix_position")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
