@@ -21,8 +21,6 @@ from mailframe.llm.words import Texts, chunks, ngram_hashes, read_texts, repeats
 BIN_BITS = 16
 #: Documents with a lower mean log ratio are rejected.
 THRESHOLD = -0.1
-#: At most this many trusted documents form the target, those with the smallest id hashes.
-TRUSTED_DOCUMENTS = 20_000
 
 
 def _bins(t: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -76,12 +74,10 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log ratio of target to corpus probability of every bin.
 
     The corpus counts cover every text of ``docs(doc_id, text)``; the target
-    counts those of at most :data:`TRUSTED_DOCUMENTS` ids of ``trusted``.
-    The result has a fixed size.
+    counts those of all ids in ``trusted``.  The result has a fixed size.
     """
-    chosen = (trusted.where(F.col("doc_id").isNotNull()).select("doc_id").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS))
-    marked = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("trusted", F.lit(True))), "doc_id", "left")
+    chosen = trusted.where(F.col("doc_id").isNotNull()).select("doc_id").distinct()
+    marked = docs.select("doc_id", "text").join(chosen.withColumn("trusted", F.lit(True)), "doc_id", "left")
     counts = (
         marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
         .mapInArrow(_count_bins, "bin long, raw long, target long")
