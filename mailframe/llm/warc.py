@@ -4,12 +4,15 @@ Writing: the headers of all captures are grouped by payload digest; of equal
 payloads one capture stays a response, and the others become revisit records
 that refer to it.  Reading: revisits are joined to their originals.
 
-Archives are written with Spark's text writer, whose line separator is the end
-of a WARC record, so they go to any file system and survive lost executors.
+Every record is a gzip member of its own, so readers can start at any of them.
+Tasks write files under passing names; those of the attempts that Spark accepted
+get their final names at the end, so a lost executor leaves no record twice.
 """
 
 from __future__ import annotations
 
+import gzip
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -22,7 +25,7 @@ from mailframe.session import scratch_path
 
 RECORD_END = "\r\n\r\n"
 
-#: Payload bytes that one archive file should hold at most, at the usual size of a page.
+#: Size at which an archive file is closed and the next one begun.
 FILE_BYTES = 32 << 20
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -64,7 +67,6 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     captures = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", base32_sha1(F.col("payload")))
-    n, size = captures.agg(F.count(F.lit(1)), F.sum(F.octet_length("payload"))).first()
     resolved = resolve_revisits(captures, least_bytes)
     url = F.replace(F.replace(F.coalesce(F.col("url"), F.lit("")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     revisit = F.col("original_id").isNotNull()
@@ -84,14 +86,43 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
         F.lit("Content-Type: application/http; msgtype=response"),
         F.concat(F.lit("Content-Length: "), F.octet_length("block").cast("string")),
     )
-    records = resolved.withColumn("block", block).select(F.concat(header, F.lit("\r\n\r\n"), F.col("block")).alias("value"))
-    # Payloads are shuffled once, for the join; a task that holds more than a file's worth writes several.
-    per_file = max(1, FILE_BYTES * n // max(1, size or 0))
-    records.write.option("lineSep", RECORD_END).option("compression", "gzip").option("maxRecordsPerFile", per_file).text(path)
+    records = resolved.withColumn("block", block).select(F.concat(header, F.lit("\r\n\r\n"), F.col("block"), F.lit(RECORD_END)).cast("binary").alias("record"))
+    _write_files(records, path)
+
+
+def _write_files(records: DataFrame, path: str) -> None:
+    """Write each binary ``record`` as a gzip member, in files of about :data:`FILE_BYTES`."""
+    from pyarrow import fs
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = fs.FileSystem.from_uri(path)
+        out, names = None, []
+        for batch in batches:
+            for record in batch.column(0):
+                if out is None:
+                    names.append(uuid.uuid4().hex)
+                    out = system.open_output_stream(f"{folder}/{names[-1]}.unfinished", compression=None)
+                out.write(gzip.compress(record.as_py(), 6, mtime=0))
+                if out.tell() >= FILE_BYTES:
+                    out.close()
+                    out = None
+        if out is not None:
+            out.close()
+        yield pa.RecordBatch.from_pydict({"name": pa.array(names, pa.string())})
+
+    system, folder = fs.FileSystem.from_uri(path)
+    system.create_dir(folder)
+    listed = scratch_path(records.sparkSession, "warc-files")
+    records.mapInArrow(write, "name string").write.parquet(listed)
+    for row in records.sparkSession.read.schema("name string").parquet(listed).toLocalIterator():
+        system.move(f"{folder}/{row.name}.unfinished", f"{folder}/{row.name}.warc.gz")
 
 
 def parse_records(chunks: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers (names in lower case) and block of each record in a stream of bytes."""
+    """Headers (names in lower case) and block of each record in a stream of bytes.
+
+    Raises ``ValueError`` if the stream ends within a record.
+    """
     held = bytearray()
 
     def more(size: int) -> bool:
@@ -105,32 +136,35 @@ def parse_records(chunks: Iterator[bytes]) -> Iterator[tuple[dict[str, str], byt
     while True:
         while (end := held.find(b"\r\n\r\n")) < 0:
             if not more(len(held) + 1):
+                if held:
+                    raise ValueError("archive ends within the header of a record")
                 return
         lines = held[:end].decode("utf-8", "replace").split("\r\n")[1:]
         headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
         size = int(headers["content-length"])
-        more(end + 4 + size + 4)
+        if not more(end + 4 + size + 4):
+            raise ValueError("archive ends within a record")
         yield headers, bytes(held[end + 4 : end + 4 + size])
         del held[: end + 8 + size]
 
 
 def _inflate(data: bytes) -> Iterator[bytes]:
-    """Unpack gzip data of one or more members, a part at a time."""
-    while data:
+    """Unpack gzip data of one or more members, a part at a time; a member that is cut off is an error."""
+    at, view = 0, memoryview(data)
+    while at < len(view):
         member = zlib.decompressobj(31)
-        for at in range(0, len(data), 1 << 20):
-            yield member.decompress(data[at : at + (1 << 20)])
-            if member.eof:
-                data = member.unused_data + data[at + (1 << 20) :]
-                break
-        else:
-            return
+        while not member.eof:
+            part = view[at : at + (1 << 16)]
+            if not part:
+                raise ValueError("archive ends within a gzip member")
+            yield member.decompress(part)
+            at += len(part) - len(member.unused_data)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """All records of gzipped WARC files: page id, type, ids, digest, address and payload.
 
-    Files are unpacked as a stream.  The payload of a revisit is null;
+    Files are unpacked as a stream, and one that is cut off fails the job.  The payload of a revisit is null;
     ``payload_bytes`` is its own only for responses.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,12 +1,14 @@
 """Operators on training text against brute force, round trips and held-out accuracy, on small rows made here."""
 
 import base64
+import gzip
 import hashlib
 import itertools
 import math
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -237,6 +239,25 @@ def test_archives_round_trip(session, tmp_path):
     assert {bytes(r.payload).decode() for r in records.where("payload IS NOT NULL").collect()} == {h or "" for _, _, h in pages}
 
 
+def test_archives_have_a_member_per_record_and_show_damage(session, tmp_path):
+    pages = session.createDataFrame([(i, "u", f"page {i} " * 50) for i in range(30)], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), str(tmp_path / "warc"))
+    files = list((tmp_path / "warc").glob("*.warc.gz"))
+    members = 0
+    for data in (f.read_bytes() for f in files):
+        while data:
+            member = zlib.decompressobj(31)
+            assert member.decompress(data).startswith(b"WARC/1.1\r\n") and member.eof
+            data, members = member.unused_data, members + 1
+    assert members == 30
+    whole = files[0].read_bytes()
+    for damaged in (whole[:-30], gzip.compress(gzip.decompress(whole)[:-30]), gzip.compress(gzip.decompress(whole) + b"WARC/1.1")):
+        with pytest.raises(ValueError, match="archive ends within"):
+            list(warc.parse_records(warc._inflate(damaged)))
+    warc.write_archives(pages.limit(0), str(tmp_path / "none"))
+    assert warc.read_archives(session, str(tmp_path / "none")).count() == 0
+
+
 def test_vector_search_matches_all_scores(session, monkeypatch):
     monkeypatch.setattr(nearest_vectors, "BLOCK_VECTORS", 150)
     monkeypatch.setattr(nearest_vectors, "BLOCK_QUERIES", 7)
@@ -303,6 +324,20 @@ def test_tokens_keep_the_order_of_the_mix(session, tmp_path):
     assert [r.doc_id for r in tokens.repartition(5).orderBy("mix_position").collect()] == want
 
 
+def test_columns_of_any_name_are_kept(session):
+    docs = documents(session, [(i, f"{'one more line ' * 20}\n{i}") for i in range(60)])
+    names = ["_source", "_hash", "_bucket", "_place", "_block", "_slot", "_id", "_runs", "_lines", "row", "a.b"]
+    docs = docs.selectExpr("*", *(f"concat('{n}', doc_id) AS `{n}`" for n in names), "map(doc_id, text) AS pairs")
+    want = {r.doc_id: r for r in docs.collect()}
+    mixed = source_mixing.in_mixed_order(docs)
+    assert mixed.columns == docs.columns and {r.doc_id: r for r in mixed.collect()} == want
+    cut = line_dedup.drop_repeated_lines(docs)
+    assert cut.columns == [*docs.columns, "removed_lines"]
+    for r in cut.collect():
+        assert [r[n] for n in names] == [want[r.doc_id][n] for n in names] and r.pairs == want[r.doc_id].pairs
+        assert r.text == (want[0].text if r.doc_id == 0 else str(r.doc_id))
+
+
 def test_mix_keeps_odd_rows(session):
     docs = documents(session, odd_texts(random.Random(10)))
     out = source_mixing.in_mixed_order(docs)
