@@ -77,7 +77,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     counts those of all ids in ``trusted``.  The result has a fixed size.
     """
     chosen = trusted.where(F.col("doc_id").isNotNull()).select("doc_id").distinct()
-    marked = docs.select("doc_id", "text").join(chosen.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    # Trusted ids grow with the corpus, so they are merged with the texts and never broadcast.
+    marked = docs.select("doc_id", "text").join(chosen.withColumn("trusted", F.lit(True)).hint("merge"), "doc_id", "left")
     counts = (
         marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
         .mapInArrow(_count_bins, "bin long, raw long, target long")
