@@ -103,12 +103,13 @@ def join_pairs(o: DataFrame, r: DataFrame, extra: Column | None = None) -> DataF
 
     The equi-keys are the directed correspondent pair; Spark shuffles each
     side on them, and adaptive execution can split a partition holding a
-    very busy pair across several tasks.
+    very busy pair across several tasks.  Stored mail is many times smaller than
+    its rows in memory, so neither side is ever broadcast by its file size.
     """
     cond = _match_condition()
     if extra is not None:
         cond = cond & extra
-    return o.join(r, cond, "inner").select(
+    return o.join(r.hint("merge"), cond, "inner").select(
         "*",
         (_secs("r_") - _secs("o_")).alias("response_time"),
         (F.col("o_n") * F.col("r_n")).alias("w"),
@@ -129,7 +130,7 @@ def weighted_reply_pairs(deliveries: DataFrame, payload: tuple[str, ...] = PAIR_
         return join_pairs(o, r)
     often = o.join(busy, PAIR, "left_semi")
     matches = containing_subjects(often, r).toDF("m_sender", "m_recipient", "m_subject", "m_reply")
-    known = often.join(matches, (F.col("o_sender") == F.col("m_sender")) & (F.col("o_recipient") == F.col("m_recipient")) & (F.col("o_subject") == F.col("m_subject")))
+    known = often.join(matches.hint("merge"), (F.col("o_sender") == F.col("m_sender")) & (F.col("o_recipient") == F.col("m_recipient")) & (F.col("o_subject") == F.col("m_subject")))
     same_reply = F.col("m_reply") == F.col("r_subject")
     return join_pairs(o.join(busy, PAIR, "left_anti"), r).unionByName(
         join_pairs(known, r, same_reply).drop("m_sender", "m_recipient", "m_subject", "m_reply"))

@@ -52,12 +52,16 @@ def _responses(deliveries: DataFrame) -> DataFrame:
 
 
 def _match(keys: DataFrame, responses: DataFrame, busy: DataFrame | None) -> DataFrame:
-    """Join keys to their replies; those of ``busy`` pairs of people by subject first."""
+    """Join keys to their replies; those of ``busy`` pairs of people by subject first.
+
+    Stored mail is many times smaller than its rows in memory, so no side is
+    broadcast by its file size, here and wherever originals meet their keys.
+    """
     same_people = (F.col("o_sender") == F.col("r_recipient")) & (F.col("o_recipient") == F.col("r_sender"))
     if busy is None:
-        return keys.join(responses, same_people & F.col("r_subject").contains(F.col("o_subject")))
+        return keys.join(responses.hint("merge"), same_people & F.col("r_subject").contains(F.col("o_subject")))
     matches = containing_subjects(keys.join(busy, PAIR, "left_semi"), responses).withColumnRenamed("r_subject", "m_reply")
-    often = matches.join(responses, same_people & (F.col("m_reply") == F.col("r_subject"))).drop("m_reply")
+    often = matches.join(responses.hint("merge"), same_people & (F.col("m_reply") == F.col("r_subject"))).drop("m_reply")
     return _match(keys.join(busy, PAIR, "left_anti"), responses, None).unionByName(often)
 
 
@@ -70,7 +74,7 @@ def answered_originals(deliveries: DataFrame) -> DataFrame:
     )
     reach = _match(keys, latest, busy_pairs(deliveries)).groupBy(*KEY).agg(F.max("r_secs").alias("last_reply"))
     return (
-        originals.join(reach, KEY)
+        originals.join(reach.hint("merge"), KEY)
         .where(F.col("last_reply") - F.col("o_secs") >= 1)
         .select(F.col("o_sender").alias("sender"), F.col("o_id").alias("id"))
         .distinct()
@@ -150,11 +154,11 @@ def thread_links(deliveries: DataFrame) -> DataFrame:
     first = originals.groupBy(*KEY).agg(F.min(F.struct("o_secs", "o_id")).alias("_first")).select(
         *KEY, F.col("_first.o_id").alias("first_id"), F.col("_first.o_secs").alias("first_secs")
     )
-    reply_links = matched.join(first, KEY).where(F.col("r_secs") > F.col("first_secs")).select(
+    reply_links = matched.join(first.hint("merge"), KEY).where(F.col("r_secs") > F.col("first_secs")).select(
         F.col("first_id").alias("src"), F.col("r_id").alias("dst")
     )
     last_reply = matched.groupBy(*KEY).agg(F.max("r_secs").alias("last_secs"))
-    chained = originals.join(last_reply, KEY).where(F.col("o_secs") < F.col("last_secs"))
+    chained = originals.join(last_reply.hint("merge"), KEY).where(F.col("o_secs") < F.col("last_secs"))
     return reply_links.unionByName(_chain(chained)).where(F.col("src") != F.col("dst")).distinct()
 
 

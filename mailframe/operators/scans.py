@@ -56,7 +56,7 @@ def running(events: DataFrame, keys: list[str], secs: str, tie: str, descending:
         *keys, "_bucket",
         *[_AGG[fn](f"_t_{name}").over(earlier).alias(f"_c_{name}") for name, (fn, _) in aggregates.items()],
     )
-    combined = scanned.join(carried, [*keys, "_bucket"])
+    combined = scanned.join(carried.hint("merge"), [*keys, "_bucket"])
     result = combined.select(
         *events.columns,
         *[_combine(fn, F.col(f"_i_{name}"), F.col(f"_c_{name}")).alias(name) for name, (fn, _) in aggregates.items()],

@@ -47,15 +47,15 @@ def candidate_subjects(originals: DataFrame, replies: DataFrame) -> DataFrame:
         length = F.when(F.char_length("o_subject") >= longer, longer).otherwise(length)
     asked = originals.select(*PAIR, "o_subject").distinct().withColumn("length", length)
     there = replies.select(F.col("r_recipient").alias("o_sender"), F.col("r_sender").alias("o_recipient"), "r_subject").distinct()
-    runs = there.join(asked.select(*PAIR, "length").distinct(), PAIR).withColumn("run", _runs("r_subject", "length"))
+    runs = there.join(asked.select(*PAIR, "length").distinct().hint("merge"), PAIR).withColumn("run", _runs("r_subject", "length"))
     found_in = runs.groupBy(*PAIR, "run").agg(F.count(F.lit(1)).alias("found_in"))
     # A run that no reply has stays without a number and comes first: then no reply contains the subject.
     rarest = (
-        asked.withColumn("run", _runs("o_subject", "length")).join(found_in, [*PAIR, "run"], "left")
+        asked.withColumn("run", _runs("o_subject", "length")).join(found_in.hint("merge"), [*PAIR, "run"], "left")
         .groupBy(*PAIR, "o_subject", "length").agg(F.min(F.struct("found_in", "run")).alias("least"))
         .where("least.found_in IS NOT NULL").select(*PAIR, "length", "o_subject", F.col("least.run").alias("run"))
     )
-    return rarest.join(runs, [*PAIR, "length", "run"]).select(*PAIR, "o_subject", "r_subject")
+    return rarest.join(runs.hint("merge"), [*PAIR, "length", "run"]).select(*PAIR, "o_subject", "r_subject")
 
 
 def containing_subjects(originals: DataFrame, replies: DataFrame) -> DataFrame:
