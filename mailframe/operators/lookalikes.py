@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Tasks over which addresses are spread before their omissions are listed.
+SPREAD = 96
+
 
 def bare_address(name: str) -> Column:
     """The lower-case address in a sender or recipient, also from ``Pat Doe <pat@x>``; NULL if there is none."""
@@ -37,8 +40,10 @@ def lookalike_addresses(deliveries: DataFrame, distance: int = 2) -> DataFrame:
     }[distance]
     # With two omissions the second may fall behind the end, which leaves out one character only.
     addresses = address_messages(deliveries)
-    left = addresses.select("address", F.explode(F.expr(f"array_distinct(concat(array(xxhash64(address)), {omissions}))")).alias("rest"))
-    met = left.join(left.withColumnRenamed("address", "other"), "rest").where("address < other").select("address", "other").distinct()
+    # Addresses are few and small, but the omissions of each are not: spread them over tasks first.
+    left = addresses.select("address").repartition(SPREAD, "address").select("address", F.explode(F.expr(f"array_distinct(concat(array(xxhash64(address)), {omissions}))")).alias("rest"))
+    # An address has hundreds of omissions, which Spark's size estimate leaves out: without the hint it may broadcast them all.
+    met = left.join(left.withColumnRenamed("address", "other").hint("merge"), "rest").where("address < other").select("address", "other").distinct()
     near = met.withColumn("distance", F.levenshtein("address", "other", distance)).where("distance >= 0")
     known = near.join(addresses, "address").join(addresses.toDF("other", "other_messages"), "other")
     first = F.col("messages") <= F.col("other_messages")

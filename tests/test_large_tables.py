@@ -28,3 +28,8 @@ def plan(df):
 def test_fastest_replies_do_not_broadcast_mail(stored):
     found = detail.fastest_responses_detail(stored)
     assert "BroadcastHashJoin [o_sender" not in plan(found) and len(found.collect()) == 5
+
+
+def test_lookalikes_do_not_broadcast_omissions(stored):
+    found = lookalikes.lookalike_addresses(stored)
+    assert "SortMergeJoin [rest" in plan(found) and len(found.collect()) == 6
