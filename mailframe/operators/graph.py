@@ -132,13 +132,12 @@ def reply_chain_depth(deliveries: DataFrame) -> DataFrame:
     """For every (id, date) message, the number of edges on the longest reply chain ending at it.
 
     Edges run from original to reply and replies are strictly later, so the
-    graph has no cycles.  Depths are computed per (pair, subject) key with a
-    running maximum over time instead of over listed reply pairs; see
-    :func:`mailframe.operators.reply_facts.chain_depths`.
+    graph has no cycles.  Depths are found along time, without listing reply
+    pairs; see :mod:`mailframe.operators.chains`.
     """
-    from mailframe.operators.reply_facts import chain_depths
+    from mailframe.operators.chains import chain_depths
 
-    return chain_depths(deliveries, _checkpoint)
+    return chain_depths(deliveries)
 
 
 # --- correspondent rank ---------------------------------------------------------

@@ -201,66 +201,3 @@ def _responses_with_id(deliveries: DataFrame) -> DataFrame:
         F.col("subject").alias("r_subject"),
         F.unix_seconds("date").alias("r_secs"),
     )
-
-
-def chain_depths(deliveries: DataFrame, checkpoint) -> DataFrame:
-    """Longest reply chain ending at every (id, date) message, without listing reply pairs.
-
-    A reply's depth is one more than the largest depth among the originals
-    of each matching (pair, subject) key that are at least a second older, a
-    running maximum over the key's messages in time order.  Rounds repeat
-    until no depth grows (the longest chain bounds the number of rounds);
-    ``checkpoint`` cuts lineage after each round.
-    """
-    nodes = deliveries.where(F.col("id").isNotNull() & F.col("date").isNotNull()).select("id", "date").distinct()
-    originals = (
-        deliveries.where(
-            F.col("id").isNotNull() & F.col("sender").isNotNull() & F.col("recipient").isNotNull()
-            & F.col("subject").isNotNull() & (F.col("subject") != F.lit("")) & F.col("date").isNotNull()
-        )
-        .select(
-            F.col("sender").alias("o_sender"), F.col("recipient").alias("o_recipient"),
-            F.col("subject").alias("o_subject"), F.col("id").alias("node_id"), F.col("date").alias("node_date"),
-        )
-        .distinct()
-    )
-    keys = originals.select(*KEY).distinct()
-    replies = deliveries.where(F.col("id").isNotNull()).transform(_responses_with_id).select(
-        "r_id", "r_sender", "r_recipient", "r_subject", "r_secs"
-    ).distinct()
-    matched = checkpoint(
-        _match(keys, replies, busy_pairs(deliveries))
-        .select(*KEY, F.col("r_id").alias("node_id"), F.timestamp_seconds("r_secs").alias("node_date"))
-        .distinct()
-    )
-    originals = checkpoint(originals)
-    depth = checkpoint(nodes.select(F.col("id").alias("node_id"), F.col("date").alias("node_date"),
-                                    F.lit(0).cast("long").alias("depth")))
-    while True:
-        # Replies sort before originals of the same second, so the running
-        # maximum at a reply covers exactly the originals a second or more older.
-        events = (
-            originals.join(depth, ["node_id", "node_date"]).select(*KEY, "node_id", "node_date", "depth",
-                                                                  F.lit(1).alias("kind"))
-            .unionByName(matched.select(*KEY, "node_id", "node_date", F.lit(None).cast("long").alias("depth"),
-                                        F.lit(0).alias("kind")))
-            .withColumn("secs", F.unix_seconds("node_date"))
-        )
-        scanned = running(events, KEY, "secs", "kind", False,
-                          {"before": ("max", F.when(F.col("kind") == 1, F.col("depth")))})
-        reached = (
-            scanned.where((F.col("kind") == 0) & F.col("before").isNotNull())
-            .groupBy("node_id", "node_date")
-            .agg((F.max("before") + 1).alias("candidate"))
-        )
-        updated = checkpoint(
-            depth.join(reached, ["node_id", "node_date"], "left").select(
-                "node_id", "node_date",
-                F.greatest(F.col("depth"), F.coalesce(F.col("candidate"), F.col("depth"))).alias("depth"),
-                (F.coalesce(F.col("candidate"), F.lit(-1)) > F.col("depth")).alias("grew"),
-            )
-        )
-        grew = updated.where(F.col("grew")).limit(1).count()
-        depth = updated.select("node_id", "node_date", "depth")
-        if grew == 0:
-            return depth.select(F.col("node_id").alias("id"), F.col("node_date").alias("date"), "depth")

@@ -1,5 +1,7 @@
 """Graph jobs against straightforward single-machine computations on small tables."""
 
+import datetime
+
 import pytest
 
 from mailframe.operators import graph, replies, traffic
@@ -192,3 +194,16 @@ def test_chain_depth_on_busy_pair_matches_pair_edges(spark):
     nodes = {(r.id, r.date) for r in d.collect() if r.id is not None}
     got = {(r.id, r.date): r.depth for r in graph.reply_chain_depth(d).collect()}
     assert got == {v: depth(v) for v in nodes}
+
+
+def test_chain_depth_along_many_spans_of_time(spark):
+    """A message that goes back and forth 300 times is as deep, also where time is cut into spans of a few messages."""
+    from mailframe.operators.chains import chain_depths
+
+    start = datetime.datetime(2001, 1, 1)
+    rows = [(f"m{i:03d}", start + datetime.timedelta(seconds=40 * i), "ab"[i % 2], "ba"[i % 2], 1, "plan") for i in range(301)]
+    # Copies, mail that nobody answers and mail without an id change nothing.
+    rows += [*rows[:9], ("other", start, "a", "c", 1, "lunch"), (None, start, "a", "b", 1, "plan")]
+    d = spark.createDataFrame(rows, "id string, date timestamp, sender string, recipient string, recipients_count int, subject string")
+    got = {r.id: r.depth for r in chain_depths(d, events_at_once=100).collect()}
+    assert got == {f"m{i:03d}": i for i in range(301)} | {"other": 0}
