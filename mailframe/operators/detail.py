@@ -16,7 +16,7 @@ _WITH_PATH = (*PAIR_COLUMNS, "path")
 
 def reply_pairs_detail(deliveries: DataFrame) -> DataFrame:
     """Every reply pair with the original's and the reply's record paths."""
-    pairs = expand_weights(weighted_reply_pairs(deliveries, (*_WITH_PATH, "recipients_list")))
+    pairs = expand_weights(weighted_reply_pairs(deliveries, _WITH_PATH))
     return pairs.select(
         F.col("o_path").alias("path"),
         F.col("r_path").alias("response_path"),

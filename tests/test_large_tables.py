@@ -33,3 +33,8 @@ def test_fastest_replies_do_not_broadcast_mail(stored):
 def test_lookalikes_do_not_broadcast_omissions(stored):
     found = lookalikes.lookalike_addresses(stored)
     assert "SortMergeJoin [rest" in plan(found) and len(found.collect()) == 6
+
+
+def test_pairs_of_records_leave_recipient_sets_behind(stored):
+    found = detail.reply_pairs_detail(stored)
+    assert "recipients_list" not in plan(found) and found.count() == 20
