@@ -38,3 +38,9 @@ def test_lookalikes_do_not_broadcast_omissions(stored):
 def test_pairs_of_records_leave_recipient_sets_behind(stored):
     found = detail.reply_pairs_detail(stored)
     assert "recipients_list" not in plan(found) and found.count() == 20
+
+
+def test_topics_read_the_mail_once(spark):
+    # Mail made up for the test.
+    records = spark.createDataFrame([(w, f"Subject: plan\n\n{w}".encode()) for w in ("budget", "meeting", "lunch")], "path string, content binary")
+    assert "content" not in plan(topics.mail_topics(records))
