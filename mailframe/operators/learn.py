@@ -14,6 +14,7 @@ from mailframe.functions.headers import mail_body
 from mailframe.operators.parse import extract_headers
 from mailframe.operators.reply_facts import answered_originals
 from mailframe.operators.rows import keep_where
+from mailframe.session import scratch_path
 
 
 def _held_out(key) -> F.Column:
@@ -171,8 +172,11 @@ def reply_likelihood_model(deliveries: DataFrame, max_iter: int = 100):
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    examples = reply_examples(deliveries)
-    train = keep_where(examples, ~F.col("held_out"))
+    # Learning reads the examples several times, so the replies are matched once.
+    path = scratch_path(deliveries.sparkSession, "reply-examples")
+    reply_examples(deliveries).write.parquet(path)
+    examples = deliveries.sparkSession.read.parquet(path)
+    train = examples.where(~F.col("held_out"))
     if train.isEmpty():
         return None, train.select("id", "answered", F.lit(None).cast("double").alias("probability"), "held_out")
     pipeline = Pipeline(stages=[
@@ -181,7 +185,7 @@ def reply_likelihood_model(deliveries: DataFrame, max_iter: int = 100):
         LogisticRegression(labelCol="answered", maxIter=max_iter, regParam=0.001),
     ])
     model = pipeline.fit(train)
-    scored = model.transform(keep_where(examples, F.col("held_out")))
+    scored = model.transform(examples.where("held_out"))
     predictions = scored.select(
         "id", "answered", F.get(vector_to_array("probability"), 1).alias("probability"), "held_out"
     )

@@ -44,3 +44,8 @@ def test_topics_read_the_mail_once(spark):
     # Mail made up for the test.
     records = spark.createDataFrame([(w, f"Subject: plan\n\n{w}".encode()) for w in ("budget", "meeting", "lunch")], "path string, content binary")
     assert "content" not in plan(topics.mail_topics(records))
+
+
+def test_reply_model_matches_replies_once(stored):
+    _, predictions = learn.reply_likelihood_model(stored)
+    assert "Join" not in plan(predictions)
