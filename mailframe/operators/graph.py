@@ -71,8 +71,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         .where(F.col("src") != F.col("dst"))
         .distinct()
     )
-    undirected = _checkpoint(undirected)
-    labels = _checkpoint(nodes.select("id", F.col("id").alias("label")).distinct())
+    undirected = _stored(undirected)
+    labels = _stored(nodes.select("id", F.col("id").alias("label")).distinct())
     small = _broadcast_if_small(labels, "id", 0)
     while True:
         offered = undirected.join(small(labels), undirected.src == labels.id).select(
@@ -85,7 +85,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .agg(F.min("label").alias("label"), F.max("own").alias("old"))
         )
         target = lowered.select(F.col("id").alias("t_id"), F.col("label").alias("t_label"))
-        jumped = _checkpoint(
+        jumped = _stored(
             lowered.join(target, lowered.label == target.t_id, "left").select(
                 "id",
                 F.least(F.col("label"), F.coalesce(F.col("t_label"), F.col("label"))).alias("label"),
@@ -119,7 +119,11 @@ def mail_threads(deliveries: DataFrame) -> DataFrame:
     from mailframe.operators.reply_facts import thread_links
 
     nodes = deliveries.where(F.col("id").isNotNull()).select("id").distinct()
-    components = connected_components(nodes, thread_links(deliveries))
+    # Most messages are never answered: only the others take part in the rounds.
+    links = _stored(thread_links(deliveries))
+    linked = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    found = connected_components(linked, links)
+    components = nodes.join(found.hint("merge"), "id", "left").select("id", F.coalesce("component", "id").alias("component"))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("thread_size"))
     return components.join(sizes, "component").select(
         "id", F.col("component").alias("thread_id"), "thread_size"

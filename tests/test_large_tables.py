@@ -49,3 +49,10 @@ def test_topics_read_the_mail_once(spark):
 def test_reply_model_matches_replies_once(stored):
     _, predictions = learn.reply_likelihood_model(stored)
     assert "Join" not in plan(predictions)
+
+
+def test_threads_are_sought_among_linked_messages_only(stored, monkeypatch):
+    seen, components = [], graph.connected_components
+    monkeypatch.setattr(graph, "connected_components", lambda nodes, edges: seen.append(nodes.count()) or components(nodes, edges))
+    sizes = {r.thread_id: r.messages for r in graph.thread_summary(stored).collect()}
+    assert sizes == {"m0": 9, "alone": 1} and seen == [9]
