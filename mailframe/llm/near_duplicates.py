@@ -21,7 +21,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailframe.llm.spread import spread_join
@@ -35,6 +35,9 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: sizes allow the similarity share a kind.
 KINDS = ((1, 60, 3, 16), (48, 1 << 62, 6, 32))
 
+#: Each two members of a group once, without those that the pivot links already.
+EITHER = "x.node < y.node AND NOT (x.alike AND y.alike)"
+
 
 def sequence_hashes(t: Texts) -> np.ndarray:
     """One hash for all words of each text, in order."""
@@ -252,6 +255,32 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "content")
 
 
+def _from_outside(share: float, x: str, y: str) -> Column:
+    """What two members must share outside the pivot to be alike: no more than either has inside can be shared there."""
+    return F.lit(share) * (F.col(f"{x}.size") + F.col(f"{y}.size")) - F.least(f"{x}.inside", f"{y}.inside") - 1e-9
+
+
+def _meetings(rows: DataFrame, share: float) -> DataFrame:
+    """``(pivot, x, y)`` for members that share a shingle outside the pivot early enough to share all they need.
+
+    Each lists its outside shingles, rarest first.  Two that share at least n of
+    them already share one when the last n - 1 of each list are left out, and
+    from the first one that they share, both lists are long enough for the rest.
+    """
+    least_shared = F.greatest(F.lit(1), F.ceil("least_outside"))
+    found_in = F.count(F.lit(1)).over(Window.partitionBy("pivot", "shingle"))
+    place = F.row_number().over(Window.partitionBy("pivot", "node").orderBy("found_in", "shingle"))
+    outside = (
+        rows.select("pivot", "x", "x.node", (F.size("outside") - least_shared + 1).alias("listed"), F.size("outside").alias("n"), F.explode("outside").alias("shingle"))
+        .withColumn("found_in", found_in).withColumn("place", place).where("place <= listed AND found_in > 1")
+        .select("pivot", "shingle", "x", (F.col("n") - F.col("place") + 1).alias("x_left"))
+    )
+    return (
+        outside.join(outside.withColumnsRenamed({"x": "y", "x_left": "y_left"}), ["pivot", "shingle"])
+        .where(EITHER).where(F.least("x_left", "y_left") >= _from_outside(share, "x", "y")).select("pivot", "x", "y")
+    )
+
+
 def _other_candidates(compared: DataFrame, share: float) -> DataFrame:
     """Pairs of members of a group that may be alike, though not both are like the pivot.
 
@@ -261,30 +290,20 @@ def _other_candidates(compared: DataFrame, share: float) -> DataFrame:
     """
     open_groups = compared.groupBy("a").agg((~F.min("alike")).alias("open"), F.count(F.lit(1)).alias("n"), F.min("size").alias("least")) \
         .where("open AND n > 1").select("a", "least")
-    rows = compared.join(open_groups, "a").select(F.col("a").alias("pivot"), F.col("b").alias("node"), "alike", "size", "inside", "outside", "least")
-    member = F.struct("node", "alike", "size", "inside")
-    # Each lists its outside shingles, rarest first.  Two that share at least n of them already
-    # share one when the last n - 1 of each list are left out.
-    least_shared = F.greatest(F.lit(1), F.ceil(F.lit(share) * (F.col("size") + F.col("least")) - F.col("inside") - 1e-9))
-    found_in = F.count(F.lit(1)).over(Window.partitionBy("pivot", "shingle"))
-    place = F.row_number().over(Window.partitionBy("pivot", "node").orderBy("found_in", "shingle"))
-    outside = (
-        rows.select("pivot", member.alias("x"), "node", (F.size("outside") - least_shared + 1).alias("listed"), F.explode("outside").alias("shingle"))
-        .withColumn("found_in", found_in).withColumn("place", place).where("place <= listed AND found_in > 1").select("pivot", "shingle", "x")
-    )
-    either = "x.node < y.node AND NOT (x.alike AND y.alike)"
-    needed = F.lit(share) * (F.col("x.size") + F.col("y.size")) - F.least("x.inside", "y.inside") - 1e-9
-    # No more can be shared than the smaller one has outside.
-    enough = F.least(F.col("x.size") - F.col("x.inside"), F.col("y.size") - F.col("y.inside")) >= needed
-    sharing = outside.join(outside.withColumnRenamed("x", "y"), ["pivot", "shingle"]).where(either).where(enough)
+    # The smallest text that a member can be like: the smaller of two holds at least the share of their joint size.
+    partner = F.greatest("least", F.ceil(F.lit(share / (1 - share)) * F.col("size") - 1e-9))
+    rows = compared.join(open_groups, "a").select(
+        F.col("a").alias("pivot"), F.struct(F.col("b").alias("node"), "alike", "size", "inside").alias("x"), "outside",
+        (F.lit(share) * (F.col("size") + partner) - F.col("inside") - 1e-9).alias("least_outside"))
     # Count what they really share outside before any text is fetched.
-    met = sharing.select("pivot", F.col("x.node").alias("a"), F.col("y.node").alias("b"), needed.alias("needed")).distinct()
+    met = _meetings(rows, share).select(
+        "pivot", F.col("x.node").alias("a"), F.col("y.node").alias("b"), _from_outside(share, "x", "y").alias("needed")).distinct()
     for node in ("a", "b"):
-        met = met.join(rows.select("pivot", F.col("node").alias(node), F.col("outside").alias(f"of_{node}")), ["pivot", node])
+        met = met.join(rows.select("pivot", F.col("x.node").alias(node), F.col("outside").alias(f"of_{node}")), ["pivot", node])
     sharing = met.where(F.size(F.array_intersect("of_a", "of_b")) >= F.col("needed"))
-    # Those with so much of the pivot that they need nothing else in common with the smallest member.
-    full = rows.where(~F.col("alike") & (F.col("inside") >= share * (F.col("size") + F.col("least")) - 1e-9)).select("pivot", member.alias("x"))
-    inner = full.join(rows.select("pivot", member.alias("y")), "pivot").where("x.node != y.node").where(needed <= 0)
+    # Those with so much of the pivot that they may need nothing else in common.
+    full = rows.where("least_outside <= 0").select("pivot", "x")
+    inner = full.join(full.withColumnRenamed("x", "y"), "pivot").where(EITHER).where(_from_outside(share, "x", "y") <= 0)
     both = sharing.select("a", "b").union(inner.select("x.node", "y.node").toDF("a", "b"))
     return both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 

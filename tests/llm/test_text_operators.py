@@ -183,6 +183,22 @@ def shingle_classes(texts):
     return {i: min(t[0] for t, k in zip(texts, label) if k == own) for (i, _), own in zip(texts, label)}
 
 
+def test_members_that_share_too_little_never_meet(session, monkeypatch):
+    # Made-up comparisons with pivot 0: a passage that all have, words of their own, and one short member.
+    rows = [(0, n, False, 200, 120, [*range(40), *range(1000 * n, 1000 * n + 40)]) for n in range(1, 41)]
+    rows += [(0, 50, False, 100, 90, [*range(10)]), (0, 51, False, 200, 120, rows[0][5])]
+    compared = session.createDataFrame(rows, "a long, b long, alike boolean, size long, inside long, outside array<int>")
+    plain, met = near_duplicates._meetings, []
+
+    def counted(*args):
+        met.append({(r.x.node, r.y.node) for r in plain(*args).collect()})
+        return plain(*args)
+
+    monkeypatch.setattr(near_duplicates, "_meetings", counted)
+    assert [tuple(r) for r in near_duplicates._other_candidates(compared, 0.8 / 1.8).collect()] == [(1, 51)]
+    assert met == [{(1, 51)}]
+
+
 def test_near_duplicates_match_all_pairs(session):
     rng = random.Random(7)
     texts = []
