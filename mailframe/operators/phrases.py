@@ -16,9 +16,11 @@ RUN_WORDS = 3
 
 def _runs(words: str, length: int) -> Column:
     """All runs of ``length`` words, joined by spaces."""
-    last = F.size(words) - length + 1
-    return F.when(last > 0, F.transform(F.sequence(F.lit(1), last), lambda i: F.array_join(F.slice(words, i, length), " "))).otherwise(
-        F.array().cast("array<string>"))
+    n = F.greatest(F.size(words) - length + 1, F.lit(0))
+    runs = F.slice(words, 1, n)
+    for start in range(2, length + 1):
+        runs = F.zip_with(runs, F.slice(words, start, n), lambda run, word: F.concat(run, F.lit(" "), word))
+    return runs
 
 
 def phrase_anchors(texts: DataFrame) -> DataFrame:
@@ -54,11 +56,13 @@ def search_term_report(records: DataFrame, texts: DataFrame) -> DataFrame:
     copies = spark.read.parquet(f"{path}/copies")
 
     runs = F.array_distinct(F.concat(*[_runs(part, n) for part in ("subject", "body") for n in range(1, RUN_WORDS + 1)]))
-    met = copies.select("copy", F.explode(runs).alias("anchor")).join(phrases, "anchor").select("copy", "phrase")
-    # Words hold no blanks, so a phrase between blanks stands for whole words; the line break keeps subject and body apart.
+    met = copies.select("copy", "message", F.explode(runs).alias("anchor")).join(phrases, "anchor")
+    met.select("copy", "message", "phrase", (F.col("phrase") == F.col("anchor")).alias("whole")).write.parquet(f"{path}/met")
+    met = spark.read.parquet(f"{path}/met")
+    # Only phrases longer than their anchor are looked up in the text.  Words hold no blanks, so a phrase between blanks stands for whole words; the line break keeps subject and body apart.
     said = F.concat(F.lit(" "), F.array_join("subject", " "), F.lit(" \n "), F.array_join("body", " "), F.lit(" "))
-    spoken = copies.select("copy", "message", said.alias("said"))
-    found = met.join(spoken, "copy").where(F.contains("said", F.concat(F.lit(" "), "phrase", F.lit(" ")))).select("message", "phrase").distinct()
+    longer = met.where("NOT whole").join(copies.select("copy", said.alias("said")), "copy").where(F.contains("said", F.concat(F.lit(" "), "phrase", F.lit(" "))))
+    found = met.where("whole").select("message", "phrase").union(longer.select("message", "phrase")).distinct()
 
     alone = F.count(F.lit(1)).over(Window.partitionBy("message")) == 1
     holders = copies.groupBy("message").agg(F.collect_set("mailbox").alias("holders"))

@@ -60,6 +60,15 @@ def test_phrases_find_what_a_plain_search_finds(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_only_long_phrases_are_looked_up_in_the_text(spark, scratch, monkeypatch):
+    monkeypatch.setattr(phrases, "scratch_path", lambda *_: scratch)
+    texts = [("gas",), ("gas meter",), ("gas meter plan",), ("gas meter plan two",)]
+    records = _records(spark, [("maildir/a/x/1.", _mail("Gas, meter: plan two", Date=DAY.format(1), From="a", Subject="s"))])
+    got = phrases.search_term_report(records, spark.createDataFrame(texts, "text string"))
+    assert sorted(map(tuple, got.collect())) == [(text, 1, 0, 1) for text, in texts]
+    assert {(r.phrase, r.whole) for r in spark.read.parquet(f"{scratch}/met").collect()} == {(text, text != "gas meter plan two") for text, in texts}
+
+
 def test_review_volumes_hold_the_files_unchanged(spark, scratch):
     rows = []
     for i in range(23):
